@@ -395,3 +395,29 @@ def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce(late, F.lit(False)).alias("late"),
         F.coalesce("stale_rows", F.lit(0)).cast("bigint").alias("stale_rows"),
     )
+
+
+def strict_date(c, fmt: str):
+    """The date a text names when it is exactly ``fmt``'s rendering of it, else NULL."""
+    return F.when(pattern_date_rule(c, fmt).isNotNull(), F.try_to_date(c, fmt))
+
+
+def person_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """People written differently who share a normalised name and birth date.
+
+    Rows are first reduced to distinct ``(name, birthday, source_file)``
+    with counts, so the Python name normaliser runs once per distinct text.
+    """
+    from conform.functions.text import person_name_key
+
+    cleaned = drop_blank_rows(read_table(spark, tables_dir, "people"), PEOPLE_COLUMNS)
+    distinct = (cleaned.where(F.col("name").isNotNull())
+                .groupBy("name", "birthday", "source_file").agg(F.count(F.lit(1)).alias("n")))
+    born = F.coalesce(strict_date(F.col("birthday"), "dd-MM-yyyy"), strict_date(F.col("birthday"), "yyyy-MM-dd"))
+    keyed = (distinct.withColumn("birth_date", born).where(F.col("birth_date").isNotNull())
+             .withColumn("norm_name", person_name_key(F.col("name"))))
+    return (keyed.groupBy("norm_name", "birth_date").agg(
+        F.sum("n").alias("rows"),
+        F.count_distinct("name", "birthday").alias("variants"),
+        F.count_distinct("source_file").alias("files"),
+    ).where(F.col("variants") >= 2))
