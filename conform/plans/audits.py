@@ -421,3 +421,36 @@ def person_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_distinct("name", "birthday").alias("variants"),
         F.count_distinct("source_file").alias("files"),
     ).where(F.col("variants") >= 2))
+
+
+# Reference SQL (DuckDB) for some audits; the test suite compares the two.
+
+DEDUPE_PEOPLE_SQL = "SELECT DISTINCT * FROM people"
+
+
+def _null_blank_sql(table: str, columns: list[str]) -> str:
+    cells = ", ".join(f'"{c}"' for c in columns)
+    return (
+        f"SELECT '{table}' AS table_name, column_name, count(*) AS rows, "
+        "count(*) FILTER (WHERE value IS NULL) AS nulls, "
+        "count(*) FILTER (WHERE value IS NOT NULL AND NOT regexp_matches(value, '[^\\x00-\\x20]')) AS blanks, "
+        "count(*) FILTER (WHERE regexp_matches(value, '[^\\x00-\\x20]')) AS filled, "
+        "CAST(count(*) FILTER (WHERE value IS NULL) AS DOUBLE) / count(*) AS null_share "
+        f"FROM (UNPIVOT INCLUDE NULLS (SELECT {cells} FROM {table}) ON COLUMNS(*) "
+        "INTO NAME column_name VALUE value) GROUP BY column_name"
+    )
+
+
+NULL_BLANK_RATES_SQL = (
+    _null_blank_sql("people", PEOPLE_COLUMNS) + " UNION ALL " + _null_blank_sql("catalogue", CATALOGUE_COLUMNS)
+)
+
+TOP_VALUES_PER_COLUMN_SQL = (
+    "SELECT column_name, CAST(rank AS INTEGER) AS rank, value, value_count FROM ("
+    "SELECT column_name, value, value_count, row_number() OVER (PARTITION BY column_name "
+    "ORDER BY value_count DESC, value ASC) AS rank FROM ("
+    "SELECT column_name, value, count(*) AS value_count FROM (UNPIVOT (SELECT "
+    + ", ".join(f'"{c}"' for c in CATALOGUE_COLUMNS)
+    + " FROM catalogue) ON COLUMNS(*) INTO NAME column_name VALUE value) GROUP BY column_name, value)) "
+    "WHERE rank <= 10"
+)

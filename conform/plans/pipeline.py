@@ -14,7 +14,8 @@ from conform.operators.mapping import apply_mapping
 from conform.operators.profile import profile_columns
 from conform.operators.report import profile_report, write_report
 from conform.plans.spec import Rule, parse_spec
-from conform.sources.csv_files import HeaderError, header_problems, read_csv, read_header
+from conform.plans.output import checkpoint_root
+from conform.sources.csv_files import HeaderError, header_problems, read_csv, read_header, unique_names
 
 
 def conform_rows(df: DataFrame, rules: list[Rule], blank_columns: list[str] | None = None,
@@ -43,9 +44,10 @@ def run_pipeline(spark: SparkSession, csv_path: str, spec: str | list, out_path:
     """Clean, map, profile one CSV file and write its JSON report to ``out_path``.
 
     ``spec`` is a spec file path, JSON text or a decoded list. The header and
-    the spec are checked before any data is read: a header with empty or
+    the spec are checked before any data is read: a header with
     case-clashing names, a bad spec, or a rule naming a column the header
     lacks raises ``HeaderError`` / ``SpecError`` and nothing is written.
+    Empty header names are read as ``_c<i>`` (0-based position).
     Returns the report rows.
     """
     if isinstance(spec, str) and not spec.lstrip().startswith(("[", "{")):
@@ -54,7 +56,8 @@ def run_pipeline(spark: SparkSession, csv_path: str, spec: str | list, out_path:
     problems = header_problems(header)
     if problems:
         raise HeaderError(f"{csv_path}: " + "; ".join(problems))
-    rules = parse_spec(spec, header)
+    rules = parse_spec(spec, unique_names(header))
+    checkpoint_root(spark)
     raw = read_csv(spark, csv_path, header=header, **csv_options)
     report = profile_mapped(conform_rows(raw, rules), rules).checkpoint()
     write_report(report, out_path, overwrite=overwrite)
