@@ -436,8 +436,8 @@ def _null_blank_sql(table: str, columns: list[str]) -> str:
         "count(*) FILTER (WHERE value IS NOT NULL AND NOT regexp_matches(value, '[^\\x00-\\x20]')) AS blanks, "
         "count(*) FILTER (WHERE regexp_matches(value, '[^\\x00-\\x20]')) AS filled, "
         "CAST(count(*) FILTER (WHERE value IS NULL) AS DOUBLE) / count(*) AS null_share "
-        f"FROM (UNPIVOT INCLUDE NULLS (SELECT {cells} FROM {table}) ON COLUMNS(*) "
-        "INTO NAME column_name VALUE value) GROUP BY column_name"
+        f"FROM (SELECT {cells} FROM {table}) UNPIVOT INCLUDE NULLS (value FOR column_name IN ({cells})) "
+        "GROUP BY column_name"
     )
 
 
