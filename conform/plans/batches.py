@@ -116,16 +116,20 @@ def committed_files(spark: SparkSession, base: str) -> DataFrame | None:
     return read_parquet_or_none(spark, f"{base}/commits")
 
 
-def conform_incrementally(spark: SparkSession, tables_dir: str, out_dir: str, batch_files: int = 2,
+def conform_incrementally(spark: SparkSession, tables_dir: str, out_dir: str, batch_files: int = 16,
                           max_batches: int | None = None) -> DataFrame | None:
     """Conform pending rows-files in arrival order, ``batch_files`` per batch.
 
-    Each batch writes its mapped rows into a folder named by the batch,
-    replacing any half-written attempt, and then appends its files to the
-    commit record; only batches with a commit record count. A restart reads
-    the record, skips committed files and continues; a file that arrives
-    late is simply pending at the next run. Returns the commit record.
+    Each batch attempt writes its mapped rows into a fresh attempt folder,
+    then appends its files, with that folder, to the commit record. Only
+    folders named by the record are ever read, so an attempt stopped half
+    way is invisible and the batch is simply redone. A restart reads the
+    record, skips committed files and continues; a file that arrives late
+    is pending at the next run whatever its arrival time. Returns the
+    commit record.
     """
+    import uuid
+
     checkpoint_root(spark)
     done = 0
     while max_batches is None or done < max_batches:
@@ -139,15 +143,32 @@ def conform_incrementally(spark: SparkSession, tables_dir: str, out_dir: str, ba
         if not names:
             break
         files = rows_files(spark, tables_dir).where(F.col("file_name").isin(names))
-        result = conform_files(spark, tables_dir, files, f"{out_dir}/batches/batch={batch_id:06d}", "overwrite")
-        result.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-            f"{out_dir}/commits/batch={batch_id:06d}")
+        attempt = f"{out_dir}/batches/batch={batch_id:06d}/attempt={uuid.uuid4().hex[:12]}"
+        result = conform_files(spark, tables_dir, files, attempt)
+        (result.withColumn("batch_id", F.lit(batch_id)).withColumn("data_path", F.lit(attempt))
+         .write.mode("overwrite").parquet(f"{out_dir}/commits/batch={batch_id:06d}"))
         done += 1
     return committed_files(spark, out_dir)
 
 
+def committed_mapped(spark: SparkSession, out_dir: str, spec_id: int) -> DataFrame | None:
+    """Mapped rows of one spec from committed batches only."""
+    record = committed_files(spark, out_dir)
+    if record is None:
+        return None
+    paths = sorted({r.data_path for r in record.where(F.col("status") == "ok").select("data_path").collect()})
+    tables = [read_parquet_or_none(spark, f"{p}/spec_{spec_id}") for p in paths]
+    tables = [t for t in tables if t is not None]
+    if not tables:
+        return None
+    out = tables[0]
+    for t in tables[1:]:
+        out = out.unionByName(t)
+    return out
+
+
 def conform_restart_resume(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                           batch_files: int = 2) -> DataFrame:
+                           batch_files: int = 16) -> DataFrame:
     """Run the incremental conform job to the end; return the final commit record."""
     base = output_dir(spark, "conform_restart_resume", out_dir)
     record = conform_incrementally(spark, tables_dir, base, batch_files)
