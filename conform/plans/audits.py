@@ -454,3 +454,23 @@ TOP_VALUES_PER_COLUMN_SQL = (
     + " FROM catalogue) ON COLUMNS(*) INTO NAME column_name VALUE value) GROUP BY column_name, value)) "
     "WHERE rank <= 10"
 )
+
+
+_SHAPE = ("translate({c}, '0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz', '"
+          + "9" * 10 + "A" * 26 + "a" * 26 + "')")
+
+
+def _shape_sql(table: str, columns: list[str]) -> str:
+    cells = ", ".join(f'"{c}"' for c in columns)
+    return (
+        f"SELECT '{table}' AS table_name, column_name, " + _SHAPE.format(c="value") + " AS shape, "
+        "count(*) AS value_count, count(DISTINCT value) AS distinct_values "
+        f"FROM (UNPIVOT (SELECT {cells} FROM {table}) ON COLUMNS(*) INTO NAME column_name VALUE value) "
+        "GROUP BY column_name, shape"
+    )
+
+
+VALUE_PATTERN_PROFILE_SQL = (
+    _shape_sql("people", ["age", "birthday", "gender"]) + " UNION ALL "
+    + _shape_sql("catalogue", ["id", "weight_lbs", "regular_price", "sale_price", "date_sale_price_starts", "stock"])
+)

@@ -57,14 +57,17 @@ def rows_files(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("file_name", "layout", "spec_id", "arrived_at"))
 
 
-def file_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``(file_name, layout, rows_in, rows_kept)`` for every source file of both exports."""
+def file_counts(spark: SparkSession, tables_dir: str, files: DataFrame) -> DataFrame:
+    """``(file_name, layout, rows_in, rows_kept)`` of the given files' export rows."""
     parts = []
     for layout, columns in LAYOUT_COLUMNS.items():
         table = read_table(spark, tables_dir, layout)
-        parts.append(table.groupBy(F.col("source_file").alias("file_name")).agg(
-            F.count(F.lit(1)).alias("rows_in"), F.count_if(keep_predicate(table, columns)).alias("rows_kept"))
-            .withColumn("layout", F.lit(layout)))
+        wanted = files.where(F.col("layout") == layout).select(F.col("file_name").alias("source_file"))
+        parts.append(table.join(wanted, "source_file", "left_semi")
+                     .groupBy(F.col("source_file").alias("file_name")).agg(
+                         F.count(F.lit(1)).alias("rows_in"),
+                         F.count_if(keep_predicate(table, columns)).alias("rows_kept"))
+                     .withColumn("layout", F.lit(layout)))
     return parts[0].unionByName(parts[1])
 
 
@@ -74,27 +77,26 @@ def conform_files(spark: SparkSession, tables_dir: str, files: DataFrame, out_ba
 
     Returns ``(file_name, spec_id, arrived_at, status, rows_in, rows_kept)``.
     Rejected files are written with their reason to ``out_base/rejected``.
+    The file plan is one row per file, so it is cut from its lineage and
+    its (spec, layout) pairs are read on the driver to drive one write each.
     """
     checkpoint_root(spark)
     planned, checks = file_plan(spark, tables_dir, files)
     planned = planned.checkpoint()
-    for spec_id, (layout, rules, _) in sorted(checks.items()):
-        if rules is None:
-            continue
-        for file_layout, columns in LAYOUT_COLUMNS.items():
-            if any(r.source not in columns for r in rules):
-                continue
-            chosen = planned.where((F.col("spec_id") == spec_id) & (F.col("layout") == file_layout)
-                                   & (F.col("status") == "ok")).select(F.col("file_name").alias("source_file"))
-            if chosen.isEmpty():
-                continue
-            table = read_table(spark, tables_dir, file_layout).join(chosen, "source_file", "left_semi")
-            mapped = conform_rows(table, rules, columns, keep=["source_file"]).withColumnRenamed(
-                "source_file", "file_name")
-            mapped.write.mode(write_mode).parquet(f"{out_base}/spec_{spec_id}/layout={file_layout}")
+    pairs = sorted((r.spec_id, r.layout) for r in
+                   planned.where(F.col("status") == "ok").select("spec_id", "layout").distinct().collect())
+    for spec_id, file_layout in pairs:
+        rules = checks[spec_id][1]
+        columns = LAYOUT_COLUMNS[file_layout]
+        chosen = planned.where((F.col("spec_id") == spec_id) & (F.col("layout") == file_layout)
+                               & (F.col("status") == "ok")).select(F.col("file_name").alias("source_file"))
+        table = read_table(spark, tables_dir, file_layout).join(chosen, "source_file", "left_semi")
+        mapped = conform_rows(table, rules, columns, keep=["source_file"]).withColumnRenamed(
+            "source_file", "file_name")
+        mapped.write.mode(write_mode).parquet(f"{out_base}/spec_{spec_id}/layout={file_layout}")
     planned.where(F.col("status") == "rejected").select("file_name", "spec_id", "reason") \
         .write.mode(write_mode).parquet(f"{out_base}/rejected")
-    counts = file_counts(spark, tables_dir)
+    counts = file_counts(spark, tables_dir, planned)
     joined = planned.join(counts, ["file_name", "layout"], "left")
     return joined.select(
         "file_name", "spec_id", "arrived_at", "status",

@@ -357,3 +357,57 @@ def catalogue_latest_upsert(spark: SparkSession, tables_dir: str, out_dir: str |
         merged.write.parquet(path)
         current = spark.read.parquet(path)
     return current.select(*UPSERT_COLUMNS)
+
+
+
+# Reference SQL (DuckDB) for some product jobs; the test suite compares the two.
+
+def _clean_products_sql() -> str:
+    from conform.plans.operations import INTEGER_RULE_SQL, keep_all_sql
+
+    return ("SELECT *, " + INTEGER_RULE_SQL.format(c="id", t="BIGINT") + " AS product_id FROM catalogue WHERE "
+            + keep_all_sql(CATALOGUE_COLUMNS))
+
+
+def _trim_sql(c: str) -> str:
+    from conform.plans.operations import TRIM_SQL
+
+    return TRIM_SQL.format(c=c)
+
+
+CONFLICTING_SKU_IDS_SQL = (
+    "WITH p AS (SELECT lower(" + _trim_sql("sku") + ") AS sku_key, product_id FROM ("
+    + _clean_products_sql() + ") WHERE sku IS NOT NULL AND product_id IS NOT NULL) "
+    "SELECT sku_key, list_sort(list(DISTINCT product_id)) AS product_ids, count(*) AS rows FROM p "
+    "GROUP BY sku_key HAVING count(DISTINCT product_id) >= 2"
+)
+
+IMAGE_HOST_COUNTS_SQL = (
+    "WITH l AS (SELECT product_id, " + _trim_sql("link") + " AS link FROM (SELECT product_id, "
+    "unnest(string_split(images, ',')) AS link FROM (" + _clean_products_sql() + "))) "
+    "SELECT CASE WHEN regexp_matches(link, '(?i)^https?://') "
+    "THEN lower(regexp_extract(link, '(?i)^https?://([^/?#]*)', 1)) END AS host, count(*) AS links, "
+    "count(DISTINCT link) AS distinct_links, count(DISTINCT product_id) AS products "
+    "FROM l WHERE link <> '' GROUP BY host"
+)
+
+LIST_COLUMN_EXPLODE_SQL = (
+    "WITH c AS (" + _clean_products_sql() + "), a AS ("
+    + " UNION ALL ".join(
+        f"SELECT product_id, {_trim_sql(f'attribute_{n}_name')} AS attribute, "
+        f"unnest(string_split(attribute_{n}_values, ',')) AS v FROM c "
+        f"WHERE attribute_{n}_name IS NOT NULL AND product_id IS NOT NULL" for n in (1, 2))
+    + ") SELECT product_id, attribute, " + _trim_sql("v") + " AS value, count(*) AS rows FROM a "
+    "WHERE " + _trim_sql("v") + " <> '' GROUP BY product_id, attribute, value"
+)
+
+CATEGORY_PATH_COUNTS_SQL = (
+    "WITH c AS (SELECT product_id, list_filter(list_transform(string_split(categories, ','), "
+    "lambda p: list_filter(list_transform(string_split(p, '>'), lambda x: lower(" + _trim_sql("x") + ")), "
+    "lambda x: x <> '')), lambda p: len(p) > 0) AS paths FROM (" + _clean_products_sql() + ") "
+    "WHERE categories IS NOT NULL), n AS (SELECT product_id, unnest(list_distinct(flatten("
+    "list_transform(paths, lambda p: list_transform(range(1, len(p) + 1), lambda i: array_to_string(p[1:i], ' > '))))))"
+    " AS path FROM c) "
+    "SELECT path, CAST(len(string_split(path, ' > ')) AS INTEGER) AS depth, "
+    "count(DISTINCT product_id) AS products, count(*) AS rows FROM n GROUP BY path"
+)

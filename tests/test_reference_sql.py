@@ -5,7 +5,7 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from conform.plans import audits, operations
+from conform.plans import audits, operations, products, reports
 
 TABLES = ["people", "catalogue", "file_manifest", "mapping_specs", "csv_lines"]
 
@@ -19,10 +19,25 @@ PAIRS = [
     (audits.dedupe_people, audits.DEDUPE_PEOPLE_SQL),
     (audits.null_blank_rates, audits.NULL_BLANK_RATES_SQL),
     (audits.top_values_per_column, audits.TOP_VALUES_PER_COLUMN_SQL),
+    (audits.value_pattern_profile, audits.VALUE_PATTERN_PROFILE_SQL),
+    (operations.catalogue_distinct_counts, operations.CATALOGUE_DISTINCT_COUNTS_SQL),
+    (operations.catalogue_typed_flags, operations.CATALOGUE_TYPED_FLAGS_SQL),
+    (operations.clean_catalogue, operations.CLEAN_CATALOGUE_SQL),
+    (reports.people_conformed_table, reports.PEOPLE_CONFORMED_TABLE_SQL),
+    (products.conflicting_sku_ids, products.CONFLICTING_SKU_IDS_SQL),
+    (products.image_host_counts, products.IMAGE_HOST_COUNTS_SQL),
+    (products.list_column_explode, products.LIST_COLUMN_EXPLODE_SQL),
+    (products.category_path_counts, products.CATEGORY_PATH_COUNTS_SQL),
 ]
 
 
 def normal(value):
+    import datetime as dt
+
+    if isinstance(value, dt.datetime):
+        return value.replace(tzinfo=None)
+    if isinstance(value, list):
+        return tuple(normal(v) for v in value)
     if isinstance(value, float):
         return round(value, 9)
     if isinstance(value, Decimal):
