@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from conform.operators.clean import col
-from conform.operators.quality import _long_from_wide
 
 
 def approx_distinct(df: DataFrame, columns: list[str], rsd: float = 0.01) -> DataFrame:
@@ -18,9 +17,10 @@ def approx_distinct(df: DataFrame, columns: list[str], rsd: float = 0.01) -> Dat
     ``rsd`` is the relative standard deviation of the estimate; 0.01 keeps
     the error well inside 5 % for every column.
     """
-    wide = df.agg(*[F.approx_count_distinct(col(c), rsd).alias(f"approx_unique_{i}") for i, c in enumerate(columns)])
-    long = _long_from_wide(wide, columns, {"approx_unique": ""})
-    return long.select("column_name", F.col("approx_unique").cast("double").alias("approx_unique"))
+    from conform.operators.quality import per_column
+
+    counted = per_column(df, columns, [F.approx_count_distinct("value", rsd).alias("approx_unique")])
+    return counted.select("column_name", F.coalesce("approx_unique", F.lit(0)).cast("double").alias("approx_unique"))
 
 
 def _misra_gries(counts: pd.Series, k: int) -> pd.Series:

@@ -1,9 +1,10 @@
 """Column-quality measures that run in one pass over a table.
 
-Wide measures (one figure per column) are computed as a single global
-aggregate with a map-side partial step, then turned into one row per column
-on the tiny aggregated row, so a 51-column table costs one scan and no
-shuffle of row data.
+Per-column measures unpivot the table and aggregate by column name: one
+scan, one ``Expand``, a map-side partial aggregate and a shuffle of one row
+per column per task. (A single-row aggregate with one function per column
+was measured 3x slower on 51 columns: its generated code grows too large
+for the JIT.)
 """
 
 from __future__ import annotations
@@ -27,19 +28,33 @@ def _long_from_wide(agg_row: DataFrame, columns: list[str], fields: dict[str, st
     return exploded
 
 
+def per_column(df: DataFrame, columns: list[str], aggs: list[Column]) -> DataFrame:
+    """``aggs`` over each column's cells (``value`` as text), one row per column.
+
+    The table is unpivoted (one ``Expand``) and aggregated by column name, so
+    the generated code stays small whatever the width and each task sends
+    one partial row per column to the shuffle. Columns of an empty table
+    still appear, from the column list.
+    """
+    from conform.operators.profile import column_list, long_values
+
+    measured = long_values(df, columns).groupBy("column_name").agg(*aggs)
+    names = F.broadcast(column_list(df.sparkSession, columns))
+    return names.join(measured, "column_name", "left")
+
+
 def null_blank_counts(df: DataFrame, columns: list[str]) -> DataFrame:
     """``(column_name, rows, nulls, blanks, filled, null_share)`` per column."""
-    aggs = [F.count(F.lit(1)).alias("rows")]
-    for i, name in enumerate(columns):
-        c = col(name)
-        aggs.append(F.count_if(c.isNull()).alias(f"nulls_{i}"))
-        aggs.append(F.count_if(is_blank(c)).alias(f"blanks_{i}"))
-    wide = df.agg(*aggs)
-    long = _long_from_wide(wide, columns, {"nulls": "", "blanks": ""}, {"rows": F.col("rows")})
-    return long.select(
-        "column_name", "rows", "nulls", "blanks",
-        (F.col("rows") - F.col("nulls") - F.col("blanks")).alias("filled"),
-        F.when(F.col("rows") > 0, F.col("nulls") / F.col("rows")).cast("double").alias("null_share"),
+    v = F.col("value")
+    counted = per_column(df, columns, [
+        F.count(F.lit(1)).alias("rows"), F.count_if(v.isNull()).alias("nulls"),
+        F.count_if(is_blank(v)).alias("blanks")])
+    zero = F.lit(0).cast("bigint")
+    rows, nulls, blanks = (F.coalesce(F.col(c), zero) for c in ("rows", "nulls", "blanks"))
+    return counted.select(
+        "column_name", rows.alias("rows"), nulls.alias("nulls"), blanks.alias("blanks"),
+        (rows - nulls - blanks).alias("filled"),
+        F.when(rows > 0, nulls / rows).cast("double").alias("null_share"),
     )
 
 
@@ -48,25 +63,18 @@ def length_stats(df: DataFrame, columns: list[str]) -> DataFrame:
 
     Lengths count Unicode code points, so a decomposed accent adds one.
     """
-    aggs = []
-    for i, name in enumerate(columns):
-        n = F.length(col(name))
-        aggs += [
-            F.count(n).alias(f"non_null_{i}"),
-            F.min(n).alias(f"min_len_{i}"),
-            F.max(n).alias(f"max_len_{i}"),
-            F.avg(n).alias(f"mean_len_{i}"),
-            F.count_if(n > 255).alias(f"over_255_{i}"),
-        ]
-    wide = df.agg(*aggs)
-    long = _long_from_wide(wide, columns, {"non_null": "", "min_len": "", "max_len": "",
-                                           "mean_len": "", "over_255": ""})
-    return long.select(
-        "column_name", "non_null",
+    n = F.length("value")
+    counted = per_column(df, columns, [
+        F.count(n).alias("non_null"), F.min(n).alias("min_len"), F.max(n).alias("max_len"),
+        F.avg(n).alias("mean_len"), F.count_if(n > 255).alias("over_255")])
+    zero = F.lit(0).cast("bigint")
+    return counted.select(
+        "column_name",
+        F.coalesce("non_null", zero).alias("non_null"),
         F.col("min_len").cast("int").alias("min_len"),
         F.col("max_len").cast("int").alias("max_len"),
         F.col("mean_len").cast("double").alias("mean_len"),
-        "over_255",
+        F.coalesce("over_255", zero).alias("over_255"),
     )
 
 

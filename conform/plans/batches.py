@@ -148,7 +148,7 @@ def conform_incrementally(spark: SparkSession, tables_dir: str, out_dir: str, ba
         attempt = f"{out_dir}/batches/batch={batch_id:06d}/attempt={uuid.uuid4().hex[:12]}"
         result = conform_files(spark, tables_dir, files, attempt)
         (result.withColumn("batch_id", F.lit(batch_id)).withColumn("data_path", F.lit(attempt))
-         .write.mode("overwrite").parquet(f"{out_dir}/commits/batch={batch_id:06d}"))
+         .write.parquet(f"{out_dir}/commits/batch={batch_id:06d}"))
         done += 1
     return committed_files(spark, out_dir)
 
@@ -235,15 +235,19 @@ def add_files_to_profile(spark: SparkSession, tables_dir: str, base: str, files:
     """Merge the spec-1 value counts of ``files`` into the stored people profile at ``base``.
 
     The merged-file log is checked first: a file merged before is refused.
-    Each merge writes a new profile version and then logs its files.
+    Each merge writes the new profile into a fresh folder and then logs its
+    files with that folder; the log names the current profile, so a merge
+    stopped before its log entry leaves the stored profile unchanged.
     """
+    from conform.plans.output import attempt_name
+
     log = committed_log(spark, base)
     if log is not None:
         again = log.where(F.col("source_file").isin(files)).select("source_file").collect()
         if again:
             raise ValueError(f"files already merged: {sorted(r.source_file for r in again)}")
-        version = log.agg(F.max("version")).first()[0] + 1
-        stored = spark.read.parquet(f"{base}/profile/v={version - 1:06d}")
+        last = log.agg(F.max(F.struct("version", "profile_path"))).first()[0]
+        version, stored = last.version + 1, spark.read.parquet(last.profile_path)
     else:
         version, stored = 1, None
     mapped, rules = people_spec1_by_file(spark, tables_dir)
@@ -252,10 +256,11 @@ def add_files_to_profile(spark: SparkSession, tables_dir: str, base: str, files:
     addition = per_file.groupBy("column_name", "value").agg(
         F.sum("value_count").alias("value_count"), F.count(F.lit(1)).alias("files"))
     merged = merge_profile(stored, addition)
-    merged.write.mode("overwrite").parquet(f"{base}/profile/v={version:06d}")
-    spark.createDataFrame([(f, version) for f in files], "source_file string, version int") \
+    path = f"{base}/profile/v={version:06d}/{attempt_name()}"
+    merged.write.parquet(path)
+    spark.createDataFrame([(f, version, path) for f in files], "source_file string, version int, profile_path string") \
         .write.mode("append").parquet(f"{base}/merged_files")
-    return spark.read.parquet(f"{base}/profile/v={version:06d}")
+    return spark.read.parquet(path)
 
 
 def committed_log(spark: SparkSession, base: str) -> DataFrame | None:

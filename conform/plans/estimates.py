@@ -109,7 +109,7 @@ def category_classifier(spark: SparkSession, tables_dir: str, out_dir: str | Non
     scored = Pipeline(stages=stages).fit(train).transform(held_out)
     accuracy = scored.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
     model = Pipeline(stages=stages).fit(labelled)
-    model.write().overwrite().save(f"{base}/model")
+    model.write().save(f"{base}/model")
     labels = model.stages[0].labelsArray[0]
     spark.createDataFrame([(json.dumps({"held_out_accuracy": accuracy, "labels": list(labels), "seed": seed}),)],
                           "summary string").coalesce(1).write.text(f"{base}/summary")

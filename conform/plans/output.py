@@ -7,6 +7,7 @@ machine-local folder.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,3 +46,25 @@ def read_parquet_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
             return None
         raise
+
+
+def attempt_name() -> str:
+    """A folder name unique to this write attempt that sorts by time."""
+    return f"attempt={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def newest_attempts(spark: SparkSession, path: str, key: str) -> DataFrame | None:
+    """Rows of ``path/<key>=<k>/attempt=<a>`` keeping, per ``k``, the newest attempt.
+
+    Writers never replace a folder: a repeated batch writes a new attempt,
+    and readers take the latest one, so a replay is idempotent without
+    deleting anything.
+    """
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    table = read_parquet_or_none(spark, path)
+    if table is None:
+        return None
+    newest = F.max("attempt").over(Window.partitionBy(key))
+    return table.withColumn("_newest", newest).where(F.col("attempt") == F.col("_newest")).drop("_newest", "attempt")

@@ -114,7 +114,7 @@ def catalogue_change_history(spark: SparkSession, tables_dir: str, out_dir: str
     history = change_history(_ordered_rows(spark, tables_dir, rows),
                              ["name", "regular_price", "sale_price", "stock"])
     path = output_dir(spark, "catalogue_change_history", out_dir)
-    history.write.mode("overwrite").parquet(path)
+    history.write.parquet(path)
     return spark.read.parquet(path)
 
 

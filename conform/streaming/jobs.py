@@ -4,7 +4,8 @@ Sources are landing tables read as file streams; every query keeps a
 checkpoint, so a stopped query restarted on the same checkpoint continues
 where it stopped. Sinks are Parquet: the file sink commits each batch
 through its metadata log (exactly once); ``foreachBatch`` sinks write one
-folder per batch id, so a replayed batch overwrites its own attempt.
+folder per batch id and attempt, and readers take each batch's newest
+attempt, so a replayed batch is idempotent and nothing is deleted.
 Each job runs until all available input is processed (``availableNow``)
 and returns the sink read back as a batch ``DataFrame``.
 """
@@ -18,7 +19,7 @@ from conform.operators.clean import keep_predicate
 from conform.operators.ordered import latest_per_key
 from conform.operators.profile import long_values
 from conform.plans.batches import conform_files
-from conform.plans.output import output_dir, read_parquet_or_none
+from conform.plans.output import attempt_name, newest_attempts, output_dir, read_parquet_or_none
 from conform.plans.pipeline import conform_rows
 from conform.plans.products import ORDER
 from conform.sources.tables import CATALOGUE_COLUMNS, PEOPLE_COLUMNS, load_spec, read_table
@@ -54,12 +55,12 @@ def stream_conform_append(spark: SparkSession, tables_dir: str, out_dir: str | N
 
 
 def _latest_version(spark: SparkSession, path: str) -> DataFrame | None:
-    """The newest complete version folder ``path/v=<n>`` written by a batch."""
+    """The newest version ``path/v=<n>/attempt=<a>`` written by a batch (newest attempt)."""
     table = read_parquet_or_none(spark, path)
     if table is None:
         return None
-    newest = table.agg(F.max("v")).first()[0]
-    return table.where(F.col("v") == newest).drop("v")
+    newest = table.agg(F.max(F.struct("v", "attempt"))).first()[0]
+    return table.where((F.col("v") == newest.v) & (F.col("attempt") == newest.attempt)).drop("v", "attempt")
 
 
 def stream_running_profile(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -80,7 +81,7 @@ def stream_running_profile(spark: SparkSession, tables_dir: str, out_dir: str |
         current = _latest_version(spark, published)
         merged = batch if current is None else current.join(
             batch.select("column_name", "value"), ["column_name", "value"], "left_anti").unionByName(batch)
-        merged.write.mode("overwrite").parquet(f"{published}/v={batch_id:09d}")
+        merged.write.parquet(f"{published}/v={batch_id:09d}/{attempt_name()}")
 
     run_to_end(counts.writeStream.outputMode("update").foreachBatch(publish), f"{base}/checkpoint")
     return _latest_version(spark, published)
@@ -120,8 +121,8 @@ def stream_latest_per_product(spark: SparkSession, tables_dir: str, out_dir: str
         incoming = batch.select("product_id", *ORDER, *payload)
         current = _latest_version(spark, table)
         both = incoming if current is None else current.select("product_id", *ORDER, *payload).unionByName(incoming)
-        latest_per_key(both, ["product_id"], ORDER, payload).write.mode("overwrite").parquet(
-            f"{table}/v={batch_id:09d}")
+        latest_per_key(both, ["product_id"], ORDER, payload).write.parquet(
+            f"{table}/v={batch_id:09d}/{attempt_name()}")
 
     run_to_end(mapped.writeStream.foreachBatch(upsert), f"{base}/checkpoint")
     return _latest_version(spark, table).select(*LATEST_COLUMNS)
@@ -161,11 +162,12 @@ def stream_file_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None
         files = batch.select("file_name", "layout", "spec_id", "arrived_at")
         if files.isEmpty():
             return
-        result = conform_files(spark, tables_dir, files, f"{base}/batches/batch={batch_id:09d}", "overwrite")
-        result.write.mode("overwrite").parquet(f"{base}/outcomes/batch={batch_id:09d}")
+        attempt = attempt_name()
+        result = conform_files(spark, tables_dir, files, f"{base}/batches/batch={batch_id:09d}/{attempt}")
+        result.write.parquet(f"{base}/outcomes/batch={batch_id:09d}/{attempt}")
 
     run_to_end(manifest.writeStream.foreachBatch(ingest), f"{base}/checkpoint")
-    outcomes = read_parquet_or_none(spark, f"{base}/outcomes")
+    outcomes = newest_attempts(spark, f"{base}/outcomes", "batch")
     return outcomes.select("file_name", "spec_id", "status", "rows_in", "rows_kept")
 
 
