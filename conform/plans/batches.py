@@ -57,47 +57,46 @@ def rows_files(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("file_name", "layout", "spec_id", "arrived_at"))
 
 
-def file_counts(spark: SparkSession, tables_dir: str, files: DataFrame) -> DataFrame:
-    """``(file_name, layout, rows_in, rows_kept)`` of the given files' export rows."""
-    parts = []
-    for layout, columns in LAYOUT_COLUMNS.items():
-        table = read_table(spark, tables_dir, layout)
-        wanted = files.where(F.col("layout") == layout).select(F.col("file_name").alias("source_file"))
-        parts.append(table.join(wanted, "source_file", "left_semi")
-                     .groupBy(F.col("source_file").alias("file_name")).agg(
-                         F.count(F.lit(1)).alias("rows_in"),
-                         F.count_if(keep_predicate(table, columns)).alias("rows_kept"))
-                     .withColumn("layout", F.lit(layout)))
-    return parts[0].unionByName(parts[1])
-
-
-def conform_files(spark: SparkSession, tables_dir: str, files: DataFrame, out_base: str,
-                  write_mode: str = "errorifexists") -> DataFrame:
+def conform_files(spark: SparkSession, tables_dir: str, files: DataFrame, out_base: str) -> DataFrame:
     """Conform the given manifest rows-files; write mapped rows per spec under ``out_base``.
 
     Returns ``(file_name, spec_id, arrived_at, status, rows_in, rows_kept)``.
     Rejected files are written with their reason to ``out_base/rejected``.
-    The file plan is one row per file, so it is cut from its lineage and
-    its (spec, layout) pairs are read on the driver to drive one write each.
+
+    Each layout table is scanned once: the rows of the given files are
+    written to ``out_base/staged`` with their spec, their blank verdict and
+    only the columns the specs read, partitioned by spec; every spec's
+    mapping then reads only its own partition. Row counts per file come
+    from the staged rows.
     """
     checkpoint_root(spark)
     planned, checks = file_plan(spark, tables_dir, files)
     planned = planned.checkpoint()
     pairs = sorted((r.spec_id, r.layout) for r in
                    planned.where(F.col("status") == "ok").select("spec_id", "layout").distinct().collect())
-    for spec_id, file_layout in pairs:
-        rules = checks[spec_id][1]
-        columns = LAYOUT_COLUMNS[file_layout]
-        chosen = planned.where((F.col("spec_id") == spec_id) & (F.col("layout") == file_layout)
-                               & (F.col("status") == "ok")).select(F.col("file_name").alias("source_file"))
-        table = read_table(spark, tables_dir, file_layout).join(chosen, "source_file", "left_semi")
-        mapped = conform_rows(table, rules, columns, keep=["source_file"]).withColumnRenamed(
-            "source_file", "file_name")
-        mapped.write.mode(write_mode).parquet(f"{out_base}/spec_{spec_id}/layout={file_layout}")
+    counts = []
+    for layout, columns in LAYOUT_COLUMNS.items():
+        table = read_table(spark, tables_dir, layout)
+        wanted = planned.where(F.col("layout") == layout).select(
+            F.col("file_name").alias("source_file"), F.col("status").alias("_status"),
+            F.when(F.col("status") == "ok", F.col("spec_id")).alias("_spec"))
+        needed = sorted({r.source for sid, lay in pairs if lay == layout for r in checks[sid][1]})
+        staged = (table.join(wanted, "source_file").withColumn("_kept", keep_predicate(table, columns))
+                  .select("source_file", "_spec", "_kept", *[col(c) for c in needed]))
+        staged.write.partitionBy("_spec").parquet(f"{out_base}/staged/layout={layout}")
+        back = spark.read.parquet(f"{out_base}/staged/layout={layout}")
+        counts.append(back.groupBy(F.col("source_file").alias("file_name")).agg(
+            F.count(F.lit(1)).alias("rows_in"), F.count_if("_kept").alias("rows_kept")))
+        for spec_id, file_layout in pairs:
+            if file_layout != layout:
+                continue
+            rows = back.where((F.col("_spec") == spec_id) & F.col("_kept"))
+            mapped = conform_rows(rows, checks[spec_id][1], [], keep=["source_file"]).withColumnRenamed(
+                "source_file", "file_name")
+            mapped.write.parquet(f"{out_base}/spec_{spec_id}/layout={layout}")
     planned.where(F.col("status") == "rejected").select("file_name", "spec_id", "reason") \
-        .write.mode(write_mode).parquet(f"{out_base}/rejected")
-    counts = file_counts(spark, tables_dir, planned)
-    joined = planned.join(counts, ["file_name", "layout"], "left")
+        .write.parquet(f"{out_base}/rejected")
+    joined = planned.join(counts[0].unionByName(counts[1]), "file_name", "left")
     return joined.select(
         "file_name", "spec_id", "arrived_at", "status",
         F.coalesce("rows_in", F.lit(0)).cast("bigint").alias("rows_in"),
@@ -180,35 +179,39 @@ def conform_restart_resume(spark: SparkSession, tables_dir: str, out_dir: str |
 def file_quality_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows in, blank-dropped, repeats, conversion failures and NULL cells per conformable file.
 
-    Identical rows are grouped first (exact match over every column), and
-    every measure is evaluated once per distinct row and weighted by its
-    count, so repeats cost nothing extra.
+    Each layout table is scanned once. Identical rows (exact match over
+    every column) are grouped first; every spec's measures are then
+    evaluated once per distinct row, chosen by the row's spec with a
+    ``CASE``, and weighted by the row's count, so repeats cost nothing extra.
     """
     planned, checks = file_plan(spark, tables_dir, rows_files(spark, tables_dir))
-    ok = planned.where(F.col("status") == "ok")
+    ok = planned.where(F.col("status") == "ok").select("file_name", "spec_id", "layout").checkpoint()
     parts = []
-    for spec_id, (_, rules, _) in sorted(checks.items()):
-        if rules is None:
+    for layout, columns in LAYOUT_COLUMNS.items():
+        specs = {sid: rules for sid, (_, rules, _) in checks.items()
+                 if rules is not None and all(r.source in columns for r in rules)}
+        if not specs:
             continue
-        for layout, columns in LAYOUT_COLUMNS.items():
-            if any(r.source not in columns for r in rules):
-                continue
-            chosen = ok.where((F.col("spec_id") == spec_id) & (F.col("layout") == layout)).select(
-                F.col("file_name").alias("source_file"))
-            table = read_table(spark, tables_dir, layout).join(chosen, "source_file", "left_semi")
-            distinct = table.groupBy(*[col(c) for c in table.columns]).agg(F.count(F.lit(1)).alias("n"))
-            kept = keep_predicate(table, columns)
+        table = read_table(spark, tables_dir, layout)
+        files = ok.where(F.col("layout") == layout).select(F.col("file_name").alias("source_file"), "spec_id")
+        rows = table.join(files, "source_file")
+        distinct = rows.groupBy(*[col(c) for c in rows.columns]).agg(F.count(F.lit(1)).alias("n"))
+        kept = keep_predicate(table, columns)
+        failures, nulls = F.lit(0), F.lit(0)
+        for sid, rules in specs.items():
             outputs = [(col(r.source), convert(col(r.source), r)) for r in rules]
-            failures = sum((F.when(s.isNotNull() & o.isNull(), 1).otherwise(0) for s, o in outputs), F.lit(0))
-            nulls = sum((F.when(o.isNull(), 1).otherwise(0) for _, o in outputs), F.lit(0))
-            n = F.col("n")
-            parts.append(distinct.groupBy(F.col("source_file").alias("file_name")).agg(
-                F.sum(n).alias("rows_in"),
-                F.sum(F.when(~kept, n).otherwise(0)).alias("blank_dropped"),
-                (F.sum(n) - F.count(F.lit(1))).alias("repeat_rows"),
-                F.sum(F.when(kept, n * failures).otherwise(0)).alias("cast_failures"),
-                F.sum(F.when(kept, n * nulls).otherwise(0)).alias("null_cells"),
-            ))
+            spec_failures = sum((F.when(s.isNotNull() & o.isNull(), 1).otherwise(0) for s, o in outputs), F.lit(0))
+            spec_nulls = sum((F.when(o.isNull(), 1).otherwise(0) for _, o in outputs), F.lit(0))
+            failures = F.when(F.col("spec_id") == sid, spec_failures).otherwise(failures)
+            nulls = F.when(F.col("spec_id") == sid, spec_nulls).otherwise(nulls)
+        n = F.col("n")
+        parts.append(distinct.groupBy(F.col("source_file").alias("file_name")).agg(
+            F.sum(n).alias("rows_in"),
+            F.sum(F.when(~kept, n).otherwise(0)).alias("blank_dropped"),
+            (F.sum(n) - F.count(F.lit(1))).alias("repeat_rows"),
+            F.sum(F.when(kept, n * failures).otherwise(0)).alias("cast_failures"),
+            F.sum(F.when(kept, n * nulls).otherwise(0)).alias("null_cells"),
+        ))
     measures = parts[0]
     for p in parts[1:]:
         measures = measures.unionByName(p)

@@ -343,11 +343,17 @@ def catalogue_latest_upsert(spark: SparkSession, tables_dir: str, out_dir: str |
     mapped = conform_rows(read_table(spark, tables_dir, "catalogue"), rules, CATALOGUE_COLUMNS,
                           keep=["source_file", "modified_at"]).where(F.col("product_id").isNotNull())
     rows = with_arrival(spark, tables_dir, mapped)
-    manifest = read_table(spark, tables_dir, "file_manifest").select(
-        F.col("file_name").alias("source_file"), "arrived_at")
-    rank = F.ntile(batches).over(Window.orderBy("arrived_at", "source_file"))
-    file_batch = manifest.select("source_file", rank.alias("batch"))
-    rows = rows.join(file_batch, "source_file", "left").withColumn("batch", F.coalesce("batch", F.lit(batches)))
+    # Arrival-order groups from approximate quantiles of arrival time: a few
+    # cut points come to the driver instead of ranking every file in one task.
+    arrivals = read_table(spark, tables_dir, "file_manifest").select(F.unix_micros("arrived_at").alias("t"))
+    cuts = (sorted(set(arrivals.approxQuantile("t", [i / batches for i in range(1, batches)], 0.001)))
+            if batches > 1 else [])
+    arrival = F.unix_micros("arrived_at")
+    batch = F.lit(1)
+    for i, cut in enumerate(cuts, start=2):
+        batch = F.when(arrival > F.lit(int(cut)), F.lit(i)).otherwise(batch)
+    rows = rows.withColumn("batch", F.when(F.col("arrived_at").isNull(), F.lit(len(cuts) + 1)).otherwise(batch))
+    batches = len(cuts) + 1
     base = output_dir(spark, "catalogue_latest_upsert", out_dir)
     payload = [c for c in UPSERT_COLUMNS if c not in ("product_id", "modified_at")]
     current = None

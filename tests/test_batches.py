@@ -63,3 +63,37 @@ def test_incremental_profile_equals_full_profile(spark, small, scratch):
     assert got == sorted(tuple(r) for r in full.collect())
     with pytest.raises(ValueError):
         add_files_to_profile(spark, small, base, files[:1])
+
+
+def test_scorecard_against_per_file_brute_force(spark, small, scratch):
+    from conform.operators.clean import drop_blank_rows
+    from conform.plans.batches import file_quality_scorecard
+    from conform.plans.spec import check_spec
+    from conform.sources.tables import LAYOUT_COLUMNS
+
+    card = {r.file_name: r for r in file_quality_scorecard(spark, small).collect()}
+    outcomes = {r.file_name: r for r in landed_batch_conform(spark, small, f"{scratch}/one").collect()}
+    specs = {r.spec_id: (r.layout, r.spec_json) for r in spark.read.parquet(f"{small}/mapping_specs.parquet").collect()}
+    manifest = {r.file_name: r for r in spark.read.parquet(f"{small}/file_manifest.parquet").collect()}
+    assert set(card) == {f for f, o in outcomes.items() if o.status == "ok"}
+    for name, row in card.items():
+        m = manifest[name]
+        columns = LAYOUT_COLUMNS[m.layout]
+        rules, _ = check_spec(specs[m.spec_id][1], columns)
+        table = spark.read.parquet(f"{small}/{m.layout}.parquet").where(F.col("source_file") == name)
+        rows = table.collect()
+        kept = drop_blank_rows(table, columns)
+        mapped = [tuple(r) for r in conform_rows_for(kept, rules).collect()]
+        sources = [tuple(r[x.source] for x in rules) for r in kept.collect()]
+        failures = sum(1 for s, o in zip(sources, mapped) for a, b in zip(s, o) if a is not None and b is None)
+        nulls = sum(1 for o in mapped for b in o if b is None)
+        assert row.rows_in == len(rows) == outcomes[name].rows_in
+        assert row.rows_in - row.blank_dropped == outcomes[name].rows_kept == len(sources)
+        assert row.repeat_rows == len(rows) - len({tuple(r) for r in rows})
+        assert (row.cast_failures, row.null_cells) == (failures, nulls)
+
+
+def conform_rows_for(kept, rules):
+    from conform.operators.mapping import apply_mapping
+
+    return apply_mapping(kept, rules)
