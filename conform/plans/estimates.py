@@ -49,51 +49,39 @@ def near_duplicate_descriptions(spark: SparkSession, tables_dir: str, min_simila
                                 hash_tables: int = 8) -> DataFrame:
     """Pairs of products whose latest descriptions share most word 3-shingles.
 
-    Candidates come from MinHash locality-sensitive hashing (Spark ML), then
-    each candidate pair's exact Jaccard index is computed on the shingle
-    sets and pairs under ``min_similarity`` are dropped.
+    Candidates come from MinHash locality-sensitive hashing (Spark ML); each
+    candidate's exact Jaccard index is computed on the shingle sets and
+    pairs under ``min_similarity`` are dropped.
     """
-    from pyspark.ml.feature import HashingTF, MinHashLSH
+    from conform.operators.similarity import near_duplicate_pairs
 
     checkpoint_root(spark)
     latest = latest_products(spark, tables_dir, ["description"]).where(F.col("description").isNotNull())
-    words = F.regexp_extract_all(F.lower("description"), F.lit(r"[\p{L}\p{N}]+"), 0)
-    docs = latest.select("product_id", words.alias("words")).where(F.size("words") >= 3)
-    shingles = F.array_distinct(F.transform(
-        F.sequence(F.lit(0), F.size("words") - 3),
-        lambda i: F.concat_ws(" ", F.get("words", i), F.get("words", i + 1), F.get("words", i + 2))))
-    docs = (docs.select("product_id", F.coalesce(shingles, F.array().cast("array<string>")).alias("shingles"))
-            .where(F.size("shingles") > 0).checkpoint())
-    featurized = HashingTF(inputCol="shingles", outputCol="features", numFeatures=1 << 22, binary=True).transform(docs)
-    model = MinHashLSH(inputCol="features", outputCol="hashes", numHashTables=hash_tables, seed=7).fit(featurized)
-    pairs = model.approxSimilarityJoin(featurized, featurized, 1 - min_similarity + 0.05, distCol="distance")
-    pairs = pairs.where(F.col("datasetA.product_id") < F.col("datasetB.product_id"))
-    a, b = F.col("datasetA.shingles"), F.col("datasetB.shingles")
-    similarity = F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b))
-    return (pairs.select(F.col("datasetA.product_id").alias("id_a"), F.col("datasetB.product_id").alias("id_b"),
-                         similarity.cast("double").alias("similarity"))
-            .where(F.col("similarity") >= min_similarity))
+    docs = latest.select(F.col("product_id").alias("doc_id"), F.col("description").alias("text"))
+    return near_duplicate_pairs(docs, min_similarity, hash_tables)
 
 
 def category_classifier(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                         seed: int = 42) -> DataFrame:
-    """Learn the top category from name and description; fill it in where missing.
-
-    A TF-IDF + multinomial naive Bayes pipeline is trained on 80 % of the
-    labelled products, scored on the held-out 20 %, refitted on all labelled
-    products, stored with its label set, and applied to unlabelled ones.
+    """Learn the top category from the product name; fill it in where missing.
+
+    A TF-IDF + multinomial naive Bayes pipeline over name tokens is trained
+    on 80 % of the labelled products, scored on the held-out 20 %, refitted
+    on all labelled products, stored with its label set, and applied to
+    unlabelled ones. Description tokens are left out: descriptions are long
+    and mostly generic prose, and adding them swamped the name's signal
+    (held-out accuracy fell from about 95 % to about 41 %).
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import NaiveBayes
     from pyspark.ml.feature import IDF, HashingTF, IndexToString, RegexTokenizer, StringIndexer
 
     base = output_dir(spark, "category_classifier", out_dir)
-    latest = latest_products(spark, tables_dir, ["name", "description", "categories"])
+    latest = latest_products(spark, tables_dir, ["name", "categories"])
     docs = latest.select(
         "product_id",
         category_label(F.col("categories")).alias("label_text"),
-        F.concat_ws(" ", F.coalesce("name", F.lit("")), F.coalesce("name", F.lit("")),
-                    F.coalesce("description", F.lit(""))).alias("text"),
+        F.coalesce("name", F.lit("")).alias("text"),
     ).checkpoint()
     labelled = docs.where(F.col("label_text").isNotNull())
     unlabelled = docs.where(F.col("label_text").isNull())
@@ -103,7 +91,7 @@ def category_classifier(spark: SparkSession, tables_dir: str, out_dir: str | Non
         RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"[^\p{L}\p{N}]+", toLowercase=True),
         HashingTF(inputCol="tokens", outputCol="tf", numFeatures=1 << 18),
         IDF(inputCol="tf", outputCol="features"),
-        NaiveBayes(featuresCol="features", labelCol="label", modelType="multinomial", smoothing=0.1),
+        NaiveBayes(featuresCol="features", labelCol="label", modelType="multinomial", smoothing=1.0),
     ]
     train, held_out = labelled.randomSplit([0.8, 0.2], seed=seed)
     scored = Pipeline(stages=stages).fit(train).transform(held_out)
