@@ -43,3 +43,43 @@ def test_classifier_held_out_accuracy(spark, medium, scratch):
     assert summary["held_out_accuracy"] >= 0.85
     labels = set(summary["labels"])
     assert all(p.predicted in labels and 0.0 <= p.confidence <= 1.0 for p in predictions)
+
+
+def test_table_estimates_within_bounds(spark, medium):
+    from pyspark.sql import functions as F
+
+    from conform.plans.audits import catalogue_spec4
+    from conform.plans.estimates import (
+        approx_distinct_counts,
+        approx_numeric_quantiles,
+        approx_top_values,
+        sampled_profile,
+    )
+    from conform.plans.operations import catalogue_distinct_counts, catalogue_value_frequencies
+
+    exact = {r.column_name: r.unique_values for r in catalogue_distinct_counts(spark, medium).collect()}
+    for r in approx_distinct_counts(spark, medium).collect():
+        assert abs(r.approx_unique - exact[r.column_name]) <= 0.05 * exact[r.column_name]
+
+    freq = catalogue_value_frequencies(spark, medium)
+    totals = {r.column_name: r.n for r in freq.groupBy("column_name").agg(F.sum("value_count").alias("n")).collect()}
+    counts = {(r.column_name, r.value): r.value_count for r in freq.collect()}
+    top = {(r.column_name, r.value): r.approx_count for r in approx_top_values(spark, medium).collect()}
+    for key, true in counts.items():
+        n = totals[key[0]]
+        if true >= 0.01 * n:
+            assert key in top
+        if true < 0.005 * n:
+            assert key not in top
+    assert all(abs(est - counts[k]) <= 0.001 * totals[k[0]] for k, est in top.items())
+
+    mapped = catalogue_spec4(spark, medium)
+    for r in approx_numeric_quantiles(spark, medium).collect():
+        values = sorted(float(x[0]) for x in mapped.select(r.column_name).where(F.col(r.column_name).isNotNull()).collect())
+        n = len(values)
+        smaller = sum(v < r.approx_value for v in values)
+        at_most = sum(v <= r.approx_value for v in values)
+        assert smaller <= (r.p + 0.01) * n and at_most >= (r.p - 0.01) * n
+
+    once = sorted(tuple(r) for r in sampled_profile(spark, medium, seed=5).collect())
+    assert once == sorted(tuple(r) for r in sampled_profile(spark, medium, seed=5).collect())
