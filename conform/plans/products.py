@@ -20,7 +20,7 @@ from conform.functions.convert import decimal_rule, integer_rule
 from conform.operators.clean import drop_blank_rows
 from conform.operators.ordered import lag_in_order, latest_per_key, running_count_in_order
 from conform.plans.audits import utc_day
-from conform.plans.output import output_dir
+from conform.plans.output import checkpoint_root, output_dir
 from conform.plans.pipeline import conform_rows
 from conform.sources.tables import CATALOGUE_COLUMNS, load_spec, read_table
 
@@ -96,7 +96,7 @@ def change_history(rows: DataFrame, tracked: list[str]) -> DataFrame:
     numbered = running_count_in_order(flagged, ["product_id"], ORDER, "starts", "version")
     versions = numbered.where("starts").select(
         "product_id", F.col("version").cast("int").alias("version"),
-        F.col("modified_at").alias("valid_from"), *tracked)
+        F.col("modified_at").alias("valid_from"), *tracked).checkpoint()  # read twice by the self-join
     following = versions.select("product_id", (F.col("version") - 1).alias("version"),
                                 F.col("valid_from").alias("valid_to"))
     return (versions.join(following, ["product_id", "version"], "left")
@@ -111,6 +111,7 @@ def catalogue_change_history(spark: SparkSession, tables_dir: str, out_dir: str
                     price(F.col("regular_price")).alias("regular_price"),
                     price(F.col("sale_price")).alias("sale_price"),
                     integer_rule(F.col("stock"), "int").alias("stock")))
+    checkpoint_root(spark)
     history = change_history(_ordered_rows(spark, tables_dir, rows),
                              ["name", "regular_price", "sale_price", "stock"])
     path = output_dir(spark, "catalogue_change_history", out_dir)
@@ -355,10 +356,13 @@ def catalogue_latest_upsert(spark: SparkSession, tables_dir: str, out_dir: str |
     rows = rows.withColumn("batch", F.when(F.col("arrived_at").isNull(), F.lit(len(cuts) + 1)).otherwise(batch))
     batches = len(cuts) + 1
     base = output_dir(spark, "catalogue_latest_upsert", out_dir)
+    # The mapped rows are written once, by arrival group; each merge reads its group only.
+    rows.write.partitionBy("batch").parquet(f"{base}/incoming")
+    staged = spark.read.parquet(f"{base}/incoming")
     payload = [c for c in UPSERT_COLUMNS if c not in ("product_id", "modified_at")]
     current = None
     for b in range(1, batches + 1):
-        merged = merge_latest(current, rows.where(F.col("batch") == b), payload)
+        merged = merge_latest(current, staged.where(F.col("batch") == b), payload)
         path = f"{base}/v{b:05d}"
         merged.write.parquet(path)
         current = spark.read.parquet(path)
