@@ -421,3 +421,68 @@ CATEGORY_PATH_COUNTS_SQL = (
     "SELECT path, CAST(len(string_split(path, ' > ')) AS INTEGER) AS depth, "
     "count(DISTINCT product_id) AS products, count(*) AS rows FROM n GROUP BY path"
 )
+
+
+def _history_sql() -> str:
+    from conform.plans.operations import INTEGER_RULE_SQL, NUMBER_RULE_SQL, keep_all_sql
+
+    price_sql = "TRY_CAST(" + NUMBER_RULE_SQL + " AS DECIMAL(10,2))"
+    order = "modified_at, arrived_at NULLS FIRST, source_file"
+    return (
+        "WITH r AS (SELECT " + INTEGER_RULE_SQL.format(c="id", t="BIGINT") + " AS product_id, c.modified_at, "
+        "m.arrived_at, c.source_file, c.name, " + price_sql.format(c="regular_price") + " AS regular_price, "
+        + price_sql.format(c="sale_price") + " AS sale_price, " + INTEGER_RULE_SQL.format(c="stock", t="INTEGER")
+        + " AS stock FROM catalogue c LEFT JOIN file_manifest m ON m.file_name = c.source_file WHERE "
+        + keep_all_sql(CATALOGUE_COLUMNS) + "), "
+        "f AS (SELECT *, (row_number() OVER w = 1 OR name IS DISTINCT FROM lag(name) OVER w "
+        "OR regular_price IS DISTINCT FROM lag(regular_price) OVER w "
+        "OR sale_price IS DISTINCT FROM lag(sale_price) OVER w OR stock IS DISTINCT FROM lag(stock) OVER w) AS starts "
+        f"FROM r WHERE product_id IS NOT NULL WINDOW w AS (PARTITION BY product_id ORDER BY {order})), "
+        f"v AS (SELECT *, CAST(sum(CAST(starts AS INTEGER)) OVER (PARTITION BY product_id ORDER BY {order} "
+        "ROWS UNBOUNDED PRECEDING) AS INTEGER) AS version FROM f) "
+        "SELECT product_id, version, modified_at AS valid_from, lead(modified_at) OVER "
+        "(PARTITION BY product_id ORDER BY version) AS valid_to, name, regular_price, sale_price, stock, "
+        "lead(modified_at) OVER (PARTITION BY product_id ORDER BY version) IS NULL AS is_current "
+        "FROM v WHERE starts"
+    )
+
+
+# Reference SQL (DuckDB) for the change history, used by the test suite.
+CATALOGUE_CHANGE_HISTORY_SQL = _history_sql()
+
+
+def _price_changes_sql() -> str:
+    from conform.plans.operations import INTEGER_RULE_SQL, NUMBER_RULE_SQL, keep_all_sql
+
+    order = "modified_at, arrived_at NULLS FIRST, source_file"
+    return (
+        "WITH r AS (SELECT " + INTEGER_RULE_SQL.format(c="id", t="BIGINT") + " AS product_id, c.modified_at, "
+        "m.arrived_at, c.source_file, TRY_CAST(" + NUMBER_RULE_SQL.format(c="regular_price")
+        + " AS DECIMAL(10,2)) AS price FROM catalogue c LEFT JOIN file_manifest m ON m.file_name = c.source_file "
+        "WHERE " + keep_all_sql(CATALOGUE_COLUMNS) + "), "
+        f"l AS (SELECT *, lag(price) OVER (PARTITION BY product_id ORDER BY {order}) AS old_price FROM r "
+        "WHERE product_id IS NOT NULL AND price IS NOT NULL) "
+        "SELECT product_id, modified_at AS changed_at, old_price, price AS new_price, "
+        "CASE WHEN old_price <> 0 THEN CAST(price - old_price AS DOUBLE) / CAST(old_price AS DOUBLE) * 100 END "
+        "AS pct_change FROM l WHERE old_price IS NOT NULL AND price <> old_price"
+    )
+
+
+def _snapshot_sql() -> str:
+    from conform.plans.operations import INTEGER_RULE_SQL, NUMBER_RULE_SQL, keep_all_sql
+
+    return (
+        "WITH r AS (SELECT " + INTEGER_RULE_SQL.format(c="id", t="BIGINT") + " AS product_id, c.modified_at, "
+        "m.arrived_at, c.source_file, c.name, TRY_CAST(" + NUMBER_RULE_SQL.format(c="regular_price")
+        + " AS DECIMAL(10,2)) AS regular_price, " + INTEGER_RULE_SQL.format(c="stock", t="INTEGER")
+        + " AS stock FROM catalogue c LEFT JOIN file_manifest m ON m.file_name = c.source_file WHERE "
+        + keep_all_sql(CATALOGUE_COLUMNS) + " AND c.modified_at <= TIMESTAMPTZ '2026-04-01 00:00:00+00') "
+        "SELECT product_id, modified_at, name, regular_price, stock, source_file FROM (SELECT *, row_number() OVER "
+        "(PARTITION BY product_id ORDER BY modified_at DESC, arrived_at DESC NULLS LAST, source_file DESC) AS k "
+        "FROM r WHERE product_id IS NOT NULL) WHERE k = 1"
+    )
+
+
+# Reference SQL (DuckDB) for price changes and the snapshot, used by the test suite.
+PRICE_CHANGE_EVENTS_SQL = _price_changes_sql()
+CATALOGUE_AS_OF_SNAPSHOT_SQL = _snapshot_sql()

@@ -60,3 +60,24 @@ def test_job_matches_reference_sql(spark, data_root, job, sql, size):
     expected = sorted((tuple(normal(v) for v in r) for r in duck(tables_dir).execute(sql).fetchall()), key=repr)
     assert len(got) == len(expected)
     assert got == expected
+
+
+def test_change_history_matches_reference_sql(spark, data_root, scratch):
+    tables_dir = f"{data_root}/sf0.01"
+    got = products.catalogue_change_history(spark, tables_dir, f"{scratch}/h")
+    rows = sorted((tuple(normal(v) for v in r) for r in got.collect()), key=repr)
+    expected = sorted((tuple(normal(v) for v in r) for r in
+                       duck(tables_dir).execute(products.CATALOGUE_CHANGE_HISTORY_SQL).fetchall()), key=repr)
+    assert len(rows) == len(expected)
+    assert rows == expected
+
+
+@pytest.mark.parametrize("job, sql", [
+    (products.price_change_events, products.PRICE_CHANGE_EVENTS_SQL),
+    (products.catalogue_as_of_snapshot, products.CATALOGUE_AS_OF_SNAPSHOT_SQL),
+], ids=["price_change_events", "catalogue_as_of_snapshot"])
+def test_ordered_jobs_match_reference_sql(spark, data_root, job, sql):
+    tables_dir = f"{data_root}/sf0.01"
+    got = sorted((tuple(normal(v) for v in r) for r in job(spark, tables_dir).collect()), key=repr)
+    expected = sorted((tuple(normal(v) for v in r) for r in duck(tables_dir).execute(sql).fetchall()), key=repr)
+    assert got == expected
