@@ -474,3 +474,59 @@ VALUE_PATTERN_PROFILE_SQL = (
     _shape_sql("people", ["age", "birthday", "gender"]) + " UNION ALL "
     + _shape_sql("catalogue", ["id", "weight_lbs", "regular_price", "sale_price", "date_sale_price_starts", "stock"])
 )
+
+
+def _daily_trend_sql() -> str:
+    from conform.plans.operations import INTEGER_RULE_SQL, NUMBER_RULE_SQL, keep_all_sql
+
+    kept = keep_all_sql(CATALOGUE_COLUMNS)
+    return (
+        "WITH r AS (SELECT c.*, CAST(timezone('UTC', m.arrived_at) AS DATE) AS day, (" + kept + ") AS kept "
+        "FROM catalogue c JOIN file_manifest m ON m.file_name = c.source_file) "
+        "SELECT day, count(*) AS rows_in, count(*) FILTER (WHERE NOT kept) AS blank_dropped, "
+        "count(*) FILTER (WHERE kept) AS kept, "
+        "count(*) FILTER (WHERE kept AND id IS NOT NULL AND " + INTEGER_RULE_SQL.format(c="id", t="INTEGER")
+        + " IS NULL) AS id_failures, "
+        "count(*) FILTER (WHERE kept AND weight_lbs IS NOT NULL AND TRY_CAST("
+        + NUMBER_RULE_SQL.format(c="weight_lbs") + " AS DECIMAL(4,3)) IS NULL) AS weight_failures, "
+        "CAST(count(*) FILTER (WHERE NOT kept) AS DOUBLE) / count(*) AS blank_share FROM r GROUP BY day"
+    )
+
+
+def _source_file_profile_sql() -> str:
+    from conform.plans.operations import INTEGER_RULE_SQL, keep_all_sql
+
+    return (
+        "SELECT source_file, column_name, value, count(*) AS value_count FROM (UNPIVOT (SELECT source_file, "
+        "name AS given_name, CAST(" + INTEGER_RULE_SQL.format(c="age", t="INTEGER") + " AS VARCHAR) AS years, "
+        "CASE WHEN regexp_full_match(birthday, '\\d{2}-\\d{2}-\\d{4}') "
+        "THEN strftime(try_strptime(birthday, '%d-%m-%Y'), '%d-%m-%Y') END AS dob FROM people WHERE "
+        + keep_all_sql(PEOPLE_COLUMNS) + ") ON given_name, years, dob INTO NAME column_name VALUE value) "
+        "GROUP BY source_file, column_name, value"
+    )
+
+
+def _late_arrival_sql() -> str:
+    return (
+        "SELECT f.file_name, f.exported_at, f.arrived_at, "
+        "(epoch_us(f.arrived_at) - epoch_us(f.exported_at)) / 3600000000.0 AS delay_hours, "
+        "EXISTS (SELECT 1 FROM file_manifest g WHERE g.exported_at > f.exported_at AND g.arrived_at < f.arrived_at) "
+        "AS late, (SELECT count(*) FROM catalogue c WHERE c.source_file = f.file_name AND "
+        "c.modified_at < f.exported_at - INTERVAL 24 HOURS) AS stale_rows FROM file_manifest f"
+    )
+
+
+def _duplicate_rows_sql() -> str:
+    return (
+        "SELECT 'people' AS table_name, source_file, name AS row_id, CAST(NULL AS TIMESTAMPTZ) AS modified_at, "
+        "copies FROM (SELECT *, count(*) AS copies FROM people GROUP BY ALL HAVING count(*) >= 2) UNION ALL "
+        "SELECT 'catalogue', source_file, id, modified_at, copies FROM (SELECT *, count(*) AS copies FROM catalogue "
+        "GROUP BY ALL HAVING count(*) >= 2)"
+    )
+
+
+# Reference SQL (DuckDB) for the daily trend, per-file profiles, late arrivals and repeats.
+DAILY_QUALITY_TREND_SQL = _daily_trend_sql()
+PROFILE_BY_SOURCE_FILE_SQL = _source_file_profile_sql()
+LATE_ARRIVAL_REPORT_SQL = _late_arrival_sql()
+DUPLICATE_ROW_REPORT_SQL = _duplicate_rows_sql()

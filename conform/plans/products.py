@@ -486,3 +486,33 @@ def _snapshot_sql() -> str:
 # Reference SQL (DuckDB) for price changes and the snapshot, used by the test suite.
 PRICE_CHANGE_EVENTS_SQL = _price_changes_sql()
 CATALOGUE_AS_OF_SNAPSHOT_SQL = _snapshot_sql()
+
+
+def _dangling_sql() -> str:
+    clean = _clean_products_sql()
+    key = "lower(" + _trim_sql("{c}") + ")"
+    return (
+        f"WITH c AS ({clean}), refs AS (SELECT product_id, parent AS parent_ref, count(*) AS rows FROM c "
+        "WHERE parent IS NOT NULL AND product_id IS NOT NULL GROUP BY product_id, parent) "
+        "SELECT product_id, parent_ref, rows FROM refs WHERE CASE "
+        "WHEN regexp_full_match(parent_ref, 'id:\\d+') THEN NOT EXISTS (SELECT 1 FROM c WHERE c.product_id = "
+        "TRY_CAST(substr(parent_ref, 4) AS BIGINT)) "
+        "ELSE NOT EXISTS (SELECT 1 FROM c WHERE c.sku IS NOT NULL AND " + key.format(c="c.sku")
+        + " = " + key.format(c="parent_ref") + ") END"
+    )
+
+
+def _first_last_sql() -> str:
+    from conform.plans.operations import INTEGER_RULE_SQL
+
+    return (
+        "SELECT product_id, min(modified_at) AS first_seen, max(modified_at) AS last_seen, count(*) AS rows, "
+        "count(DISTINCT source_file) AS files, count(DISTINCT id) AS id_texts FROM (SELECT *, "
+        + INTEGER_RULE_SQL.format(c="id", t="BIGINT") + " AS product_id FROM catalogue) "
+        "WHERE product_id IS NOT NULL GROUP BY product_id"
+    )
+
+
+# Reference SQL (DuckDB) for parent references and first/last appearances.
+DANGLING_PARENT_REFS_SQL = _dangling_sql()
+PRODUCT_FIRST_LAST_SEEN_SQL = _first_last_sql()

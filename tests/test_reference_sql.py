@@ -28,6 +28,9 @@ PAIRS = [
     (products.image_host_counts, products.IMAGE_HOST_COUNTS_SQL),
     (products.list_column_explode, products.LIST_COLUMN_EXPLODE_SQL),
     (products.category_path_counts, products.CATEGORY_PATH_COUNTS_SQL),
+    (products.dangling_parent_refs, products.DANGLING_PARENT_REFS_SQL),
+    (audits.daily_quality_trend, audits.DAILY_QUALITY_TREND_SQL),
+    (audits.profile_by_source_file, audits.PROFILE_BY_SOURCE_FILE_SQL),
 ]
 
 
@@ -75,7 +78,11 @@ def test_change_history_matches_reference_sql(spark, data_root, scratch):
 @pytest.mark.parametrize("job, sql", [
     (products.price_change_events, products.PRICE_CHANGE_EVENTS_SQL),
     (products.catalogue_as_of_snapshot, products.CATALOGUE_AS_OF_SNAPSHOT_SQL),
-], ids=["price_change_events", "catalogue_as_of_snapshot"])
+    (products.product_first_last_seen, products.PRODUCT_FIRST_LAST_SEEN_SQL),
+    (audits.late_arrival_report, audits.LATE_ARRIVAL_REPORT_SQL),
+    (audits.duplicate_row_report, audits.DUPLICATE_ROW_REPORT_SQL),
+], ids=["price_change_events", "catalogue_as_of_snapshot", "product_first_last_seen", "late_arrival_report",
+        "duplicate_row_report"])
 def test_ordered_jobs_match_reference_sql(spark, data_root, job, sql):
     tables_dir = f"{data_root}/sf0.01"
     got = sorted((tuple(normal(v) for v in r) for r in job(spark, tables_dir).collect()), key=repr)
