@@ -7,6 +7,7 @@ before mapping and checks every source column, mapped or not.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from conform.operators.clean import drop_blank_rows
@@ -14,7 +15,6 @@ from conform.operators.mapping import apply_mapping
 from conform.operators.profile import profile_columns
 from conform.operators.report import profile_report, write_report
 from conform.plans.spec import Rule, parse_spec
-from conform.plans.output import checkpoint_root
 from conform.sources.csv_files import HeaderError, header_problems, read_csv, read_header, unique_names
 
 
@@ -57,8 +57,10 @@ def run_pipeline(spark: SparkSession, csv_path: str, spec: str | list, out_path:
     if problems:
         raise HeaderError(f"{csv_path}: " + "; ".join(problems))
     rules = parse_spec(spec, unique_names(header))
-    checkpoint_root(spark)
     raw = read_csv(spark, csv_path, header=header, **csv_options)
-    report = profile_mapped(conform_rows(raw, rules), rules).checkpoint()
+    # One row per output column: kept (spilling to disk if need be) so the
+    # written file and the returned rows come from one scan; lost blocks are
+    # recomputed from the plan.
+    report = profile_mapped(conform_rows(raw, rules), rules).persist(StorageLevel.MEMORY_AND_DISK)
     write_report(report, out_path, overwrite=overwrite)
     return report
