@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from conform.functions.blank import is_blank
 from conform.functions.convert import (
-    INTEGER_TEXT,
     NUMBER_TEXT,
     decimal_rule,
     integer_rule,
@@ -121,7 +120,6 @@ def value_pattern_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # The type ladder of column inference, narrowest first.
-INT_RANGE = (-(2 ** 31), 2 ** 31 - 1)
 INFER_DECIMAL = (18, 4)
 DATE_PATTERNS = ("dd-MM-yyyy", "yyyy-MM-dd")
 

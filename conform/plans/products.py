@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
@@ -74,10 +74,6 @@ def catalogue_as_of_snapshot(spark: SparkSession, tables_dir: str, at: dt.dateti
     return latest.select("product_id", "modified_at", "name", "regular_price", "stock", "source_file")
 
 
-def _ordered_rows(spark: SparkSession, tables_dir: str, rows: DataFrame) -> DataFrame:
-    return with_arrival(spark, tables_dir, rows)
-
-
 def change_history(rows: DataFrame, tracked: list[str]) -> DataFrame:
     """Validity intervals of ``tracked`` values per product (NULLs equal NULLs).
 
@@ -112,7 +108,7 @@ def catalogue_change_history(spark: SparkSession, tables_dir: str, out_dir: str
                     price(F.col("sale_price")).alias("sale_price"),
                     integer_rule(F.col("stock"), "int").alias("stock")))
     checkpoint_root(spark)
-    history = change_history(_ordered_rows(spark, tables_dir, rows),
+    history = change_history(with_arrival(spark, tables_dir, rows),
                              ["name", "regular_price", "sale_price", "stock"])
     path = output_dir(spark, "catalogue_change_history", out_dir)
     history.write.parquet(path)
@@ -124,7 +120,7 @@ def price_change_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = (clean_products(spark, tables_dir)
             .select("product_id", "modified_at", "source_file", price(F.col("regular_price")).alias("price"))
             .where(F.col("product_id").isNotNull() & F.col("price").isNotNull()))
-    lagged = lag_in_order(_ordered_rows(spark, tables_dir, rows), ["product_id"], ORDER, ["price"],
+    lagged = lag_in_order(with_arrival(spark, tables_dir, rows), ["product_id"], ORDER, ["price"],
                           utc_day(F.col("modified_at")))
     changes = lagged.where(F.col("has_prev") & (F.col("price") != F.col("prev_price")))
     return changes.select(
