@@ -62,16 +62,18 @@ def value_length_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def blank_rows_quarantined(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The rows the blank rule drops from both exports, with the blank columns.
 
-    Written beside the cleaned output so dropped data can be replayed.
+    Each export is written cleaned (``cleaned/<table>``) and its dropped rows
+    beside it (``quarantine``), so dropped data can be inspected or replayed;
+    cleaned plus quarantined rows give each input exactly.
     """
-    parts = [
-        blank_row_quarantine(read_table(spark, tables_dir, t), cols, t, carry=["source_file"])
-        for t, cols in EXPORTS
-    ]
-    quarantined = parts[0].unionByName(parts[1])
     path = output_dir(spark, "blank_row_quarantine", out_dir)
-    quarantined.write.parquet(path)
-    return spark.read.parquet(path)
+    parts = []
+    for table, columns in EXPORTS:
+        raw = read_table(spark, tables_dir, table)
+        drop_blank_rows(raw, columns).write.parquet(f"{path}/cleaned/{table}")
+        parts.append(blank_row_quarantine(raw, columns, table, carry=["source_file"]))
+    parts[0].unionByName(parts[1]).write.parquet(f"{path}/quarantine")
+    return spark.read.parquet(f"{path}/quarantine")
 
 
 def cast_failures(df: DataFrame, rules: list[Rule]) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from conform.plans.output import output_dir
 from conform.plans.spec import check_spec
-from conform.sources.csv_lines import records_by_header, split_records
+from conform.sources.csv_lines import csv_records, records_by_header, split_records
 from conform.sources.tables import CATALOGUE_COLUMNS, LAYOUT_COLUMNS, PEOPLE_COLUMNS, read_table, spec_texts
 
 
@@ -23,14 +23,20 @@ def read_landed_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def csv_row_shape_check(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Records whose field count differs from their header's; written to a quarantine."""
-    headers, data = landed_records(spark, tables_dir)
-    shaped = data.join(headers, "file_name").select(
-        "file_name", "record_no", "first_line",
-        F.size("fields").cast("int").alias("fields"), F.size("names").cast("int").alias("width"))
+    """Records whose field count differs from their header's.
+
+    The parsed records (record 0 is the header) are written to ``parsed``
+    and the bad ones to ``quarantine`` beside them.
+    """
+    path = output_dir(spark, "csv_row_shape_check", out_dir)
+    records = csv_records(read_table(spark, tables_dir, "csv_lines"))
+    records.write.parquet(f"{path}/parsed")
+    parsed = spark.read.parquet(f"{path}/parsed")
+    headers = parsed.where(F.col("record_no") == 0).select("file_name", F.size("fields").cast("int").alias("width"))
+    shaped = parsed.where(F.col("record_no") > 0).join(headers, "file_name").select(
+        "file_name", "record_no", "first_line", F.size("fields").cast("int").alias("fields"), "width")
     bad = shaped.where(F.col("fields") != F.col("width")).withColumn(
         "problem", F.when(F.col("fields") < F.col("width"), "short").otherwise("long"))
-    path = output_dir(spark, "csv_row_shape_check", out_dir)
     bad.write.parquet(f"{path}/quarantine")
     return spark.read.parquet(f"{path}/quarantine")
 

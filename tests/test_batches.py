@@ -97,3 +97,14 @@ def conform_rows_for(kept, rules):
     from conform.operators.mapping import apply_mapping
 
     return apply_mapping(kept, rules)
+
+
+def test_quarantine_and_cleaned_rows_give_the_input(spark, small, scratch):
+    from conform.plans.audits import blank_rows_quarantined
+
+    quarantined = blank_rows_quarantined(spark, small, f"{scratch}/q")
+    for table in ("people", "catalogue"):
+        cleaned = spark.read.parquet(f"{scratch}/q/cleaned/{table}").count()
+        dropped = quarantined.where(F.col("table_name") == table).count()
+        assert cleaned + dropped == spark.read.parquet(f"{small}/{table}.parquet").count()
+    assert quarantined.where(F.size("blank_columns") == 0).count() == 0
