@@ -2,7 +2,7 @@
 
 On a cluster ``spark.checkpoint.dir`` names shared storage every executor
 can reach, so job outputs and lineage cuts go there rather than to any
-machine-local folder.
+machine-local folder; without it, the SQL warehouse folder is used.
 """
 
 from __future__ import annotations
@@ -14,12 +14,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder; it must be configured."""
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    """The session's shared folder for job outputs and lineage cuts.
+
+    ``spark.checkpoint.dir`` (or a checkpoint folder already set on the
+    context) when configured; otherwise a ``_conform`` folder under the SQL
+    warehouse, which a cluster also keeps on shared storage. The context's
+    checkpoint folder is pointed there when it has none, so
+    ``DataFrame.checkpoint`` works.
+    """
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError("set spark.checkpoint.dir (shared storage) before running jobs that write")
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_conform"
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
