@@ -100,16 +100,41 @@ def change_history(rows: DataFrame, tracked: list[str]) -> DataFrame:
                     F.col("valid_to").isNull().alias("is_current")))
 
 
-def catalogue_change_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """One version per change of name, prices and stock; written as a table."""
+HISTORY_TRACKED = ["name", "regular_price", "sale_price", "stock"]
+
+
+def history_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned catalogue rows with the tracked values and their file's arrival."""
     rows = (clean_products(spark, tables_dir).where(F.col("product_id").isNotNull())
             .select("product_id", "modified_at", "source_file", "name",
                     price(F.col("regular_price")).alias("regular_price"),
                     price(F.col("sale_price")).alias("sale_price"),
                     integer_rule(F.col("stock"), "int").alias("stock")))
+    return with_arrival(spark, tables_dir, rows)
+
+
+def extend_history(stored: DataFrame, all_rows: DataFrame, new_rows: DataFrame,
+                   tracked: list[str] = HISTORY_TRACKED) -> DataFrame:
+    """Extend a stored history with the rows of later exports.
+
+    Products without new rows keep their stored versions; every product
+    with new rows is rebuilt from all of its rows, so rows that arrive late
+    are placed by ``modified_at`` as in a full build. The work grows with
+    the products touched, not with the history.
+    """
+    touched = new_rows.select("product_id").distinct()
+    kept = stored.join(touched, "product_id", "left_anti")
+    rebuilt = change_history(all_rows.join(touched, "product_id", "left_semi"), tracked)
+    return kept.unionByName(rebuilt.select(*stored.columns))
+
+
+def catalogue_change_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One version per change of name, prices and stock; written as a table.
+
+    Later exports extend the written table with :func:`extend_history`.
+    """
     checkpoint_root(spark)
-    history = change_history(with_arrival(spark, tables_dir, rows),
-                             ["name", "regular_price", "sale_price", "stock"])
+    history = change_history(history_rows(spark, tables_dir), HISTORY_TRACKED)
     path = output_dir(spark, "catalogue_change_history", out_dir)
     history.write.parquet(path)
     return spark.read.parquet(path)

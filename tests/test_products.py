@@ -37,3 +37,18 @@ def test_snapshot_and_price_changes_against_brute_force(spark, small):
         f"SELECT DISTINCT TRY_CAST(trim(id) AS DOUBLE) FROM '{small}/catalogue.parquet' "
         "WHERE modified_at <= TIMESTAMPTZ '2026-04-01 00:00:00+00'").fetchall() if r[0] is not None}
     assert {float(k) for k in snap} <= present
+
+
+def test_extending_history_equals_full_build(spark, small, scratch):
+    from pyspark.sql import functions as F
+
+    from conform.plans.products import HISTORY_TRACKED, change_history, extend_history, history_rows
+
+    rows = history_rows(spark, small)
+    middle = rows.select(F.percentile(F.unix_micros("modified_at"), 0.5)).first()[0]
+    changed_later = F.unix_micros("modified_at") > F.lit(int(middle))
+    early, later = rows.where(~changed_later), rows.where(changed_later)
+    stored = change_history(early, HISTORY_TRACKED)
+    stored.write.parquet(f"{scratch}/stored")
+    extended = extend_history(spark.read.parquet(f"{scratch}/stored"), rows, later)
+    assert rows_of(extended) == rows_of(change_history(rows, HISTORY_TRACKED))
