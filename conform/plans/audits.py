@@ -530,3 +530,55 @@ DAILY_QUALITY_TREND_SQL = _daily_trend_sql()
 PROFILE_BY_SOURCE_FILE_SQL = _source_file_profile_sql()
 LATE_ARRIVAL_REPORT_SQL = _late_arrival_sql()
 DUPLICATE_ROW_REPORT_SQL = _duplicate_rows_sql()
+
+
+def _numeric_summary_sql() -> str:
+    from conform.plans.operations import INTEGER_RULE_SQL, NUMBER_RULE_SQL, keep_all_sql
+
+    exprs = {
+        "product_id": INTEGER_RULE_SQL.format(c="id", t="BIGINT"),
+        "stock": INTEGER_RULE_SQL.format(c="stock", t="INTEGER"),
+        "regular_price": "TRY_CAST(" + NUMBER_RULE_SQL.format(c="regular_price") + " AS DECIMAL(10,2))",
+        "sale_price": "TRY_CAST(" + NUMBER_RULE_SQL.format(c="sale_price") + " AS DECIMAL(10,2))",
+        "length_in": "TRY_CAST(" + NUMBER_RULE_SQL.format(c="length_in") + " AS DOUBLE)",
+        "position": INTEGER_RULE_SQL.format(c="position", t="SMALLINT"),
+        "download_limit": INTEGER_RULE_SQL.format(c="download_limit", t="TINYINT"),
+    }
+    mapped = ("SELECT " + ", ".join(f"CAST({e} AS DOUBLE) AS {n}" for n, e in exprs.items())
+              + " FROM catalogue WHERE " + keep_all_sql(CATALOGUE_COLUMNS))
+    return " UNION ALL ".join(
+        f"SELECT '{n}' AS column_name, count({n}) AS n, min({n}) AS min_value, max({n}) AS max_value, "
+        f"avg({n}) AS mean_value, CASE WHEN count({n}) >= 2 THEN stddev_samp({n}) END AS stddev_value "
+        f"FROM ({mapped})" for n in exprs)
+
+
+def _drift_sql() -> str:
+    from conform.plans.operations import INTEGER_RULE_SQL, KEEP_SQL
+
+    kept = " AND ".join(KEEP_SQL.format(c=f'p."{c}"') for c in PEOPLE_COLUMNS)
+    return (
+        "WITH rows AS (SELECT CAST(timezone('UTC', m.arrived_at) AS DATE) AS day, p.name AS given_name, "
+        "CAST(" + INTEGER_RULE_SQL.format(c="p.age", t="INTEGER") + " AS VARCHAR) AS years, "
+        "CASE WHEN regexp_full_match(p.birthday, '\\d{2}-\\d{2}-\\d{4}') "
+        "THEN strftime(try_strptime(p.birthday, '%d-%m-%Y'), '%d-%m-%Y') END AS dob "
+        "FROM people p JOIN file_manifest m ON m.file_name = p.source_file WHERE "
+        + kept + "), "
+        "cells AS (SELECT day, column_name, value FROM (UNPIVOT rows ON given_name, years, dob "
+        "INTO NAME column_name VALUE value)), "
+        "freq AS (SELECT day, column_name, value, count(*) AS n FROM cells GROUP BY ALL), "
+        "shares AS (SELECT day, column_name, value, n / sum(n) OVER (PARTITION BY day, column_name) AS share "
+        "FROM freq), "
+        "days AS (SELECT day, lag(day) OVER (ORDER BY day) AS prev FROM (SELECT DISTINCT day FROM rows)), "
+        "now AS (SELECT d.day, s.column_name, s.value, s.share FROM days d JOIN shares s ON s.day = d.day "
+        "WHERE d.prev IS NOT NULL), "
+        "before AS (SELECT d.day, s.column_name, s.value, s.share FROM days d JOIN shares s ON s.day = d.prev) "
+        "SELECT day, column_name, value, coalesce(b.share, 0) AS share_prev, coalesce(n.share, 0) AS share_now, "
+        "CASE WHEN b.share IS NULL THEN 'new' WHEN n.share IS NULL THEN 'gone' ELSE 'shift' END AS change "
+        "FROM now n FULL JOIN before b USING (day, column_name, value) "
+        "WHERE b.share IS NULL OR n.share IS NULL OR abs(n.share - b.share) >= 0.05"
+    )
+
+
+# Reference SQL (DuckDB) for the numeric summary and the day-over-day drift.
+NUMERIC_COLUMN_SUMMARY_SQL = _numeric_summary_sql()
+PROFILE_DRIFT_BETWEEN_DAYS_SQL = _drift_sql()

@@ -5,7 +5,7 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from conform.plans import audits, operations, products, reports
+from conform.plans import audits, batches, operations, products, reports
 
 TABLES = ["people", "catalogue", "file_manifest", "mapping_specs", "csv_lines"]
 
@@ -81,8 +81,10 @@ def test_change_history_matches_reference_sql(spark, data_root, scratch):
     (products.product_first_last_seen, products.PRODUCT_FIRST_LAST_SEEN_SQL),
     (audits.late_arrival_report, audits.LATE_ARRIVAL_REPORT_SQL),
     (audits.duplicate_row_report, audits.DUPLICATE_ROW_REPORT_SQL),
+    (audits.numeric_column_summary, audits.NUMERIC_COLUMN_SUMMARY_SQL),
+    (batches.profile_drift_between_days, audits.PROFILE_DRIFT_BETWEEN_DAYS_SQL),
 ], ids=["price_change_events", "catalogue_as_of_snapshot", "product_first_last_seen", "late_arrival_report",
-        "duplicate_row_report"])
+        "duplicate_row_report", "numeric_column_summary", "profile_drift_between_days"])
 def test_ordered_jobs_match_reference_sql(spark, data_root, job, sql):
     tables_dir = f"{data_root}/sf0.01"
     got = sorted((tuple(normal(v) for v in r) for r in job(spark, tables_dir).collect()), key=repr)
