@@ -7,34 +7,53 @@ from pyspark.sql import functions as F
 
 
 def word_shingles(text: Column, size: int = 3) -> Column:
-    """Distinct runs of ``size`` consecutive words (letters or digits), lower-cased."""
+    """Distinct runs of ``size`` consecutive words (letters or digits), lower-cased.
+
+    Built from ``size`` shifted slices of the word array zipped together, so
+    each text is tokenised a fixed number of times (a lambda that indexed
+    into the tokenised text would tokenise it again for every position).
+    """
     words = F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)
-    grams = F.transform(
-        F.sequence(F.lit(0), F.size(words) - size),
-        lambda i: F.concat_ws(" ", *[F.get(words, i + k) for k in range(size)]))
-    return F.when(F.size(words) >= size, F.array_distinct(grams)).otherwise(F.array().cast("array<string>"))
+    count = F.size(words) - (size - 1)
+    shifted = [F.slice(words, k + 1, F.greatest(count, F.lit(1))) for k in range(size)]
+    grams = F.transform(F.arrays_zip(*shifted), lambda z: F.concat_ws(" ", *[z[str(k)] for k in range(size)]))
+    return F.when(count >= 1, F.array_distinct(grams)).otherwise(F.array().cast("array<string>"))
 
 
-def near_duplicate_pairs(docs: DataFrame, min_similarity: float = 0.7, hash_tables: int = 8) -> DataFrame:
+def near_duplicate_pairs(docs: DataFrame, min_similarity: float = 0.7, bands: int = 8,
+                         rows_per_band: int = 4) -> DataFrame:
     """``(id_a, id_b, similarity)`` for documents ``(doc_id, text)`` whose shingle sets are similar.
 
-    Candidates come from Spark ML's MinHash LSH join on hashed shingle sets
-    (a pair shares a bucket in at least one of ``hash_tables`` tables with
-    probability ``1 - (1 - J)^tables``); the reported similarity is the exact
-    Jaccard index of the two shingle sets, and pairs under
-    ``min_similarity`` are dropped. Documents under three words have no
-    shingles and take no part.
+    Each shingle set gets ``bands * rows_per_band`` MinHash values (Spark
+    ML's ``MinHashLSH``). Two documents become candidates when all values of
+    at least one band agree, which happens with probability
+    ``1 - (1 - J^rows_per_band)^bands`` for Jaccard index ``J``: about 98.5 %
+    at J = 0.8 with the defaults, but about 6 % at J = 0.3, so shared
+    boilerplate does not flood the join. Candidates meet in a shuffle join on
+    ``(band, band key)``; the reported similarity is the exact Jaccard index
+    of the two shingle sets, and pairs under ``min_similarity`` are dropped.
+    Documents under three words have no shingles and take no part.
     """
     from pyspark.ml.feature import HashingTF, MinHashLSH
+    from pyspark.ml.functions import vector_to_array
 
     sets = (docs.select(F.col("doc_id"), word_shingles(F.col("text")).alias("shingles"))
-            .where(F.size("shingles") > 0).checkpoint())
+            .where(F.size("shingles") > 0))
     featurized = HashingTF(inputCol="shingles", outputCol="features", numFeatures=1 << 22, binary=True).transform(sets)
-    model = MinHashLSH(inputCol="features", outputCol="hashes", numHashTables=hash_tables, seed=7).fit(featurized)
-    pairs = model.approxSimilarityJoin(featurized, featurized, 1 - min_similarity + 0.05, distCol="distance")
-    pairs = pairs.where(F.col("datasetA.doc_id") < F.col("datasetB.doc_id"))
-    a, b = F.col("datasetA.shingles"), F.col("datasetB.shingles")
-    similarity = F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b))
-    return (pairs.select(F.col("datasetA.doc_id").alias("id_a"), F.col("datasetB.doc_id").alias("id_b"),
-                         similarity.cast("double").alias("similarity"))
+    model = MinHashLSH(inputCol="features", outputCol="hashes", numHashTables=bands * rows_per_band, seed=7)
+    hashed = model.fit(featurized).transform(featurized)
+    values = F.transform("hashes", lambda v: vector_to_array(v)[0])
+    signed = hashed.select("doc_id", "shingles", values.alias("minhash")).checkpoint()
+    keys = F.transform(F.sequence(F.lit(0), F.lit(bands - 1)), lambda b: F.struct(
+        b.alias("band"), F.xxhash64(F.slice("minhash", b * rows_per_band + 1, rows_per_band)).alias("key")))
+    banded = signed.select("doc_id", F.inline(keys))
+    left = banded.select(F.col("doc_id").alias("id_a"), "band", "key")
+    right = banded.select(F.col("doc_id").alias("id_b"), "band", "key")
+    candidates = (left.join(right, ["band", "key"]).where(F.col("id_a") < F.col("id_b"))
+                  .select("id_a", "id_b").distinct())
+    a = signed.select(F.col("doc_id").alias("id_a"), F.col("shingles").alias("sa"))
+    b = signed.select(F.col("doc_id").alias("id_b"), F.col("shingles").alias("sb"))
+    scored = candidates.join(a, "id_a").join(b, "id_b")
+    similarity = F.size(F.array_intersect("sa", "sb")) / F.size(F.array_union("sa", "sb"))
+    return (scored.select("id_a", "id_b", similarity.cast("double").alias("similarity"))
             .where(F.col("similarity") >= min_similarity))

@@ -45,11 +45,10 @@ def sampled_profile(spark: SparkSession, tables_dir: str, fraction: float = 0.1,
     return freq.select("column_name", "value", (F.col("value_count") / F.lit(fraction)).cast("double").alias("est_count"))
 
 
-def near_duplicate_descriptions(spark: SparkSession, tables_dir: str, min_similarity: float = 0.7,
-                                hash_tables: int = 8) -> DataFrame:
+def near_duplicate_descriptions(spark: SparkSession, tables_dir: str, min_similarity: float = 0.7) -> DataFrame:
     """Pairs of products whose latest descriptions share most word 3-shingles.
 
-    Candidates come from MinHash locality-sensitive hashing (Spark ML); each
+    Candidates come from banded MinHash locality-sensitive hashing; each
     candidate's exact Jaccard index is computed on the shingle sets and
     pairs under ``min_similarity`` are dropped.
     """
@@ -58,7 +57,7 @@ def near_duplicate_descriptions(spark: SparkSession, tables_dir: str, min_simila
     checkpoint_root(spark)
     latest = latest_products(spark, tables_dir, ["description"]).where(F.col("description").isNotNull())
     docs = latest.select(F.col("product_id").alias("doc_id"), F.col("description").alias("text"))
-    return near_duplicate_pairs(docs, min_similarity, hash_tables)
+    return near_duplicate_pairs(docs, min_similarity)
 
 
 def category_classifier(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
