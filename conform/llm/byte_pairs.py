@@ -18,13 +18,14 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-from conform.llm.words import add_columns
+from conform.llm.words import add_columns, blocks
 from conform.sources.tables import read_table
 
 # The pattern that cuts texts into pre-tokens for the rank files of this kind.
@@ -46,15 +47,33 @@ class Vocabulary:
         with open(path, "rb") as file:
             return cls(file.read(), pattern)
 
-    @property
-    def encoding(self) -> tiktoken.Encoding:
-        return _encoding(self.rank_file, self.pattern)
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The token ids of each text; null has none."""
+        encoding, _ = _tables(self.rank_file, self.pattern)
+        ids = [encoding.encode_to_numpy(text or "") for text in texts.to_pylist()]
+        offsets = np.cumsum([0, *map(len, ids)])
+        flat = np.concatenate(ids).astype(np.int32) if ids else np.empty(0, np.int32)
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(flat))
+
+    def decode(self, ids: pa.ListArray) -> list[bytes]:
+        """The bytes of each row's tokens, one after another; null has none."""
+        _, tokens = _tables(self.rank_file, self.pattern)
+        joined = tokens.take(ids.flatten())
+        sizes = np.concatenate([[0], np.cumsum(pc.binary_length(joined))]).astype(np.int64)
+        at = sizes[np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(ids), 0))])]
+        data = memoryview(joined.buffers()[2] or b"")
+        return [bytes(data[a:b]) for a, b in zip(at, at[1:])]
 
 
 @cache
-def _encoding(rank_file: bytes, pattern: str) -> tiktoken.Encoding:
+def _tables(rank_file: bytes, pattern: str) -> tuple[tiktoken.Encoding, pa.Array]:
+    """The encoding, and the bytes of every token by its id."""
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
-    return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+    tokens: list[bytes | None] = [None] * (max(ranks.values()) + 1)
+    for token, rank in ranks.items():
+        tokens[rank] = token
+    encoding = tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+    return encoding, pa.array(tokens, pa.large_binary())
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", chunk: int = CHUNK,
@@ -67,17 +86,12 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", chunk: i
     """
     known = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
-    def ids(batch: pa.RecordBatch) -> list[pa.Array]:
-        encoding = known.value.encoding
-        return [pa.array([encoding.encode_ordinary(t or "") for t in batch[text].to_pylist()], pa.list_(pa.int32()))]
-
     docs = docs.drop(*[c for c in docs.columns if c.lower() == "token_ids"])
     long = F.coalesce(F.length(text), F.lit(0)) > chunk
-    short = add_columns(docs.where(~long), text, "token_ids array<int>", ids)
+    short = add_columns(docs.where(~long), text, "token_ids array<int>", lambda batch: [known.value.encode(batch[text])])
     texts = docs.where(long).select(F.sha2(text, 256).alias("_digest"), F.col(text).alias("piece")).dropDuplicates(["_digest"])
     pieces = add_columns(_pieces(texts, vocabulary.pattern, chunk, overlap), "piece", "token_ids array<int>",
-                         lambda batch: [pa.array([known.value.encoding.encode_ordinary(t) for t in
-                                                  batch["piece"].to_pylist()], pa.list_(pa.int32()))])
+                         lambda batch: [known.value.encode(batch["piece"])])
     in_order = F.sort_array(F.collect_list(F.struct("start", "token_ids")))
     whole = pieces.groupBy("_digest").agg(F.flatten(in_order["token_ids"]).alias("token_ids"))
     rows = docs.where(long).withColumn("_digest", F.sha2(text, 256))
@@ -136,9 +150,8 @@ def decode(docs: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids") -> D
     known = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def join(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            decoded = [known.value.encoding.decode_bytes(x or []) for x in batch[ids].to_pylist()]
-            yield batch.append_column("decoded", pa.array(decoded, pa.binary()))
+        for batch in blocks(batches, ids):
+            yield batch.append_column("decoded", pa.array(known.value.decode(batch[ids]), pa.binary()))
 
     docs = docs.drop(*[c for c in docs.columns if c.lower() == "decoded"])
     return docs.mapInArrow(join, StructType([*docs.schema.fields, StructField("decoded", BinaryType())]))
@@ -154,17 +167,16 @@ def encoded_documents(spark: SparkSession, tables_dir: str, rank_file: str | Non
     path = rank_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     vocabulary = Vocabulary.load(path)
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    decoded = decode(encode(docs, vocabulary).select("doc_id", "token_ids"), vocabulary)
+    known = spark.sparkContext.broadcast(vocabulary)
 
     def digest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in blocks(batches, "token_ids"):
             ids = batch["token_ids"]
-            offsets = ids.offsets.to_numpy()
-            packed = ids.values.to_numpy(zero_copy_only=False).astype("<u4")
-            digests = [hashlib.sha256(packed[a:b]).hexdigest() for a, b in zip(offsets, offsets[1:])]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(digests), batch["n_tokens"],
-                                              batch["decoded_sha256"]], ["doc_id", "ids_sha256", "n_tokens", "decoded_sha256"])
-
-    counted = decoded.select("doc_id", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"),
-                             F.sha2("decoded", 256).alias("decoded_sha256"))
-    return counted.mapInArrow(digest, "doc_id bigint, ids_sha256 string, n_tokens bigint, decoded_sha256 string")
+            packed = [np.asarray(x.values, "<u4") for x in ids]
+            digests = [[hashlib.sha256(x).hexdigest() for x in values] for values in (packed, known.value.decode(ids))]
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], pc.list_value_length(ids).cast(pa.int64()), *map(pa.array, digests)],
+                ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return encode(docs, vocabulary).select("doc_id", "token_ids").mapInArrow(
+        digest, "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string")

@@ -63,13 +63,18 @@ def _power_table(base: int, n: int) -> np.ndarray:
 
 @dataclass
 class Words:
-    """Words of a block of texts, in order; text i holds words first[i]:first[i + 1]."""
+    """Words of a block of texts, in order.
+
+    Text i holds words first[i]:first[i + 1] and bytes offsets[i]:offsets[i + 1] of ``data``; words
+    start and end at places in ``data``.
+    """
 
     hashes: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     first: np.ndarray
     data: np.ndarray
+    offsets: np.ndarray
 
     @property
     def counts(self) -> np.ndarray:
@@ -109,7 +114,7 @@ def split_words(texts: pa.Array, word_bytes: np.ndarray, lower: bool = True) ->
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_VALUES[data] * _power_table(_STEP, len(data)), out=sums[1:])
     hashes = mix((sums[ends] - sums[starts]) * _power_table(_STEP_INVERSE, len(data) + 1)[starts])
-    return Words(hashes, starts, ends, np.searchsorted(starts, offsets), data)
+    return Words(hashes, starts, ends, np.searchsorted(starts, offsets), data, offsets)
 
 
 def runs(words: Words, length: int, short: bool = True) -> tuple[np.ndarray, np.ndarray]:
@@ -134,12 +139,14 @@ def runs(words: Words, length: int, short: bool = True) -> tuple[np.ndarray, np.
     return mix(total[at] + np.minimum(left[at], length).astype(np.uint64)), at
 
 
-def blocks(batches: Iterable[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
-    """The same rows in slices whose texts hold about ``BLOCK_BYTES``, or one longer text."""
+def blocks(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """The same rows in slices whose texts or lists hold about ``BLOCK_BYTES``, or one that holds more."""
     for batch in batches:
         if not batch.num_rows:
             continue
-        sizes = pc.fill_null(pc.binary_length(batch[text]), 0).to_numpy(zero_copy_only=False)
+        lists = pa.types.is_list(batch.schema.field(column).type)
+        sizes = pc.list_value_length(batch[column]) if lists else pc.binary_length(batch[column])
+        sizes = pc.fill_null(sizes, 0).to_numpy(zero_copy_only=False).astype(np.int64) * (4 if lists else 1)
         part = np.cumsum(sizes) // BLOCK_BYTES
         cuts = np.flatnonzero(np.diff(part)) + 1
         for a, b in zip([0, *cuts], [*cuts, batch.num_rows]):

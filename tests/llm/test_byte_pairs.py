@@ -1,11 +1,18 @@
 """Chunked encoding against the tokenizer library on whole texts, and exact round trips."""
 
+import base64
+import hashlib
 import os
 import random
 
-from conform.llm.byte_pairs import Vocabulary, decode, encode, encoded_documents
+import numpy as np
+import tiktoken
+
+from conform.llm.byte_pairs import PATTERN, Vocabulary, decode, encode, encoded_documents
 
 VOCABULARY = Vocabulary.load(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+WHOLE = tiktoken.Encoding("whole", pat_str=PATTERN, special_tokens={}, mergeable_ranks={
+    base64.b64decode(a): int(b) for a, b in map(bytes.split, VOCABULARY.rank_file.splitlines())})
 
 
 def made_up_texts():
@@ -21,22 +28,17 @@ def test_long_texts_encode_as_whole_texts(spark):
     docs = spark.createDataFrame(rows, "doc_id int, text string, Token_IDs string")
     got = decode(encode(docs, VOCABULARY, chunk=100, overlap=20), VOCABULARY).collect()
     assert len(got) == len(rows)
-    whole = VOCABULARY.encoding
     for r in got:
-        assert r.token_ids == whole.encode_ordinary(r.text or "")
+        assert r.token_ids == WHOLE.encode_ordinary(r.text or "")
         assert bytes(r.decoded).decode() == (r.text or "")
 
 
 def test_stored_documents_round_trip(spark, small):
-    import hashlib
-
-    import numpy as np
-
     texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{small}/documents.parquet").collect()}
     got = encoded_documents(spark, small).collect()
     assert {r.doc_id for r in got} == set(texts)
     for r in got:
-        ids = np.array(VOCABULARY.encoding.encode_ordinary(texts[r.doc_id]), "<u4")
+        ids = np.array(WHOLE.encode_ordinary(texts[r.doc_id]), "<u4")
         assert (r.n_tokens, r.ids_sha256) == (len(ids), hashlib.sha256(ids.tobytes()).hexdigest())
         assert r.decoded_sha256 == hashlib.sha256(texts[r.doc_id].encode()).hexdigest()
 
