@@ -55,9 +55,13 @@ class Vocabulary:
         flat = np.concatenate(ids).astype(np.int32) if ids else np.empty(0, np.int32)
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(flat))
 
+    def tokens(self) -> pa.Array:
+        """The bytes of every token, by its id."""
+        return _tables(self.rank_file, self.pattern)[1]
+
     def decode(self, ids: pa.ListArray) -> list[bytes]:
         """The bytes of each row's tokens, one after another; null has none."""
-        _, tokens = _tables(self.rank_file, self.pattern)
+        tokens = self.tokens()
         joined = tokens.take(ids.flatten())
         sizes = np.concatenate([[0], np.cumsum(pc.binary_length(joined))]).astype(np.int64)
         at = sizes[np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(ids), 0))])]

@@ -297,6 +297,12 @@ def _connect_parts(sets: DataFrame, links: DataFrame, similarity: float, task_sh
     return _connect(known.join(sides, ["family", "part"]), ["family", "pair"], similarity)
 
 
+def keep_one_of_each(docs: DataFrame, length: int = 5, similarity: float = 0.8) -> DataFrame:
+    """The documents without near duplicates: of each class the one with the smallest id stays, unchanged."""
+    classes = materialize(join_similar(docs, length=length, similarity=similarity), output_dir(docs.sparkSession, "classes"))
+    return docs.join(_few(classes.where("component_id < doc_id").select("doc_id")), "doc_id", "left_anti").select(*docs.columns)
+
+
 def document_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's number of distinct three-word shingles and its class at a similarity of 0.9."""
     return join_similar(read_table(spark, tables_dir, "documents"), length=3, similarity=0.9)
