@@ -238,10 +238,10 @@ def join_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", le
     equal = signed.where("n_shingles > 0 and id is not null").groupBy(*content).agg(F.min("id").alias("first"))
     equal = materialize(equal, output_dir(spark, "equal-sets"))
 
-    # One set of each content stands for all; those that share a region follow one another by id.
+    # One set of each content stands for all; those that share a region are tied to the smallest id among them.
     keyed = signed.join(_few(equal.select(F.col("first").alias("id"))), "id", "left_semi").select("id", F.explode("keys").alias("key"))
-    before = F.lag("id").over(Window.partitionBy("key").orderBy("id"))
-    near = keyed.select(F.col("id").alias("a"), before.alias("b")).where("b is not null and a <> b").distinct()
+    smallest = F.first("id").over(Window.partitionBy("key").orderBy("id"))
+    near = keyed.select(F.col("id").alias("a"), smallest.alias("b")).where("a <> b").distinct()
     families = smallest_reachable(near).select(F.col("node").alias("id"), F.col("component").alias("family"))
 
     sized = families.join(signed.select("id", "n_shingles"), "id")

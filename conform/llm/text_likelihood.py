@@ -29,6 +29,9 @@ COUNTED = 0.7
 # Added to a word's count in the plain score.
 ADDED = 0.1
 
+# A task counts so many words before it hands on their sums.
+COUNTED_TOGETHER = 2_000_000
+
 # Windows to train on, and how many each block of texts offers.
 TRAINING_WINDOWS, OFFERED = 60_000, 64
 
@@ -87,18 +90,24 @@ def _count(encoded: DataFrame, opens: np.ndarray) -> DataFrame:
     """(word, key, first, n): how often each word and each subword id occurs; an id is its own key."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids = np.zeros(len(opens), np.int64)
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        names, ids, waiting, size = ["word", "key", "first", "n"], np.zeros(len(opens), np.int64), [], 0
+
+        def words() -> pa.RecordBatch:
+            keys, firsts = (np.concatenate([w[i] for w in waiting]) if waiting else np.zeros(0, np.int64) for i in (0, 1))
+            keys, at, n = np.unique(keys, return_index=True, return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(np.ones(len(keys), bool)), pa.array(keys), pa.array(firsts[at]), pa.array(n)], names)
+
+        for batch in blocks(batches, "ids"):
             block = Block(batch["ids"], opens)
             ids += np.bincount(block.ids, minlength=len(ids))
-            keys, at, n = np.unique(block.keys, return_index=True, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(np.ones(len(keys), bool)), pa.array(keys), pa.array(block.firsts[at]),
-                                              pa.array(n)], ["word", "key", "first", "n"])
+            waiting.append((block.keys, block.firsts))
+            size += len(block.keys)
+            if size > COUNTED_TOGETHER:
+                yield words()
+                waiting, size = [], 0
+        yield words()
         seen = np.flatnonzero(ids)
-        yield pa.RecordBatch.from_arrays([pa.array(np.zeros(len(seen), bool)), pa.array(seen), pa.array(seen), pa.array(ids[seen])],
-                                         ["word", "key", "first", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array(np.zeros(len(seen), bool)), pa.array(seen), pa.array(seen), pa.array(ids[seen])], names)
 
     counted = encoded.mapInArrow(count, "word boolean, key bigint, first bigint, n bigint")
     return counted.groupBy("word", "key").agg(F.first("first").alias("first"), F.sum("n").alias("n"))
