@@ -55,4 +55,4 @@ def balanced_or(predicates: list[Column]) -> Column:
 
 def trim_blank(c: Column) -> Column:
     """Strip characters U+0000..U+0020 from both ends of a string."""
-    return F.regexp_replace(c, r"^[\x00-\x20]+|[\x00-\x20]+$", "")
+    return F.regexp_replace(c, r"^[\x00-\x20]+|[\x00-\x20]+\z", "")

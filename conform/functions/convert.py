@@ -34,10 +34,10 @@ from pyspark.sql.types import (
 _WS = r"[\x00-\x20]*"
 
 # Integer rule: sign, digits, optional fraction; at least one digit overall.
-INTEGER_TEXT = rf"^{_WS}([+-]?)(?=\.?\d)(\d*)(?:\.\d*)?{_WS}$"
+INTEGER_TEXT = rf"^{_WS}([+-]?)(?=\.?\d)(\d*)(?:\.\d*)?{_WS}\z"
 
 # Plain or exponent notation, captured without the surrounding white space.
-NUMBER_TEXT = rf"^{_WS}([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?){_WS}$"
+NUMBER_TEXT = rf"^{_WS}([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?){_WS}\z"
 
 # Words accepted as booleans, compared after trimming and lower-casing.
 TRUE_WORDS = ["t", "true", "y", "yes", "1"]
@@ -86,7 +86,7 @@ def floating_rule(c: Column, data_type: DataType = DoubleType()) -> Column:
 
 def boolean_rule(c: Column) -> Column:
     """t/true/y/yes/1 and f/false/n/no/0, any case, white space ignored."""
-    word = F.lower(F.regexp_replace(c, r"^[\x00-\x20]+|[\x00-\x20]+$", ""))
+    word = F.lower(F.regexp_replace(c, r"^[\x00-\x20]+|[\x00-\x20]+\z", ""))
     return (
         F.when(word.isin(TRUE_WORDS), F.lit(True))
         .when(word.isin(FALSE_WORDS), F.lit(False))
@@ -97,8 +97,8 @@ def boolean_rule(c: Column) -> Column:
 def iso_date_rule(c: Column) -> Column:
     """``yyyy-MM-dd`` naming a real date, or a bare year meaning 1 January."""
     return (
-        F.when(c.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(c, "yyyy-MM-dd"))
-        .when(c.rlike(r"^\d{4}$"), F.try_to_date(c, "yyyy"))
+        F.when(c.rlike(r"^\d{4}-\d{2}-\d{2}\z"), F.try_to_date(c, "yyyy-MM-dd"))
+        .when(c.rlike(r"^\d{4}\z"), F.try_to_date(c, "yyyy"))
         .otherwise(F.lit(None).cast(DateType()))
     )
 

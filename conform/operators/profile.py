@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 from conform.functions.convert import as_text
 from conform.operators.clean import col
@@ -72,8 +73,10 @@ def distinct_counts(df: DataFrame, columns: list[str] | None = None) -> DataFram
     """
     names = columns if columns is not None else df.columns
     spark = df.sparkSession
+    # Instants are told apart by their number: their local texts repeat when clocks are set back.
+    instants = {n: F.unix_micros(F.col(f"`{n}`")) for n in names if isinstance(df.schema[n].dataType, TimestampType)}
     per_column = (
-        long_values(df, names).where(F.col("value").isNotNull())
+        long_values(df.withColumns(instants) if instants else df, names).where(F.col("value").isNotNull())
         .select("column_name", "value").distinct()
         .groupBy("column_name").agg(F.count(F.lit(1)).alias("unique_values"))
     )

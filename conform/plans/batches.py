@@ -17,7 +17,7 @@ from conform.operators.clean import col, keep_predicate
 from conform.operators.mapping import convert
 from conform.operators.profile import profile_columns
 from conform.plans.audits import utc_day
-from conform.plans.output import checkpoint_root, output_dir, read_parquet_or_none
+from conform.plans.output import attempt_name, checkpoint_root, materialize, output_dir, read_parquet_or_none
 from conform.plans.pipeline import conform_rows
 from conform.plans.spec import Rule, check_spec
 from conform.sources.tables import LAYOUT_COLUMNS, load_spec, read_table, spec_texts
@@ -71,7 +71,8 @@ def conform_files(spark: SparkSession, tables_dir: str, files: DataFrame, out_ba
     """
     checkpoint_root(spark)
     planned, checks = file_plan(spark, tables_dir, files)
-    planned = planned.checkpoint()
+    # Written rather than checkpointed, so that Spark knows how small the file list is.
+    planned = materialize(planned, f"{out_base}/plan")
     pairs = sorted((r.spec_id, r.layout) for r in
                    planned.where(F.col("status") == "ok").select("spec_id", "layout").distinct().collect())
     counts = []
@@ -81,10 +82,10 @@ def conform_files(spark: SparkSession, tables_dir: str, files: DataFrame, out_ba
             F.col("file_name").alias("source_file"), F.col("status").alias("_status"),
             F.when(F.col("status") == "ok", F.col("spec_id")).alias("_spec"))
         needed = sorted({r.source for sid, lay in pairs if lay == layout for r in checks[sid][1]})
-        staged = (table.join(wanted, "source_file").withColumn("_kept", keep_predicate(table, columns))
-                  .select("source_file", "_spec", "_kept", *[col(c) for c in needed]))
+        narrow = table.select("source_file", keep_predicate(table, columns).alias("_kept"), *[col(c) for c in needed])
+        staged = narrow.join(wanted, "source_file").select("source_file", "_kept", *[col(c) for c in needed], "_spec")
         staged.write.partitionBy("_spec").parquet(f"{out_base}/staged/layout={layout}")
-        back = spark.read.parquet(f"{out_base}/staged/layout={layout}")
+        back = spark.read.schema(staged.schema).parquet(f"{out_base}/staged/layout={layout}")
         counts.append(back.groupBy(F.col("source_file").alias("file_name")).agg(
             F.count(F.lit(1)).alias("rows_in"), F.count_if("_kept").alias("rows_kept")))
         for spec_id, file_layout in pairs:
@@ -114,7 +115,8 @@ def landed_batch_conform(spark: SparkSession, tables_dir: str, out_dir: str | No
 
 def committed_files(spark: SparkSession, base: str) -> DataFrame | None:
     """The commit record: files of every committed batch, or None before the first."""
-    return read_parquet_or_none(spark, f"{base}/commits")
+    record = read_parquet_or_none(spark, f"{base}/commits")
+    return None if record is None else record.drop("attempt")
 
 
 def conform_incrementally(spark: SparkSession, tables_dir: str, out_dir: str, batch_files: int = 16,
@@ -146,8 +148,9 @@ def conform_incrementally(spark: SparkSession, tables_dir: str, out_dir: str, ba
         files = rows_files(spark, tables_dir).where(F.col("file_name").isin(names))
         attempt = f"{out_dir}/batches/batch={batch_id:06d}/attempt={uuid.uuid4().hex[:12]}"
         result = conform_files(spark, tables_dir, files, attempt)
+        # One file in a folder of its own: a stop leaves either the whole record or nothing that is read.
         (result.withColumn("batch_id", F.lit(batch_id)).withColumn("data_path", F.lit(attempt))
-         .write.parquet(f"{out_dir}/commits/batch={batch_id:06d}"))
+         .coalesce(1).write.parquet(f"{out_dir}/commits/batch={batch_id:06d}/{attempt_name()}"))
         done += 1
     return committed_files(spark, out_dir)
 
@@ -242,8 +245,6 @@ def add_files_to_profile(spark: SparkSession, tables_dir: str, base: str, files:
     files with that folder; the log names the current profile, so a merge
     stopped before its log entry leaves the stored profile unchanged.
     """
-    from conform.plans.output import attempt_name
-
     log = committed_log(spark, base)
     if log is not None:
         again = log.where(F.col("source_file").isin(files)).select("source_file").collect()
@@ -262,7 +263,7 @@ def add_files_to_profile(spark: SparkSession, tables_dir: str, base: str, files:
     path = f"{base}/profile/v={version:06d}/{attempt_name()}"
     merged.write.parquet(path)
     spark.createDataFrame([(f, version, path) for f in files], "source_file string, version int, profile_path string") \
-        .write.mode("append").parquet(f"{base}/merged_files")
+        .coalesce(1).write.mode("append").parquet(f"{base}/merged_files")
     return spark.read.parquet(path)
 
 

@@ -182,7 +182,7 @@ def conflicting_sku_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
             .where(F.size("product_ids") >= 2))
 
 
-PARENT_ID = r"^id:(\d+)$"
+PARENT_ID = r"^id:(\d+)\z"
 
 
 def parent_target(parent: Column) -> tuple[Column, Column]:
@@ -299,7 +299,7 @@ def list_column_explode(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     pairs = [attribute_pairs(n) for n in (1, 2)]
     items = F.concat(*[F.coalesce(p, F.array().cast("array<struct<attribute:string,value:string>>")) for p in pairs])
-    exploded = rows.select("product_id", F.inline(items))
+    exploded = rows.select("product_id", F.inline(F.array_distinct(items)))
     return exploded.groupBy("product_id", "attribute", "value").agg(F.count(F.lit(1)).alias("rows"))
 
 

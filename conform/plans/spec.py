@@ -126,7 +126,7 @@ def _parse_rule(obj: Any, index: int, columns: set[str] | None) -> Rule:
         if data_type != "decimal" or size is None:
             raise SpecError("precision needs new_data_type decimal and a size", index)
         scale = _whole_number(get("precision"))
-        if scale is None or scale > size:
+        if scale is None or not 0 <= scale <= size:
             raise SpecError(f"precision {get('precision')!r} is not between 0 and size {size}", index)
     fmt = get("fmt")
     if fmt is not None:

@@ -28,14 +28,15 @@ from conform.sources.tables import CATALOGUE_COLUMNS, PEOPLE_COLUMNS, load_spec,
 def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files: int | None = None) -> DataFrame:
     """A landing table as a file stream with the table's declared schema.
 
-    The stream reads ``<name>.parquet`` and every later file landed beside
-    it as ``<name>*.parquet`` (for example ``catalogue-2026-07-01.parquet``).
+    The stream reads ``<name>.parquet``, be it a file or a folder of part files,
+    and what is later landed in that folder or beside it as ``<name>*.parquet``
+    (for example ``catalogue-2026-07-01.parquet``).
     """
     schema = read_table(spark, tables_dir, name).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(tables_dir)
+    return reader.parquet(f"{tables_dir.rstrip('/')}/{name}*.parquet")
 
 
 def run_to_end(query_builder, checkpoint: str):
