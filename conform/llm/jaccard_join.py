@@ -37,8 +37,8 @@ MIXED = -(2**63)
 # Ids are broadcast up to so many, 8 bytes each.
 BROADCAST_IDS = 2_000_000
 
-# Children of a tree node, and pairs of nodes that are looked at together.
-FAN, PAIRS = 8, 1_000
+# Children of a tree node, and bytes of bitmaps that are compared at once.
+FAN, PAIR_BYTES = 8, 1 << 24
 
 
 def shingle_sets(texts: pa.Array, length: int) -> list[np.ndarray]:
@@ -110,7 +110,9 @@ class SignatureTree:
     def __init__(self, sets: list[np.ndarray], similarity: float) -> None:
         self.sets, self.similarity = sets, similarity
         sizes = np.array([len(s) for s in sets])
-        width = max(64, 1 << int(np.ceil(np.log2(8 * sizes.max()))))
+        # Wide enough for most sets; a much larger one only hides more of its shingles.
+        width = max(64, 1 << int(np.ceil(np.log2(8 * sizes.mean()))))
+        self.together = max(1, PAIR_BYTES // (FAN**2 * width // 8))
         marks = np.zeros((len(sets), width), bool)
         marks[np.repeat(np.arange(len(sets)), sizes), np.concatenate(sets) & np.uint64(width - 1)] = True
         bits = np.packbits(marks, axis=1).view(np.uint64)
@@ -157,7 +159,8 @@ class SignatureTree:
             a, b = self._children(level, a[apart], b[apart])
             possible = self._possible(level - 1, a, b)
             a, b = a[possible], b[possible]
-            waiting += [(level - 1, a[i:i + PAIRS], b[i:i + PAIRS]) for i in range(0, len(a), PAIRS)][::-1]
+            step = self.together
+            waiting += [(level - 1, a[i:i + step], b[i:i + step]) for i in range(0, len(a), step)][::-1]
 
     def _linked(self, i: int, j: int) -> bool:
         a, b = self.sets[i], self.sets[j]
