@@ -244,7 +244,9 @@ def join_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", le
     # One set of each content stands for all; those that share a region are tied to the smallest id among them.
     keyed = signed.join(_few(equal.select(F.col("first").alias("id"))), "id", "left_semi").select("id", F.explode("keys").alias("key"))
     smallest = F.first("id").over(Window.partitionBy("key").orderBy("id"))
-    near = keyed.select(F.col("id").alias("a"), smallest.alias("b")).where("a <> b").distinct()
+    tied = keyed.select(F.col("id").alias("a"), smallest.alias("b")).where("a <> b").groupBy("a").agg(F.collect_set("b").alias("others"))
+    # A set's ties all move to the smallest of them: the sets of a large family then share a few ties.
+    near = tied.select(F.explode(F.array_append("others", F.col("a"))).alias("a"), F.array_min("others").alias("b")).where("a <> b").distinct()
     families = smallest_reachable(near).select(F.col("node").alias("id"), F.col("component").alias("family"))
 
     sized = families.join(signed.select("id", "n_shingles"), "id")
