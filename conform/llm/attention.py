@@ -14,6 +14,9 @@ import numpy as np
 
 HALF, WIDTH, CLASSES = 16, 16, 192
 
+# Half windows that are scored at once; few enough for their scores to stay in the processor's cache.
+TOGETHER = 64
+
 # Each query in the second half sees the ids up to its own place, across both halves.
 SEEN = np.arange(2 * HALF)[None] <= np.arange(HALF)[:, None] + HALF
 
@@ -44,14 +47,19 @@ class AttentionModel:
         """Class scores after each place of the second halves; ``before`` has one row of half windows more than that."""
         w = self.weights
         x = w["embed"][before]
-        windows = lambda flat: np.concatenate([flat[:-1], flat[1:]], axis=1)
-        query, key, value = x[1:] @ w["query"], windows(x @ w["key"]), windows(x @ w["value"])
-        heat = query @ key.transpose(0, 2, 1) * np.float32(WIDTH**-0.5) + w["place"]
-        heat = np.where(SEEN, heat, np.float32(-1e9))
-        np.exp(heat - heat.max(axis=2, keepdims=True), out=heat)
+        # One product over all places is much faster than one for each half window.
+        through = lambda rows, name: (rows.reshape(-1, WIDTH) @ w[name]).reshape(*rows.shape[:2], -1)
+        windows = lambda rows: np.concatenate([rows[:-1], rows[1:]], axis=1)
+        query, key, value = through(x[1:], "query"), windows(through(x, "key")), windows(through(x, "value"))
+        heat = query @ np.ascontiguousarray(key.transpose(0, 2, 1))
+        heat *= np.float32(WIDTH**-0.5)
+        heat += np.where(SEEN, w["place"], np.float32(-1e9))
+        heat -= heat.max(axis=2, keepdims=True)
+        np.exp(heat, out=heat)
         heat /= heat.sum(axis=2, keepdims=True)
-        state = x[1:] + heat @ value
-        return state @ w["out"] + w["bias"]
+        scores = through(x[1:] + heat @ value, "out")
+        scores += w["bias"]
+        return scores
 
     def score(self, ids: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each id, the logarithms of its probability after those before it, and of that of any id that begins a word.
@@ -67,14 +75,15 @@ class AttentionModel:
         before[starts] = CLASSES
         before[(starts + 1)[halves > 0], 0] = CLASSES
         logs, begins = np.zeros((2, *classes.shape), np.float32)
-        for i in range(0, len(before) - 1, 128):
-            scores = self._predict(before[i:i + 129])
-            own = np.minimum(classes[i + 1:i + 129], CLASSES - 1)
+        sums = np.stack([np.ones(CLASSES, np.float32), self.opening], axis=1)
+        for i in range(0, len(before) - 1, TOGETHER):
+            scores = self._predict(before[i:i + TOGETHER + 1])
+            own = np.minimum(classes[i + 1:i + TOGETHER + 1], CLASSES - 1)
             chosen = np.take_along_axis(scores, own[:, :, None], 2)[:, :, 0]
             np.exp(scores, out=scores)
-            total = scores.sum(axis=2)
-            logs[i + 1:i + 129] = chosen - np.log(total)
-            begins[i + 1:i + 129] = np.log(scores @ self.opening / total)
+            total, opening = np.log(scores.reshape(-1, CLASSES) @ sums).T.reshape(2, *own.shape)
+            logs[i + 1:i + TOGETHER + 1] = chosen - total
+            begins[i + 1:i + TOGETHER + 1] = opening - total
         return logs.ravel()[at].astype(np.float64) + self.share[ids], begins.ravel()[at].astype(np.float64)
 
     def train(self, windows: np.ndarray, steps: int = 1500, batch: int = 48, rate: float = 0.01, seed: int = 5) -> float:

@@ -32,6 +32,9 @@ ADDED = 0.1
 # A task counts so many words before it hands on their sums.
 COUNTED_TOGETHER = 2_000_000
 
+# A task keeps encoded words up to so many bytes, with so many for each one besides its own.
+KEPT_BYTES, ENTRY_BYTES = 64 << 20, 200
+
 # Windows to train on, and how many each block of texts offers.
 TRAINING_WINDOWS, OFFERED = 60_000, 64
 
@@ -40,22 +43,28 @@ BROADCAST_WORDS = 1_000_000
 
 
 class Subwords:
-    """Subword ids of words: each word is encoded with a space before it, so its first id shows where it begins."""
+    """Subword ids of words: each word is encoded with a space before it, so its first id shows where it begins.
+
+    Words are encoded once and then looked up, until those kept take ``KEPT_BYTES``.
+    """
 
     def __init__(self, vocabulary: Vocabulary) -> None:
-        self.vocabulary = vocabulary
+        self.vocabulary, self.kept, self.size = vocabulary, {}, 0
         begins = [token is not None and token[:1] == b" " for token in vocabulary.tokens().to_pylist()]
         self.end = len(begins)
         self.opens = np.array([*begins, True])
 
-    def encode(self, words: list[bytes]) -> np.ndarray:
-        whole = self._ids([b"".join(b" " + w for w in words)])
-        # A vocabulary may have tokens that reach from one word into the next.
-        return whole if self.opens[whole].sum() == len(words) + 1 else self._ids([b" " + w for w in words])
-
-    def _ids(self, pieces: list[bytes]) -> np.ndarray:
-        ids = self.vocabulary.encode(pa.array([p.decode() for p in pieces], pa.string()))
-        return np.append(ids.values.to_numpy().astype("<u4"), np.uint32(self.end))
+    def encode(self, words: list[bytes]) -> bytes:
+        """The ids of all words and an end, as little-endian unsigned 32-bit integers."""
+        if self.size > KEPT_BYTES:
+            self.kept, self.size = {}, 0
+        new = list(set(words).difference(self.kept))
+        if new:
+            ids = self.vocabulary.encode(pa.array([" " + w.decode() for w in new], pa.string()))
+            packed, at = ids.values.to_numpy().astype("<u4").tobytes(), (4 * ids.offsets.to_numpy()).tolist()
+            self.kept.update((w, packed[a:b]) for w, a, b in zip(new, at, at[1:]))
+            self.size += len(packed) + sum(map(len, new)) + ENTRY_BYTES * len(new)
+        return b"".join([*map(self.kept.__getitem__, words), self.end.to_bytes(4, "little")])
 
 
 class Block:
@@ -81,7 +90,7 @@ def _encode(docs: DataFrame, subwords: Subwords) -> DataFrame:
             words = [(text or "").encode().lower().split() for text in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], batch["held_out"], pa.array([len(w) + 1 for w in words], pa.int64()),
-                 pa.array([known.value.encode(w).tobytes() for w in words], pa.binary())], ["doc_id", "held_out", "n_tokens", "ids"])
+                 pa.array([known.value.encode(w) for w in words], pa.binary())], ["doc_id", "held_out", "n_tokens", "ids"])
 
     return docs.mapInArrow(encode, "doc_id bigint, held_out boolean, n_tokens bigint, ids binary")
 
@@ -113,8 +122,8 @@ def _count(encoded: DataFrame, opens: np.ndarray) -> DataFrame:
     return counted.groupBy("word", "key").agg(F.first("first").alias("first"), F.sum("n").alias("n"))
 
 
-def _windows(encoded: DataFrame, most: int) -> np.ndarray:
-    """At most ``most`` windows of ids, those of the lowest lots among ``OFFERED`` random ones from each block of texts."""
+def _train(model: AttentionModel, encoded: DataFrame, most: int) -> None:
+    """Fit the model, in one task, to at most ``most`` windows of ids, those of the lowest lots among ``OFFERED`` random ones from each block."""
 
     def offer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, "ids"):
@@ -127,8 +136,14 @@ def _windows(encoded: DataFrame, most: int) -> np.ndarray:
                 row[:np.flatnonzero(row < 0)[-1] if (row < 0).any() and row[-1] >= 0 else 0] = -1
             yield pa.RecordBatch.from_arrays([pa.array(rng.random(OFFERED)), pa.array([r.tobytes() for r in rows])], ["lot", "ids"])
 
-    chosen = encoded.select("ids").mapInArrow(offer, "lot double, ids binary").orderBy("lot", "ids").limit(most).toArrow()
-    return np.frombuffer(b"".join(chosen["ids"].to_pylist()), np.int32).reshape(-1, 2 * HALF + 1)
+    def fit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = b"".join(row for batch in batches for row in batch["ids"].to_pylist())
+        model.train(np.frombuffer(rows, np.int32).reshape(-1, 2 * HALF + 1))
+        yield pa.RecordBatch.from_arrays([pa.array(list(model.weights)), pa.array([w.tobytes() for w in model.weights.values()])], ["name", "weights"])
+
+    chosen = encoded.select("ids").mapInArrow(offer, "lot double, ids binary").orderBy("lot", "ids").limit(most)
+    for row in chosen.select("ids").mapInArrow(fit, "name string, weights binary").collect():
+        model.weights[row["name"]] = np.frombuffer(row["weights"], np.float32).reshape(model.weights[row["name"]].shape)
 
 
 def score_texts(docs: DataFrame, held_out: Column, vocabulary: Vocabulary, doc_id: str = "doc_id", text: str = "text",
@@ -162,7 +177,7 @@ def score_texts(docs: DataFrame, held_out: Column, vocabulary: Vocabulary, doc_i
     total, distinct = int(begun.sum()), sum(r["count"] for r in sizes)
 
     model = AttentionModel(ids, opens)
-    model.train(_windows(learnt, windows))
+    _train(model, learnt, windows)
     known = spark.sparkContext.broadcast((model, begun, common["key"].to_numpy()[order], common["n"].to_numpy()[order]))
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
