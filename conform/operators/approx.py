@@ -80,7 +80,8 @@ def heavy_hitters(df: DataFrame, columns: list[str], support: float = 0.01, erro
 
     hashed = df.select(*[F.when(col(c).isNotNull(), F.xxhash64(col(c).cast("string"))).alias(f"h{i}")
                          for i, c in enumerate(names)])
-    parts = hashed.mapInArrow(summarise, "column_name string, h long, counter long, cells long")
+    # Kept, since totals and counters both read the summaries.
+    parts = hashed.mapInArrow(summarise, "column_name string, h long, counter long, cells long").checkpoint()
     totals = parts.groupBy("column_name").agg(F.sum("cells").alias("n"))
     counters = (parts.where(F.col("h").isNotNull())
                 .groupBy("column_name", "h").agg(F.sum("counter").alias("counter")))

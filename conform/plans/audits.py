@@ -79,22 +79,14 @@ def blank_rows_quarantined(spark: SparkSession, tables_dir: str, out_dir: str |
 def cast_failures(df: DataFrame, rules: list[Rule]) -> DataFrame:
     """``(column_name, source_text, failures)``: non-NULL sources that became NULL.
 
-    Distinct source texts are counted first; each rule is then evaluated
-    once per distinct text of its source column.
+    Distinct source texts are counted first, in one scan; each rule is then
+    evaluated once per distinct text of its source column.
     """
     sources = sorted({r.source for r in rules})
     freq = profile_columns(df.select(*[col(s) for s in sources]), sources)
-    parts = []
-    for r in rules:
-        rows = freq.where(F.col("column_name") == r.source)
-        failed = rows.where(convert(F.col("value"), r).isNull())
-        parts.append(failed.select(F.lit(r.name).alias("column_name"),
-                                   F.col("value").alias("source_text"),
-                                   F.col("value_count").alias("failures")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    failed = F.array(*[F.when((F.col("column_name") == r.source) & convert(F.col("value"), r).isNull(), r.name) for r in rules])
+    return freq.select(F.explode(F.array_compact(failed)).alias("column_name"),
+                       F.col("value").alias("source_text"), F.col("value_count").alias("failures"))
 
 
 def catalogue_cast_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -405,8 +397,8 @@ def strict_date(c, fmt: str):
 def person_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """People written differently who share a normalised name and birth date.
 
-    Rows are first reduced to distinct ``(name, birthday, source_file)``
-    with counts, so the Python name normaliser runs once per distinct text.
+    The Python name normaliser runs once per distinct name; its keys are
+    joined back to the distinct ``(name, birthday, source_file)``.
     """
     from conform.functions.text import person_name_key
 
@@ -414,8 +406,8 @@ def person_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     distinct = (cleaned.where(F.col("name").isNotNull())
                 .groupBy("name", "birthday", "source_file").agg(F.count(F.lit(1)).alias("n")))
     born = F.coalesce(strict_date(F.col("birthday"), "dd-MM-yyyy"), strict_date(F.col("birthday"), "yyyy-MM-dd"))
-    keyed = (distinct.withColumn("birth_date", born).where(F.col("birth_date").isNotNull())
-             .withColumn("norm_name", person_name_key(F.col("name"))))
+    dated = distinct.withColumn("birth_date", born).where(F.col("birth_date").isNotNull())
+    keyed = dated.join(dated.select("name").distinct().withColumn("norm_name", person_name_key(F.col("name"))), "name")
     return (keyed.groupBy("norm_name", "birth_date").agg(
         F.sum("n").alias("rows"),
         F.count_distinct("name", "birthday").alias("variants"),

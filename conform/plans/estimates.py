@@ -4,15 +4,15 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from conform.functions.text import value_shape
 from conform.operators.approx import approx_distinct, approx_quantiles, heavy_hitters
-from conform.operators.clean import col
-from conform.operators.profile import long_values, profile_columns
+from conform.operators.clean import col, drop_blank_rows
+from conform.operators.profile import profile_columns
 from conform.plans.audits import catalogue_spec4
-from conform.plans.output import checkpoint_root, output_dir
+from conform.plans.output import checkpoint_root, materialize, output_dir
 from conform.plans.pipeline import conform_rows
 from conform.plans.products import category_label, latest_products
 from conform.sources.tables import CATALOGUE_COLUMNS, load_spec, read_table
@@ -27,6 +27,7 @@ def approx_distinct_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_top_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Values holding at least 1 % of a catalogue export column, from bounded summaries."""
+    checkpoint_root(spark)
     return heavy_hitters(read_table(spark, tables_dir, "catalogue"), CATALOGUE_COLUMNS)
 
 
@@ -62,34 +63,37 @@ def near_duplicate_descriptions(spark: SparkSession, tables_dir: str, min_simila
 
 def category_classifier(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                         seed: int = 42) -> DataFrame:
-    """Learn the top category from the product name; fill it in where missing.
-
-    A TF-IDF + multinomial naive Bayes pipeline over name tokens is trained
-    on 80 % of the labelled products, scored on the held-out 20 %, refitted
-    on all labelled products, stored with its label set, and applied to
-    unlabelled ones. Description tokens are left out: descriptions are long
-    and mostly generic prose, and adding them swamped the name's signal
-    (held-out accuracy fell from about 95 % to about 41 %).
+    """Learn the top category from a product's name and description; fill it in where missing.
+
+    A TF-IDF + multinomial naive Bayes pipeline is trained on 80 % of the
+    labelled products, scored on the held-out 20 %, refitted on all labelled
+    products, stored with its label set, and applied to unlabelled ones.
+    Descriptions are long and mostly generic prose, which would swamp the
+    names. So a description's weights are scaled to a sum of 1: in all, it counts
+    for no more than a word of the name.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import NaiveBayes
-    from pyspark.ml.feature import IDF, HashingTF, IndexToString, RegexTokenizer, StringIndexer
+    from pyspark.ml.feature import IDF, HashingTF, IndexToString, Normalizer, RegexTokenizer, StringIndexer, VectorAssembler
 
     base = output_dir(spark, "category_classifier", out_dir)
-    latest = latest_products(spark, tables_dir, ["name", "categories"])
+    latest = latest_products(spark, tables_dir, ["name", "description", "categories"])
     docs = latest.select(
         "product_id",
         category_label(F.col("categories")).alias("label_text"),
-        F.coalesce("name", F.lit("")).alias("text"),
+        *[F.coalesce(c, F.lit("")).alias(c) for c in ("name", "description")],
     ).checkpoint()
     labelled = docs.where(F.col("label_text").isNotNull())
     unlabelled = docs.where(F.col("label_text").isNull())
     indexer = StringIndexer(inputCol="label_text", outputCol="label", handleInvalid="keep")
     stages = [
         indexer,
-        RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"[^\p{L}\p{N}]+", toLowercase=True),
-        HashingTF(inputCol="tokens", outputCol="tf", numFeatures=1 << 18),
-        IDF(inputCol="tf", outputCol="features"),
+        *[stage for c in ("name", "description") for stage in (
+            RegexTokenizer(inputCol=c, outputCol=f"{c}_tokens", pattern=r"[^\p{L}\p{N}]+", toLowercase=True),
+            HashingTF(inputCol=f"{c}_tokens", outputCol=f"{c}_tf", numFeatures=1 << 18),
+            IDF(inputCol=f"{c}_tf", outputCol=f"{c}_weights"))],
+        Normalizer(inputCol="description_weights", outputCol="description_share", p=1.0),
+        VectorAssembler(inputCols=["name_weights", "description_share"], outputCol="features"),
         NaiveBayes(featuresCol="features", labelCol="label", modelType="multinomial", smoothing=1.0),
     ]
     train, held_out = labelled.randomSplit([0.8, 0.2], seed=seed)
@@ -108,39 +112,43 @@ def category_classifier(spark: SparkSession, tables_dir: str, out_dir: str | Non
                             F.array_max(vector_to_array("probability")).cast("double").alias("confidence"))
 
 
-# Structured columns whose value shapes describe a row's format.
-ANOMALY_COLUMNS = [
-    "id", "type", "published", "is_featured", "visibility_in_catalog", "tax_status", "in_stock", "stock",
-    "backorders_allowed", "sold_individually", "weight_lbs", "length_in", "width_in", "height_in",
-    "allow_customer_reviews", "sale_price", "regular_price", "date_sale_price_starts", "date_sale_price_ends",
-    "download_limit", "download_expiry_days", "position",
-]
+# A column's shapes of at least this share of the rows are broadcast: at most 1,000 for each column.
+COMMON_SHARE = 0.001
 
 
 def row_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rarity score of every distinct cleaned catalogue row, from its value shapes.
-
-    Each structured column's value (NULL included) is reduced to its shape;
-    a row's score is the sum over columns of ``-ln(share of rows with that
-    shape in that column)``, so rows in rare formats score high. Identical
-    rows are scored once and carry their ``copies``. ``rarest_column`` names
-    the column contributing most.
-    """
-    from conform.operators.clean import drop_blank_rows
-
+    """Rarity score of every distinct cleaned catalogue row, from the shapes of all its values."""
     cleaned = drop_blank_rows(read_table(spark, tables_dir, "catalogue"), CATALOGUE_COLUMNS)
     rows = (cleaned.groupBy(*[col(c) for c in cleaned.columns]).agg(F.count(F.lit(1)).alias("copies"))
             .withColumn("row_key", F.xxhash64(*[col(c) for c in cleaned.columns])))
-    identity = ["row_key", "copies", "source_file", "row_id", "modified_at"]
-    shaped = rows.select("row_key", "copies", "source_file", F.col("id").alias("row_id"), "modified_at",
-                         *[F.coalesce(value_shape(col(c)), F.lit("<null>")).alias(c) for c in ANOMALY_COLUMNS])
-    long = long_values(shaped, ANOMALY_COLUMNS, keep=identity)
-    shares = long.groupBy("column_name", "value").agg(F.sum("copies").alias("n"))
-    # Every row has every column, so a column's shape counts add up to all rows.
-    total = F.sum("n").over(Window.partitionBy("column_name"))
-    weights = shares.select("column_name", "value", (-F.log(F.col("n") / total)).alias("surprise"))
-    scored = long.join(weights, ["column_name", "value"])
-    return scored.groupBy(*identity).agg(
-        F.sum("surprise").alias("score"),
-        F.max_by("column_name", "surprise").alias("rarest_column"),
-    ).drop("row_key").withColumnRenamed("row_id", "id")
+    return shape_surprise(rows, CATALOGUE_COLUMNS, ["source_file", "id", "modified_at"])
+
+
+def shape_surprise(rows: DataFrame, columns: list[str], carry: list[str]) -> DataFrame:
+    """``carry``, ``copies``, ``score`` and ``rarest_column`` of each of ``rows`` (row_key, copies, ...).
+
+    Each value (NULL included) is reduced to its shape; a row's score is the sum over
+    ``columns`` of ``-ln(share of rows with that shape in that column)``, so rows
+    in rare formats score high. ``rarest_column`` is the column whose shape surprises most
+    beyond that column's mean, so free text, where nearly every shape is rare, seldom takes it.
+    """
+    spark = rows.sparkSession
+    shapes = [F.xxhash64(value_shape(col(c))).alias(f"_{i}") for i, c in enumerate(columns)]
+    names = F.create_map(*[F.lit(x) for i, c in enumerate(columns) for x in (f"_{i}", c)])
+    shaped = materialize(rows.select("row_key", "copies", F.struct(*carry).alias("carried"), *shapes), output_dir(spark, "row-shapes"))
+    long = shaped.unpivot(["row_key"], [f"_{i}" for i in range(len(columns))], "column", "shape")
+    counted = shaped.unpivot(["copies"], [f"_{i}" for i in range(len(columns))], "column", "shape")
+    total = shaped.agg(F.sum("copies")).first()[0] or 1
+    shares = counted.groupBy("column", "shape").agg((F.sum("copies") / total).alias("share"))
+    shares = materialize(shares.withColumn("surprise", -F.log("share")), output_dir(spark, "shape-shares"))
+    means = shares.groupBy("column").agg(F.sum(F.col("share") * F.col("surprise")).alias("mean"))
+    shares = shares.join(F.broadcast(means), "column").withColumn("excess", F.col("surprise") - F.col("mean"))
+
+    # Frequent shapes would crowd one task of a shuffle, so only rows with rare ones are shuffled by shape.
+    common = F.broadcast(shares.where(F.col("share") >= COMMON_SHARE))
+    rare = shares.where(F.col("share") < COMMON_SHARE)
+    found = long.join(common, ["column", "shape"]).unionByName(
+        long.join(common.select("column", "shape"), ["column", "shape"], "left_anti").join(rare, ["column", "shape"]))
+    scores = found.groupBy("row_key").agg(F.sum("surprise").alias("score"), F.max_by("column", "excess").alias("rarest"))
+    return shaped.select("row_key", "copies", "carried").join(scores, "row_key").select(
+        "carried.*", "copies", "score", names[F.col("rarest")].alias("rarest_column"))
