@@ -10,6 +10,8 @@ second half, so every id is scored once and sees at least ``HALF`` ids before it
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
 
 HALF, WIDTH, CLASSES = 16, 16, 192
@@ -17,6 +19,9 @@ HALF, WIDTH, CLASSES = 16, 16, 192
 # Half windows that are scored at once; few enough for their scores to stay in the processor's cache.
 TOGETHER = 64
 
+# Half windows in one step of training.
+BATCH = 48
+
 # Each query in the second half sees the ids up to its own place, across both halves.
 SEEN = np.arange(2 * HALF)[None] <= np.arange(HALF)[:, None] + HALF
 
@@ -61,16 +66,21 @@ class AttentionModel:
         scores += w["bias"]
         return scores
 
-    def score(self, ids: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each id, the logarithms of its probability after those before it, and of that of any id that begins a word.
-
-        ``ids`` holds all texts one after another, of ``sizes`` ids each.
-        """
+    def _lay_out(self, ids: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Classes in rows of half windows, an empty one before each text; those empty rows, each text's number of others, and each id's place."""
         halves = -(-sizes // HALF)
         starts = np.cumsum(np.concatenate([[0], halves + 1]))[:-1]
         at = np.repeat((starts + 1) * HALF - np.cumsum(sizes) + sizes, sizes) + np.arange(len(ids))
         classes = np.full((int((halves + 1).sum()), HALF), CLASSES, np.int64)
         classes.ravel()[at] = self.class_of[ids]
+        return classes, starts, halves, at
+
+    def score(self, ids: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each id, the logarithms of its probability after those before it, and of that of any id that begins a word.
+
+        ``ids`` holds all texts one after another, of ``sizes`` ids each.
+        """
+        classes, starts, halves, at = self._lay_out(ids, sizes)
         before = np.concatenate([[CLASSES], classes.ravel()[:-1]]).reshape(classes.shape)
         before[starts] = CLASSES
         before[(starts + 1)[halves > 0], 0] = CLASSES
@@ -86,52 +96,84 @@ class AttentionModel:
             begins[i + 1:i + TOGETHER + 1] = opening - total
         return logs.ravel()[at].astype(np.float64) + self.share[ids], begins.ravel()[at].astype(np.float64)
 
-    def train(self, windows: np.ndarray, steps: int = 1500, batch: int = 48, rate: float = 0.01, seed: int = 5) -> float:
-        """Fit to rows of ``2 * HALF + 1`` ids (-1 before a text) by Adam; the last steps' mean loss."""
-        if not len(windows):
-            return 0.0
-        rng, losses = np.random.default_rng(seed), []
-        classes = np.where(windows < 0, CLASSES, self.class_of[np.maximum(windows, 0)])
-        first, second = ({k: np.zeros_like(v) for k, v in self.weights.items()} for _ in range(2))
-        for step in range(1, steps + 1):
-            loss, slopes = self._slopes(classes[rng.integers(0, len(classes), batch)])
-            losses.append(loss)
-            pace = rate * min(1, step / 50) * (1 - step / (steps + 1)) ** 0.5
-            for k, slope in slopes.items():
-                first[k] += 0.1 * (slope - first[k])
-                second[k] += 0.01 * (slope**2 - second[k])
-                self.weights[k] -= (pace * (first[k] / (1 - 0.9**step)) / (np.sqrt(second[k] / (1 - 0.99**step)) + 1e-8)).astype(np.float32)
-        return float(np.mean(losses[-100:]))
+    def vector(self) -> np.ndarray:
+        """A copy of all parameters, one after another."""
+        return np.concatenate([w.ravel() for w in self.weights.values()])
+
+    def use(self, vector: np.ndarray) -> None:
+        """Take the parameters from ``vector``; they go on sharing its memory."""
+        parts = np.split(vector, np.cumsum([w.size for w in self.weights.values()])[:-1])
+        self.weights = {k: part.reshape(w.shape) for (k, w), part in zip(self.weights.items(), parts)}
+
+    def train(self, blocks: Iterable[tuple[np.ndarray, np.ndarray]], rate: float = 0.01, repeats: int = 1, seed: int = 5) -> int:
+        """Fit by Adam to every id of the blocks, which are as in ``score``; the number of ids.
+
+        A block's half windows are taken in random order, ``repeats`` times each.
+        """
+        rng, step, n = np.random.default_rng(seed), 0, 0
+        vector = self.vector()
+        self.use(vector)
+        first, second = np.zeros((2, len(vector)), vector.dtype)
+        for ids, sizes in blocks:
+            n += len(ids)
+            classes, starts, _, _ = self._lay_out(ids, sizes)
+            flat = np.append(CLASSES, classes.ravel())
+            filled, opening = np.ones(len(classes), bool), np.zeros(len(classes) + 1, bool)
+            filled[starts], opening[starts + 1] = False, True
+            filled = np.flatnonzero(filled)
+            for _ in range(repeats):
+                order = rng.permutation(filled)
+                for chosen in np.array_split(order, -(-len(order) // BATCH)) if len(order) else []:
+                    windows = flat[(chosen[:, None] - 1) * HALF + np.arange(2 * HALF + 1)]
+                    windows[opening[chosen], 0] = CLASSES
+                    slopes = self._slopes(windows)[1]
+                    slope = np.concatenate([slopes[k].ravel() for k in self.weights])
+                    step += 1
+                    first += 0.1 * (slope - first)
+                    second += 0.01 * (slope**2 - second)
+                    pace = rate * min(1, step / 50) / (1 - 0.9**step)
+                    vector -= pace * first / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)
+        return n
 
     def _slopes(self, classes: np.ndarray) -> tuple[float, dict[str, np.ndarray]]:
         """Mean loss over the windows' second halves, and its slope in every parameter."""
-        w, n = self.weights, len(classes)
-        before, target = classes[:, :-1], classes[:, HALF + 1:]
+        w = self.weights
+        before, target = classes[:, :-1], classes[:, HALF + 1:].ravel()
+        flat = lambda a: a.reshape(-1, a.shape[-1])
+        through = lambda rows, weight: (flat(rows) @ weight).reshape(*rows.shape[:2], -1)
         x = w["embed"][before]
-        query, key, value = x[:, HALF:] @ w["query"], x @ w["key"], x @ w["value"]
-        scale = np.float32(WIDTH**-0.5)
-        heat = np.where(SEEN, query @ key.transpose(0, 2, 1) * scale + w["place"], np.float32(-1e9))
-        heat = np.exp(heat - heat.max(axis=2, keepdims=True))
+        late = np.ascontiguousarray(x[:, HALF:])
+        scale = WIDTH**-0.5
+        query, key, value = through(late, w["query"] * scale), through(x, w["key"]), through(x, w["value"])
+        heat = query @ np.ascontiguousarray(key.transpose(0, 2, 1))
+        heat += np.where(SEEN, w["place"], np.float32(-1e9))
+        heat -= heat.max(axis=2, keepdims=True)
+        np.exp(heat, out=heat)
         heat /= heat.sum(axis=2, keepdims=True)
-        state = x[:, HALF:] + heat @ value
-        scores = state @ w["out"] + w["bias"]
-        scores = np.exp(scores - scores.max(axis=2, keepdims=True))
-        scores /= scores.sum(axis=2, keepdims=True)
-        real = (target < CLASSES)[:, :, None]
-        at = np.minimum(target, CLASSES - 1)[:, :, None]
-        loss = -np.log(np.take_along_axis(scores, at, 2) + 1e-30)[real].mean() if real.any() else 0.0
-        np.put_along_axis(scores, at, np.take_along_axis(scores, at, 2) - 1, 2)
-        error = np.where(real, scores, np.float32(0)) / max(1, real.sum())
-        flat = lambda a: a.reshape(-1, a.shape[-1])
-        d_state = error @ w["out"].T
-        d_heat, d_value = d_state @ value.transpose(0, 2, 1), heat.transpose(0, 2, 1) @ d_state
-        d_heat = heat * (d_heat - (heat * d_heat).sum(axis=2, keepdims=True))
-        d_query, d_key = d_heat @ key * scale, d_heat.transpose(0, 2, 1) @ query * scale
-        d_x = d_key @ w["key"].T + d_value @ w["value"].T
-        d_x[:, HALF:] += d_state + d_query @ w["query"].T
-        embed = np.zeros_like(w["embed"])
-        np.add.at(embed, before.ravel(), flat(d_x))
+        state = flat(late + heat @ value)
+        error = state @ w["out"]
+        error += w["bias"]
+        error -= error.max(axis=1, keepdims=True)
+        np.exp(error, out=error)
+        total = error.sum(axis=1)
+        real = np.flatnonzero(target < CLASSES)
+        own = error[real, target[real]]
+        loss = -np.log(own / total[real] + 1e-30).mean() if len(real) else 0.0
+        # Shares less 1 for the right class, over the number of targets; 0 where there is none.
+        error[real, target[real]] -= total[real]
+        part = np.zeros_like(total)
+        part[real] = 1 / (total[real] * len(real))
+        error *= part[:, None]
+        d_state = (error @ w["out"].T).reshape(late.shape)
+        d_heat = d_state @ np.ascontiguousarray(value.transpose(0, 2, 1))
+        d_value = np.ascontiguousarray(heat.transpose(0, 2, 1)) @ d_state
+        d_heat -= (heat * d_heat).sum(axis=2, keepdims=True)
+        d_heat *= heat
+        d_query, d_key = d_heat @ key, np.ascontiguousarray(d_heat.transpose(0, 2, 1)) @ query
+        d_x = through(d_key, w["key"].T) + through(d_value, w["value"].T)
+        d_x[:, HALF:] += d_state + through(d_query, w["query"].T * scale)
+        places = before.reshape(-1, 1) * WIDTH + np.arange(WIDTH)
+        embed = np.bincount(places.ravel(), d_x.ravel(), w["embed"].size).reshape(w["embed"].shape).astype(x.dtype)
         return float(loss), {
-            "embed": embed, "query": flat(x[:, HALF:]).T @ flat(d_query), "key": flat(x).T @ flat(d_key),
-            "value": flat(x).T @ flat(d_value), "place": d_heat.sum(axis=0), "out": flat(state).T @ flat(error),
-            "bias": flat(error).sum(axis=0)}
+            "embed": embed, "query": flat(late).T @ flat(d_query) * scale, "key": flat(x).T @ flat(d_key),
+            "value": flat(x).T @ flat(d_value), "place": d_heat.sum(axis=0), "out": state.T @ error, "bias": error.sum(axis=0)}

@@ -3,8 +3,8 @@
 A text is its words, with A-Z in lower case, and one end. A causal self-attention model
 over subword ids predicts each word's first subword from the text before it. What
 word follows from there is a mixture: its share among the training words that begin
-with this subword, and what the attention model says of the rest of its spelling. Counts come from all
-training texts; the attention model is trained on a bounded number of windows from them.
+with this subword, and what the attention model says of the rest of its spelling. Both learn from every word of
+the training texts: tasks fit the attention model to their own texts, and their parameters are averaged.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from conform.llm.attention import HALF, AttentionModel
+from conform.llm.attention import AttentionModel
 from conform.llm.byte_pairs import Vocabulary
 from conform.llm.words import blocks, mix
 from conform.plans.output import materialize, output_dir
@@ -32,8 +32,9 @@ ADDED = 0.1
 # A task counts so many words before it hands on their sums.
 COUNTED_TOGETHER = 2_000_000
 
-# Windows to train on, and how many each block of texts offers.
-TRAINING_WINDOWS, OFFERED = 60_000, 64
+# Times that the tasks' parameters are averaged; ids that a task learns from in between, at least, so that it gets
+# somewhere; ids to learn from in all, for which the texts of a small corpus are repeated.
+ROUNDS, LEARNT_TOGETHER, LEARNT_IN_ALL = 4, 200_000, 1_200_000
 
 # Word counts that are broadcast, 16 bytes each; rarer words are looked up by a join.
 BROADCAST_WORDS = 1_000_000
@@ -113,32 +114,34 @@ def _count(encoded: DataFrame, opens: np.ndarray) -> DataFrame:
     return counted.groupBy("word", "key").agg(F.first("first").alias("first"), F.sum("n").alias("n"))
 
 
-def _train(model: AttentionModel, encoded: DataFrame, most: int) -> None:
-    """Fit the model, in one task, to at most ``most`` windows of ids, those of the lowest lots among ``OFFERED`` random ones from each block."""
+def _train(model: AttentionModel, encoded: DataFrame, n_ids: int) -> None:
+    """Fit the model to all ``n_ids`` ids of the texts. Each round takes its share of the texts, and each task starts from the last average."""
+    repeats = max(1, -(-LEARNT_IN_ALL // max(n_ids, 1)))
+    tasks = max(1, n_ids * repeats // (ROUNDS * LEARNT_TOGETHER))
 
-    def offer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def texts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for batch in blocks(batches, "ids"):
-            texts = [np.frombuffer(t, "<u4").astype(np.int32) for t in batch["ids"].to_pylist()]
-            flat = np.concatenate([np.concatenate([np.full(2 * HALF, -1, np.int32), t]) for t in texts])
-            rng = np.random.default_rng(np.abs(flat).sum())
-            at = rng.integers(0, len(flat) - 2 * HALF, OFFERED)
-            rows = flat[at[:, None] + np.arange(2 * HALF + 1)]
-            for row in rows:  # what stands before a text's start isn't part of its context
-                row[:np.flatnonzero(row < 0)[-1] if (row < 0).any() and row[-1] >= 0 else 0] = -1
-            yield pa.RecordBatch.from_arrays([pa.array(rng.random(OFFERED)), pa.array([r.tobytes() for r in rows])], ["lot", "ids"])
+            packed = batch["ids"].to_pylist()
+            yield np.frombuffer(b"".join(packed), "<u4"), np.array([len(t) // 4 for t in packed])
 
-    def fit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = b"".join(row for batch in batches for row in batch["ids"].to_pylist())
-        model.train(np.frombuffer(rows, np.int32).reshape(-1, 2 * HALF + 1))
-        yield pa.RecordBatch.from_arrays([pa.array(list(model.weights)), pa.array([w.tobytes() for w in model.weights.values()])], ["name", "weights"])
+    for part in range(ROUNDS):
+        rate = 0.01 * (1 - part / ROUNDS) ** 2
 
-    chosen = encoded.select("ids").mapInArrow(offer, "lot double, ids binary").orderBy("lot", "ids").limit(most)
-    for row in chosen.select("ids").mapInArrow(fit, "name string, weights binary").collect():
-        model.weights[row["name"]] = np.frombuffer(row["weights"], np.float32).reshape(model.weights[row["name"]].shape)
+        def fit(batches: Iterable[pa.RecordBatch], rate: float = rate) -> Iterator[pa.RecordBatch]:
+            n = model.train(texts(batches), rate, repeats)
+            if n:
+                vector = model.vector().astype(np.float64)
+                yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(vector))), pa.array(vector * n), pa.array(np.full(len(vector), n))], ["place", "value", "n"])
+
+        chosen = encoded.where(F.pmod(F.xxhash64("row"), F.lit(ROUNDS)) == part).select("ids").coalesce(tasks)
+        fitted = chosen.mapInArrow(fit, "place bigint, value double, n bigint").groupBy("place")
+        mean = fitted.agg((F.sum("value") / F.sum("n")).alias("value")).toArrow()
+        if mean.num_rows:
+            model.use(mean.sort_by("place")["value"].to_numpy().astype(np.float32))
 
 
 def score_texts(docs: DataFrame, held_out: Column, vocabulary: Vocabulary, doc_id: str = "doc_id", text: str = "text",
-                broadcast_words: int = BROADCAST_WORDS, windows: int = TRAINING_WINDOWS) -> DataFrame:
+                broadcast_words: int = BROADCAST_WORDS) -> DataFrame:
     """(doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score) of every text.
 
     The model learns from the rows that aren't ``held_out``. ``score`` is the text's log10 probability;
@@ -168,7 +171,7 @@ def score_texts(docs: DataFrame, held_out: Column, vocabulary: Vocabulary, doc_i
     total, distinct = int(begun.sum()), sum(r["count"] for r in sizes)
 
     model = AttentionModel(ids, opens)
-    _train(model, learnt, windows)
+    _train(model, learnt, int(ids.sum()))
     known = spark.sparkContext.broadcast((model, begun, common["key"].to_numpy()[order], common["n"].to_numpy()[order]))
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

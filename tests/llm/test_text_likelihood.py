@@ -46,6 +46,24 @@ def test_plain_scores_and_better_ones(spark, broadcast_words):
     assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
 
 
+def test_all_of_a_long_text_is_learnt(spark):
+    """Made-up words, each with one of two others after it: what follows which takes many examples to learn."""
+    rng = random.Random(8)
+    names = ["".join(p) for p in zip("bdfgklmnprst" * 10, "aeiou" * 24, "nrstlmkd" * 15)]
+    after = {w: rng.sample(names, 2) for w in names}
+
+    def text(n):
+        words = [names[0]]
+        while len(words) < n:
+            words.append(rng.choice(after[words[-1]]))
+        return " ".join(words)
+
+    docs = [(0, text(60_000), False), *[(i, text(500), True) for i in range(1, 9)]]
+    frame = spark.createDataFrame(docs, "doc_id int, text string, held_out boolean")
+    rows = [r for r in score_texts(frame, F.col("held_out"), VOCABULARY).collect() if r.held_out]
+    assert sum(r.score for r in rows) / sum(r.n_tokens for r in rows) > -0.9
+
+
 def test_model_is_causal_and_sums_to_one():
     rng = np.random.default_rng(0)
     counts = rng.integers(0, 50, 400).astype(float)
