@@ -148,7 +148,11 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, vector_id: str =
     spark = vectors.sparkSession
     named = vectors.select(F.col(vector_id).alias("vec_id"), F.col(vector).cast("array<float>").alias("vector"), is_query.alias("asks"))
     rows = materialize(named.where(usable(named, "vector")), output_dir(spark, "vectors"))
-    copies = rows.withColumn("first", F.min("vec_id").over(Window.partitionBy("vector"))).select("first", "vec_id")
+    # Copies tie and ties go to smaller ids, so no query needs more than k of them besides itself.
+    equal = Window.partitionBy("vector").orderBy("vec_id")
+    copies = rows.select("vec_id", F.row_number().over(equal).alias("place"),
+                         F.min("vec_id").over(equal.rowsBetween(Window.unboundedPreceding, 0)).alias("first"))
+    copies = copies.where(F.col("place") <= k + 1).select("first", "vec_id")
     points = rows.groupBy("vector").agg(F.min("vec_id").alias("first"))
     points = materialize(points, output_dir(spark, "points"))
     shards = max(1, -(-points.count() // shard_vectors))

@@ -1,5 +1,7 @@
 """Recall against brute force, exact scores and order, and vectors that take no part."""
 
+import re
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -42,6 +44,16 @@ def test_recall_with_lengths_and_copies(spark, shard_vectors):
     assert {r.vec_id for r in got if r.query_id == 120} == {i for i, _ in expected[120]}
 
 
+def test_many_copies(spark):
+    """Each task sends only the few smallest ids of equal vectors, and the neighbours are still exact."""
+    vectors = np.array([[1.0, 2.0] if i % 3 else [i / 900, 1.0] for i in range(900)], np.float32)
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<float>")
+    found = nearest(frame, F.col("vec_id") % 20 == 0, k=5)
+    assert recall(found.collect(), brute_force(np.arange(900), vectors, range(0, 900, 20), 5)) == 1
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"WindowGroupLimit \[\S*vector#", plan)
+
+
 def test_unusable_vectors_and_few_rows(spark):
     rows = [(0, [1.0, 0.0]), (1, [0.5, 0.5]), (2, [0.0, 0.0]), (3, None), (4, [1.0, None]), (20, [float("nan"), 1.0]), (6, [2.0, 0.0]), (7, [1.0]), (8, [])]
     frame = spark.createDataFrame(rows, "vec_id bigint, embedding array<float>")
