@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from conform.llm.byte_pairs import Vocabulary, decode, encode
-from conform.llm.decontaminate import drop_contaminated
+from conform.llm.decontaminate import remove_leaks
 from conform.llm.jaccard_join import keep_one_of_each
 from conform.llm.personal_data import find_personal_data, mask_personal_data
 from conform.llm.quality_rules import keep_good
@@ -31,8 +31,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that hold no passage of a benchmark item."""
-    return drop_contaminated(docs, read_table(spark, tables_dir, "benchmark"))
+    """Documents that hold no long passage of a benchmark item, with short items cut out of their texts."""
+    return remove_leaks(docs, read_table(spark, tables_dir, "benchmark"))
 
 
 def mask_private_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -32,3 +32,14 @@ def test_each_class_keeps_one(spark, medium):
     kept = corpus_pipeline.drop_near_duplicates(spark, docs, medium)
     classes = join_similar(docs).select("component_id").distinct().count()
     assert kept.count() == classes and kept.columns == docs.columns
+
+
+def test_short_benchmark_items_cost_no_document(spark, scratch):
+    """Made-up items: an answer of one word, and a question long enough to tell a leak."""
+    question = "which of these twelve rivers flows north through the old town today"
+    spark.createDataFrame([(1, "Yes"), (2, question), (3, None)], "item_id int, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    docs = spark.createDataFrame([(1, "He said yes, twice.", "a"), (2, f"Quiz: {question}?", "b"), (3, "Nothing.", "c"), (4, None, "d")],
+                                 "doc_id int, text string, n_words string")
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, docs, scratch)
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect())) == [(1, "He said , twice.", "a"), (3, "Nothing.", "c"), (4, None, "d")]
