@@ -33,3 +33,15 @@ def test_repeated_and_no_records(spark):
     assert [tuple(r) for r in compare_replicas(one, one.limit(1)).collect()] == [(0, 0, "changed")]
     assert [tuple(r) for r in compare_replicas(one.limit(1), one.where("false")).collect()] == [(0, 0, "missing")]
     assert compare_replicas(one.where("false"), one.where("false")).collect() == []
+
+
+def test_any_ids(spark):
+    """Made-up pages with null, negative and repeated ids, and two that are changed."""
+    ids = [None, None, -1, -1, -2500, 0, 7, 7, 10**10]
+    pages = spark.createDataFrame([(i, "u", f"page {n}", 0) for n, i in enumerate(ids)], "page_id long, url string, html string, archive int")
+    records = archive_records(pages)
+    assert records.count() == len(ids)
+    assert compare_replicas(records, records).collect() == []
+    hurt = records.withColumn("record", F.when(F.col("page_id").isNull() & (F.col("offset") == 0) | (F.col("page_id") == -2500), F.lit(b"?"))
+                              .otherwise(F.col("record")))
+    assert {tuple(r) for r in compare_replicas(records, hurt).collect()} == {(None, 0, "changed"), (-3, 0, "changed")}
