@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from conform.llm.words import ALPHANUMERIC, Words, add_columns, blocks, runs, split_words, text_bytes
+from conform.llm.words import ALPHANUMERIC, Words, add_columns, blocks, numbered, runs, split_words, text_bytes
 from conform.plans.output import materialize, output_dir
 from conform.sources.tables import read_table
 
@@ -175,21 +175,15 @@ def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark passage, with the columns they came with."""
-    found = find_passages(docs.select("doc_id", "text", F.struct("*").alias("_row")), benchmark)
-    return found.where("n_hit = 0").select("_row.*")
+    rows = numbered(docs, "text")
+    return find_passages(rows, benchmark).where("n_hit = 0").select(*rows.columns).toDF(*docs.columns)
 
 
-def remove_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents without benchmark passages, with the columns they came with.
+def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The documents that don't hold ``WINDOW`` consecutive words of any benchmark item, with the columns they came with.
 
-    A document that holds ``WINDOW`` consecutive words of an item is dropped. Items of fewer words
-    also stand in texts that have nothing to do with them, so these are only cut out.
+    Items of fewer words also stand in texts that have nothing to do with them, so they cost no text anything.
     """
     items = add_columns(benchmark.select("item_id", "text"), "text", "n_words bigint",
                         lambda batch: [pa.array(split_words(batch["text"], ALPHANUMERIC).counts, pa.int64())])
-    kept = drop_contaminated(docs, items.where(F.col("n_words") >= WINDOW))
-    short = items.where(F.col("n_words").between(1, WINDOW - 1))
-    if short.isEmpty():
-        return kept
-    found = remove_passages(find_passages(kept.select("text", F.struct("*").alias("_row")), short))
-    return found.select(F.col("_row").withField("text", F.col("text")).alias("_row")).select("_row.*")
+    return drop_contaminated(docs, items.where(F.col("n_words") >= WINDOW))

@@ -29,7 +29,7 @@ from conform.plans.output import materialize, output_dir
 from conform.sources.tables import read_table
 
 # A family's sets are handled by one task up to so many shingles in all (8 bytes each); larger ones are split.
-TASK_SHINGLES = 4_000_000
+TASK_SHINGLES = 2_000_000
 
 # Marks parts that hold sets of several components.
 MIXED = -(2**63)
@@ -303,9 +303,23 @@ def _connect_parts(sets: DataFrame, links: DataFrame, similarity: float, task_sh
 
 
 def keep_one_of_each(docs: DataFrame, length: int = 5, similarity: float = 0.8) -> DataFrame:
-    """The documents without near duplicates: of each class the one with the smallest id stays, unchanged."""
-    classes = materialize(join_similar(docs, length=length, similarity=similarity), output_dir(docs.sparkSession, "classes"))
-    return docs.join(_few(classes.where("component_id < doc_id").select("doc_id")), "doc_id", "left_anti").select(*docs.columns)
+    """The documents without near duplicates: of each class one stays, unchanged.
+
+    Rows are told apart by a 64-bit hash of id and text, so ids may repeat; the row with the least hash stays.
+    Null and blank texts have no duplicates and all stay.
+    """
+    spark = docs.sparkSession
+    row = F.xxhash64("doc_id", "text")
+    classes = join_similar(docs.select(row.alias("row"), "text"), "row", length=length, similarity=similarity)
+    classes = materialize(classes, output_dir(spark, "classes"))
+    others = classes.where("component_id < row").select("row").distinct()
+    kept = docs.join(_few(others), row == others["row"], "left_anti")
+    repeated = classes.where("component_id = row and n_shingles > 0").groupBy("row").count().where("count > 1").select("row")
+    if repeated.isEmpty():
+        return kept
+    repeated = materialize(repeated, output_dir(spark, "repeated-rows"))
+    once = kept.join(repeated, row == repeated["row"], "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, row == repeated["row"], "left_anti").unionByName(once)
 
 
 def document_classes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from conform.llm.words import NOT_SPACE, add_columns, split_words
+from conform.llm.words import NOT_SPACE, add_columns, numbered, split_words
 from conform.plans.output import materialize, output_dir
 from conform.sources.tables import read_table
 
@@ -177,5 +177,5 @@ def keep_good(docs: DataFrame, labels: DataFrame, least: float = LEAST_SCORE) ->
     """The documents that score at least ``least`` by a model learnt from their own labels, with their columns as they came."""
     measured = text_statistics(docs.select("doc_id", "text")).drop("text")
     model = learn_quality(materialize(measured, output_dir(docs.sparkSession, "text-statistics")), labels)
-    rows = docs.select("text", F.struct("*").alias("_row"))
-    return text_statistics(rows).where(model.score() >= least).select("_row.*")
+    rows = numbered(docs, "text")
+    return text_statistics(rows).where(model.score() >= least).select(*rows.columns).toDF(*docs.columns)

@@ -169,3 +169,8 @@ def add_columns(df: DataFrame, text: str, columns: str,
             yield pa.RecordBatch.from_arrays(arrays, [f.name for f in kept] + added.names)
 
     return df.mapInArrow(extend, StructType([*kept, *added.fields]))
+
+
+def numbered(docs: DataFrame, *kept: str) -> DataFrame:
+    """The same rows with all columns but ``kept`` named by their place, so that none clashes with one that is added."""
+    return docs.toDF(*[c if c in kept else f"_{i}" for i, c in enumerate(docs.columns)])

@@ -3,6 +3,7 @@
 import os
 
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from conform.llm.byte_pairs import Vocabulary
@@ -34,7 +35,7 @@ def test_each_class_keeps_one(spark, medium):
     assert kept.count() == classes and kept.columns == docs.columns
 
 
-def test_short_benchmark_items_cost_no_document(spark, scratch):
+def test_short_benchmark_items_cost_nothing(spark, scratch):
     """Made-up items: an answer of one word, and a question long enough to tell a leak."""
     question = "which of these twelve rivers flows north through the old town today"
     spark.createDataFrame([(1, "Yes"), (2, question), (3, None)], "item_id int, text string").write.parquet(f"{scratch}/benchmark.parquet")
@@ -42,4 +43,18 @@ def test_short_benchmark_items_cost_no_document(spark, scratch):
                                  "doc_id int, text string, n_words string")
     kept = corpus_pipeline.drop_benchmark_leaks(spark, docs, scratch)
     assert kept.columns == docs.columns
-    assert sorted(map(tuple, kept.collect())) == [(1, "He said , twice.", "a"), (3, "Nothing.", "c"), (4, None, "d")]
+    assert sorted(map(tuple, kept.collect())) == [(1, "He said yes, twice.", "a"), (3, "Nothing.", "c"), (4, None, "d")]
+
+
+def test_columns_with_clashing_names_pass_through(spark, small):
+    """Made-up columns, named as those that the stages add."""
+    own = {"stats": "s", "spans": "p", "decoded": "d", "items": "i", "row": "r"}
+    docs = spark.read.parquet(f"{small}/documents.parquet").limit(20).withColumns({name: F.lit(v) for name, v in own.items()})
+    docs = spark.createDataFrame(docs.collect(), docs.schema)
+    for name, stage in corpus_pipeline.STAGES:
+        before, docs = docs, stage(spark, docs.withColumn("token_ids", F.lit("t")) if name == "token_ids" else docs, small)
+        assert docs.columns == [*before.columns, *(["token_ids"] if name == "token_ids" else [])]
+        rows = docs.collect()
+        assert rows and all(r[c] == v for r in rows for c, v in own.items())
+        assert stage(spark, before.where("false"), small).collect() == []
+    assert all(isinstance(r.token_ids, list) and r.text is not None for r in rows)

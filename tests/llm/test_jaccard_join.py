@@ -5,7 +5,7 @@ import random
 import pytest
 
 from conform.llm.components import smallest_reachable
-from conform.llm.jaccard_join import document_classes, join_similar
+from conform.llm.jaccard_join import document_classes, join_similar, keep_one_of_each
 
 
 def brute_force(docs, length, similarity):
@@ -72,3 +72,18 @@ def test_long_chain(spark):
 def test_stored_documents(spark, medium):
     docs = [(r.doc_id, r.text) for r in spark.read.parquet(f"{medium}/documents.parquet").collect()]
     assert {tuple(r) for r in document_classes(spark, medium).collect()} == brute_force(docs, 3, 0.9)
+
+
+def test_one_row_of_each_class_stays(spark):
+    """Made-up rows whose ids repeat: on copies, on texts found nowhere else, and on whole rows."""
+    long = " ".join(f"w{i}" for i in range(80))
+    rows = [(1, long, "a"), (5, long + " more", "b"), (5, "a text found nowhere else at all", "c"), (7, "the same row two times over", "d"),
+            (7, "the same row two times over", "d"), (None, "no id but a text of its own", "e"), (8, None, "f"), (8, None, "f"), (9, " ", "g")]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, row string")
+    kept = keep_one_of_each(docs)
+    assert kept.columns == docs.columns
+    got = [tuple(r) for r in kept.collect()]
+    assert len([r for r in got if r[2] in "ab"]) == 1
+    assert sorted(r[2] for r in got if r[2] not in "ab") == ["c", "d", "e", "f", "f", "g"]
+    assert set(got) <= set(rows)
+    assert keep_one_of_each(docs.where("false")).collect() == []
