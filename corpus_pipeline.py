@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from conform.llm.byte_pairs import Vocabulary, decode, encode
-from conform.llm.decontaminate import remove_leaks
+from conform.llm.decontaminate import drop_leaks
 from conform.llm.jaccard_join import keep_one_of_each
 from conform.llm.personal_data import find_personal_data, mask_personal_data
 from conform.llm.quality_rules import keep_good
+from conform.llm.words import numbered
 from conform.plans.output import materialize, output_dir
 from conform.sources.tables import read_table
 
@@ -31,21 +32,24 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that hold no long passage of a benchmark item, with short items cut out of their texts."""
-    return remove_leaks(docs, read_table(spark, tables_dir, "benchmark"))
+    """Documents that hold no ten words in a row of any benchmark item."""
+    return drop_leaks(docs, read_table(spark, tables_dir, "benchmark"))
 
 
 def mask_private_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, with personal data in their texts replaced by its kind."""
-    masked = mask_personal_data(find_personal_data(docs)).drop("spans")
-    return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    rows = numbered(docs, "text", "n_chars")
+    masked = mask_personal_data(find_personal_data(rows))
+    return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*rows.columns).toDF(*docs.columns)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """All documents with ``token_ids``; ``text`` is what these decode to."""
+    """All documents with ``token_ids``, in place of any column of that name; ``text`` is what these decode to."""
     vocabulary = Vocabulary.load(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    decoded = decode(encode(docs, vocabulary).drop("text"), vocabulary)
-    return decoded.withColumn("text", F.decode("decoded", "UTF-8")).select(*docs.columns, "token_ids")
+    docs = docs.drop(*[c for c in docs.columns if c.lower() == "token_ids"])
+    rows = numbered(docs, "text")
+    decoded = decode(encode(rows, vocabulary).drop("text"), vocabulary)
+    return decoded.withColumn("text", F.decode("decoded", "UTF-8")).select(*rows.columns, "token_ids").toDF(*docs.columns, "token_ids")
 
 
 STAGES = [
