@@ -155,7 +155,7 @@ def _count_longer(docs: DataFrame, shorter: DataFrame, length: int, least: int)
 
         def sums() -> pa.RecordBatch:
             a, b, n = count_pairs(*(np.concatenate([w[i] for w in waiting]) for i in (0, 1)), frequent.ranked, places)
-            return pa.RecordBatch.from_arrays([*[pa.array(x.view(np.int64)) for x in (a, b, _pair(a, b))], pa.array(n)], ["a", "b", "code", "n"])
+            return pa.RecordBatch.from_arrays([pa.array(a.view(np.int64)), pa.array(b.view(np.int64)), pa.array(n)], ["a", "b", "n"])
 
         for batch in blocks(batches, "text"):
             _, codes, left = _words(batch)
@@ -172,9 +172,15 @@ def _count_longer(docs: DataFrame, shorter: DataFrame, length: int, least: int)
         if waiting:
             yield sums()
 
-    counted = docs.mapInArrow(count, "a bigint, b bigint, code bigint, n bigint").groupBy("a", "b", "code").agg(F.sum("n").alias("n"))
+    def name(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b = (batch[c].to_numpy().view(np.uint64) for c in "ab")
+            yield batch.append_column("code", pa.array(_pair(a, b).view(np.int64)))
+
+    counted = docs.mapInArrow(count, "a bigint, b bigint, n bigint").groupBy("a", "b").agg(F.sum("n").alias("n"))
+    counted = counted.where(F.col("n") >= least).mapInArrow(name, "a bigint, b bigint, n bigint, code bigint")
     last = shorter.select(F.col("code").alias("b"), F.substring_index("phrase", " ", -1).alias("last"))
-    joined = counted.where(F.col("n") >= least).join(shorter.select(F.col("code").alias("a"), "lang", "phrase"), "a").join(last, "b")
+    joined = counted.join(shorter.select(F.col("code").alias("a"), "lang", "phrase"), "a").join(last, "b")
     return joined.select("lang", F.concat_ws(" ", "phrase", "last").alias("phrase"), "code", "n")
 
 
