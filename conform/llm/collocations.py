@@ -35,10 +35,10 @@ WORD[[*b" \t"]] = False
 RANKED_BITS, TILE_BITS = 13, 10
 
 # A tile is counted in place if a task brings it so many pairs at once.
-DENSE = 1 << 16
+DENSE = 1 << 14
 
 # Pairs that a task counts at once.
-TOGETHER = 1 << 21
+TOGETHER = 1 << 19
 
 # The bitmap of frequent phrases has 2 ** BITMAP_BITS bits.
 BITMAP_BITS = 26
@@ -112,7 +112,7 @@ class Frequent:
 
     def places(self) -> np.ndarray:
         """Ranks addressed by the last bits of a hash. Where several phrases meet, the most frequent one stands."""
-        places = np.zeros(1 << (RANKED_BITS + 4), np.int64)
+        places = np.zeros(1 << (RANKED_BITS + 4), np.int32)
         ranks = np.arange(len(self.ranked))[::-1]
         places[(self.ranked & np.uint64(len(places) - 1))[::-1]] = ranks
         return places
@@ -122,7 +122,7 @@ def count_pairs(a: np.ndarray, b: np.ndarray, ranked: np.ndarray, places: np.nda
     """Each different pair of ``a`` and ``b``, and how often it occurs."""
     left, right = (places[x & np.uint64(len(places) - 1)] for x in (a, b))
     tiles = 1 << (RANKED_BITS - TILE_BITS)
-    tile = np.full(len(a), tiles * tiles)
+    tile = np.full(len(a), tiles * tiles, np.int32)
     if len(ranked):
         both = (ranked[left] == a) & (ranked[right] == b)
         tile[both] = (left[both] >> TILE_BITS) * tiles + (right[both] >> TILE_BITS)
@@ -167,8 +167,9 @@ def _count_longer(docs: DataFrame, shorter: DataFrame, length: int, least: int)
             waiting.append((codes[at], codes[at + 1]))
             size += len(at)
             if size > TOGETHER:
-                yield sums()
+                counted = sums()
                 waiting, size = [], 0
+                yield counted
         if waiting:
             yield sums()
 
