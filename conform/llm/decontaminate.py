@@ -16,7 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from conform.llm.words import ALPHANUMERIC, Words, add_columns, blocks, numbered, runs, split_words, text_bytes
+from conform.llm.rows import without
+from conform.llm.words import ALPHANUMERIC, Words, add_columns, blocks, runs, split_words, text_bytes
 from conform.plans.output import materialize, output_dir
 from conform.sources.tables import read_table
 
@@ -175,8 +176,10 @@ def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark passage, with the columns they came with."""
-    rows = numbered(docs, "text")
-    return find_passages(rows, benchmark).where("n_hit = 0").select(*rows.columns).toDF(*docs.columns)
+    row = F.xxhash64("text")
+    found = find_passages(docs.select(row.alias("row"), "text"), benchmark).where("n_hit > 0")
+    found = materialize(found.select("row").distinct(), output_dir(docs.sparkSession, "contaminated-rows"))
+    return without(docs, row, found)
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

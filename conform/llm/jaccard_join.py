@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from conform.llm.components import smallest_reachable
+from conform.llm.rows import few, without
 from conform.llm.words import NOT_SPACE, add_columns, mix, runs, split_words
 from conform.plans.output import materialize, output_dir
 from conform.sources.tables import read_table
@@ -34,9 +35,6 @@ TASK_SHINGLES = 2_000_000
 # Marks parts that hold sets of several components.
 MIXED = -(2**63)
 
-# Ids are broadcast up to so many, 8 bytes each.
-BROADCAST_IDS = 2_000_000
-
 # Children of a tree node, and bytes of bitmaps that are compared at once.
 FAN, PAIR_BYTES = 8, 1 << 24
 
@@ -242,7 +240,7 @@ def join_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", le
     equal = materialize(equal, output_dir(spark, "equal-sets"))
 
     # One set of each content stands for all; those that share a region are tied to the smallest id among them.
-    keyed = signed.join(_few(equal.select(F.col("first").alias("id"))), "id", "left_semi").select("id", F.explode("keys").alias("key"))
+    keyed = signed.join(few(equal.select(F.col("first").alias("id"))), "id", "left_semi").select("id", F.explode("keys").alias("key"))
     smallest = F.first("id").over(Window.partitionBy("key").orderBy("id"))
     tied = keyed.select(F.col("id").alias("a"), smallest.alias("b")).where("a <> b").groupBy("a").agg(F.collect_set("b").alias("others"))
     # A set's ties all move to the smallest of them: the sets of a large family then share a few ties.
@@ -252,7 +250,7 @@ def join_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", le
     sized = families.join(signed.select("id", "n_shingles"), "id")
     parts = sized.groupBy("family").agg(F.ceil(F.sum("n_shingles") / task_shingles).cast("int").alias("parts"))
     members = materialize(families.join(parts, "family"), output_dir(spark, "families"))
-    sets = add_columns(named.join(_few(members.select("id")), "id", "left_semi"), "text", "shingles array<bigint>",
+    sets = add_columns(named.join(few(members.select("id")), "id", "left_semi"), "text", "shingles array<bigint>",
                        lambda batch: [pa.array([own.view(np.int64) for own in shingle_sets(batch["text"], length)],
                                                pa.list_(pa.int64()))]).where("size(shingles) > 0").drop("text")
     sets = sets.join(members, "id").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")))
@@ -270,11 +268,6 @@ def join_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", le
                       F.when(F.col("id").isNotNull(), F.coalesce("component", "id")).alias("component_id"))
 
 
-def _few(ids: DataFrame) -> DataFrame:
-    """Ids to broadcast if they are within the bound, else to shuffle."""
-    return F.broadcast(ids) if ids.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS else ids
-
-
 def _connect_parts(sets: DataFrame, links: DataFrame, similarity: float, task_shingles: int) -> DataFrame:
     """Links between different parts of the families that one task can't hold.
 
@@ -313,13 +306,13 @@ def keep_one_of_each(docs: DataFrame, length: int = 5, similarity: float = 0.8)
     classes = join_similar(docs.select(row.alias("row"), "text"), "row", length=length, similarity=similarity)
     classes = materialize(classes, output_dir(spark, "classes"))
     others = classes.where("component_id < row").select("row").distinct()
-    kept = docs.join(_few(others), row == others["row"], "left_anti")
+    kept = without(docs, row, others)
     repeated = classes.where("component_id = row and n_shingles > 0").groupBy("row").count().where("count > 1").select("row")
     if repeated.isEmpty():
         return kept
     repeated = materialize(repeated, output_dir(spark, "repeated-rows"))
     once = kept.join(repeated, row == repeated["row"], "left_semi").dropDuplicates(["doc_id", "text"])
-    return kept.join(repeated, row == repeated["row"], "left_anti").unionByName(once)
+    return without(kept, row, repeated).unionByName(once)
 
 
 def document_classes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from conform.llm.words import NOT_SPACE, add_columns, numbered, split_words
+from conform.llm.rows import without
+from conform.llm.words import NOT_SPACE, add_columns, split_words
 from conform.plans.output import materialize, output_dir
 from conform.sources.tables import read_table
 
@@ -175,7 +176,8 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def keep_good(docs: DataFrame, labels: DataFrame, least: float = LEAST_SCORE) -> DataFrame:
     """The documents that score at least ``least`` by a model learnt from their own labels, with their columns as they came."""
-    measured = text_statistics(docs.select("doc_id", "text")).drop("text")
-    model = learn_quality(materialize(measured, output_dir(docs.sparkSession, "text-statistics")), labels)
-    rows = numbered(docs, "text")
-    return text_statistics(rows).where(model.score() >= least).select(*rows.columns).toDF(*docs.columns)
+    spark, row = docs.sparkSession, F.xxhash64("text")
+    measured = text_statistics(docs.select("doc_id", row.alias("row"), "text")).drop("text")
+    measured = materialize(measured, output_dir(spark, "text-statistics"))
+    model = learn_quality(measured, labels)
+    return without(docs, row, measured.where(model.score() < least).select("row").distinct())
