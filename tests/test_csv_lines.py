@@ -2,7 +2,11 @@
 
 import csv
 import io
+import os
 
+from pyspark.sql import functions as F
+
+from conform.sources.csv_files import read_csv
 from conform.sources.csv_lines import records_by_header, split_records
 
 # Made-up landed files: quoted commas and line breaks, doubled quotes,
@@ -62,3 +66,35 @@ def test_landed_files_match_python_csv(spark, medium):
     got = {(r.file_name, r.record_no, r.column_pos): (r.column_name, r.value)
            for r in read_landed_csv(spark, medium).collect()}
     assert got == brute_force(files)
+
+
+def test_blank_lines_are_no_records(spark):
+    """Made-up lines: blank ones between records, inside quotes and at the end."""
+    lines = ["a,b", "1,2", "", " ", "\t\r", '"x', "", '  ",y', "\x01", "3,4", ""]
+    rows = [("f.csv", i + 1, line) for i, line in enumerate(lines)]
+    frame = spark.createDataFrame(rows, "file_name string, line_no bigint, line string")
+    for block in (2, 3, 4096):
+        _, data = split_records(frame, block_lines=block)
+        assert sorted((r.record_no, r.fields) for r in data.collect()) == [(1, ["1", "2"]), (2, ["x\n\n  ", "y"]), (3, ["3", "4"])], block
+
+
+def test_large_files_and_parts_read_like_small_ones(spark, scratch):
+    """Made-up records that span lines, in one file read by ranges and in a folder of parts that cut a record in two."""
+    lines = ["\ufeffname,Note,"] + [f'n{i},"first {i}' if i % 3 == 0 else f'last, {i}",x' if i % 3 == 1 else f"m{i},,\"\"" for i in range(3000)]
+    whole, parts = f"{scratch}/whole.csv", f"{scratch}/parts"
+    os.mkdir(parts)
+    for name, own in ((whole, lines), (f"{parts}/part-0.csv", lines[:5]), (f"{parts}/part-1.csv", lines[5:2000]), (f"{parts}/part-2.csv", lines[2000:])):
+        with open(name, "w", encoding="utf-8", newline="") as file:
+            file.writelines(line + "\n" for line in own)
+    small = read_csv(spark, whole)
+    expected = sorted(map(tuple, small.collect()), key=str)
+    assert len(expected) == 2000 and small.columns == ["name", "Note", "_c2"]
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        large = read_csv(spark, whole, split_bytes=1000)
+        assert spark.read.text(whole).select(F.col("_metadata.file_block_start")).distinct().count() > 1
+        for df in (large, read_csv(spark, parts)):
+            assert df.columns == small.columns
+            assert sorted(map(tuple, df.collect()), key=str) == expected
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
