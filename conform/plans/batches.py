@@ -45,10 +45,12 @@ def file_plan(spark: SparkSession, tables_dir: str, files: DataFrame) -> tuple[D
                 reason = (f"spec {spec_id} names columns absent from the {layout} layout: {absent}"
                           if absent else None)
             rows.append((spec_id, layout, reason))
-    verdicts = spark.createDataFrame(rows, "spec_id bigint, layout string, reason string")
+    verdicts = spark.createDataFrame(rows, "spec_id bigint, layout string, reason string").withColumn("checked", F.lit(True))
     planned = files.join(F.broadcast(verdicts), ["spec_id", "layout"], "left")
-    planned = planned.withColumn("reason", F.when(F.col("spec_id").isin(list(checks)), F.col("reason"))
-                                 .otherwise(F.concat(F.lit("unknown spec "), F.col("spec_id").cast("string"))))
+    # A file that names no stored spec, or whose layout isn't known, has no verdict.
+    unknown = F.concat(F.lit("no spec "), F.coalesce(F.col("spec_id").cast("string"), F.lit("id")),
+                       F.lit(" for layout "), F.coalesce("layout", F.lit("unknown")))
+    planned = planned.withColumn("reason", F.when(F.col("checked"), F.col("reason")).otherwise(unknown)).drop("checked")
     return planned.withColumn("status", F.when(F.col("reason").isNull(), "ok").otherwise("rejected")), checks
 
 

@@ -8,6 +8,7 @@ from conform.plans.batches import (
     committed_files,
     committed_mapped,
     conform_incrementally,
+    file_plan,
     landed_batch_conform,
     people_spec1_by_file,
 )
@@ -108,3 +109,11 @@ def test_quarantine_and_cleaned_rows_give_the_input(spark, small, scratch):
         dropped = quarantined.where(F.col("table_name") == table).count()
         assert cleaned + dropped == spark.read.parquet(f"{small}/{table}.parquet").count()
     assert quarantined.where(F.size("blank_columns") == 0).count() == 0
+
+
+def test_files_without_a_usable_spec_are_rejected(spark, small):
+    """Made-up manifest rows: no spec, a spec that isn't stored, an unknown and a missing layout."""
+    rows = [("a", "people", 1), ("b", "people", None), ("c", "people", 999), ("d", "stock", 1), ("e", None, 1)]
+    planned, _ = file_plan(spark, small, spark.createDataFrame(rows, "file_name string, layout string, spec_id bigint"))
+    got = {r.file_name: (r.status, r.reason is None) for r in planned.collect()}
+    assert got == {"a": ("ok", True), **dict.fromkeys("bcde", ("rejected", False))}
