@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from conform.llm.rows import without
+from conform.llm.rows import without, written
 from conform.llm.words import ALPHANUMERIC, Words, add_columns, blocks, runs, split_words, text_bytes
 from conform.plans.output import materialize, output_dir
 from conform.sources.tables import read_table
@@ -178,7 +178,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark passage, with the columns they came with."""
     row = F.xxhash64("text")
     found = find_passages(docs.select(row.alias("row"), "text"), benchmark).where("n_hit > 0")
-    found = materialize(found.select("row").distinct(), output_dir(docs.sparkSession, "contaminated-rows"))
+    found = written(found.select("row").distinct(), "contaminated-rows")
     return without(docs, row, found)
 
 

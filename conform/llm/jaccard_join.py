@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from conform.llm.components import smallest_reachable
-from conform.llm.rows import few, without
+from conform.llm.rows import few, without, written
 from conform.llm.words import NOT_SPACE, add_columns, mix, runs, split_words
 from conform.plans.output import materialize, output_dir
 from conform.sources.tables import read_table
@@ -36,7 +36,7 @@ TASK_SHINGLES = 2_000_000
 MIXED = -(2**63)
 
 # Children of a tree node, and bytes of bitmaps that are compared at once.
-FAN, PAIR_BYTES = 8, 1 << 24
+FAN, PAIR_BYTES = 8, 1 << 22
 
 
 def shingle_sets(texts: pa.Array, length: int) -> list[np.ndarray]:
@@ -234,7 +234,7 @@ def join_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", le
                 pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(flat))]
 
     signed = add_columns(named, "text", "n_shingles bigint, one bigint, two bigint, keys array<bigint>", sign).drop("text")
-    signed = materialize(signed, output_dir(spark, "signatures"))
+    signed = written(signed, "signatures")
     content = ["n_shingles", "one", "two"]
     equal = signed.where("n_shingles > 0 and id is not null").groupBy(*content).agg(F.min("id").alias("first"))
     equal = materialize(equal, output_dir(spark, "equal-sets"))
@@ -256,10 +256,10 @@ def join_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", le
     sets = sets.join(members, "id").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")))
     split = members.where("parts > 1").limit(1).count() > 0
     if split:
-        sets = materialize(sets, output_dir(spark, "shingle-sets"))
-    links = materialize(_connect(sets.withColumn("known", F.col("id")), ["family", "part"], similarity), output_dir(spark, "set-links"))
+        sets = written(sets, "shingle-sets")
+    links = written(_connect(sets.withColumn("known", F.col("id")), ["family", "part"], similarity), "set-links")
     if split:
-        links = links.union(_connect_parts(sets.where("parts > 1"), links, similarity, task_shingles))
+        links = links.union(written(_connect_parts(sets.where("parts > 1"), links, similarity, task_shingles), "part-links"))
     classes = smallest_reachable(links).select(F.col("node").alias("first"), "component")
 
     equal = equal.join(classes, "first", "left").select(*content, F.coalesce("component", "first").alias("component"))

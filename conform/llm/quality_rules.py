@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from conform.llm.rows import without
+from conform.llm.rows import without, written
 from conform.llm.words import NOT_SPACE, add_columns, split_words
 from conform.plans.output import materialize, output_dir
 from conform.sources.tables import read_table
@@ -178,6 +178,6 @@ def keep_good(docs: DataFrame, labels: DataFrame, least: float = LEAST_SCORE) ->
     """The documents that score at least ``least`` by a model learnt from their own labels, with their columns as they came."""
     spark, row = docs.sparkSession, F.xxhash64("text")
     measured = text_statistics(docs.select("doc_id", row.alias("row"), "text")).drop("text")
-    measured = materialize(measured, output_dir(spark, "text-statistics"))
+    measured = written(measured, "text-statistics")
     model = learn_quality(measured, labels)
     return without(docs, row, measured.where(model.score() < least).select("row").distinct())
