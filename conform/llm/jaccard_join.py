@@ -111,9 +111,12 @@ class SignatureTree:
         # Wide enough for most sets; a much larger one only hides more of its shingles.
         width = max(64, 1 << int(np.ceil(np.log2(8 * sizes.mean()))))
         self.together = max(1, PAIR_BYTES // (FAN**2 * width // 8))
-        marks = np.zeros((len(sets), width), bool)
-        marks[np.repeat(np.arange(len(sets)), sizes), np.concatenate(sets) & np.uint64(width - 1)] = True
-        bits = np.packbits(marks, axis=1).view(np.uint64)
+        bits, step = np.empty((len(sets), width // 64), np.uint64), max(1, PAIR_BYTES // width)
+        for i in range(0, len(sets), step):
+            own = sets[i:i + step]
+            marks = np.zeros((len(own), width), bool)
+            marks[np.repeat(np.arange(len(own)), sizes[i:i + step]), np.concatenate(own) & np.uint64(width - 1)] = True
+            bits[i:i + step] = np.packbits(marks, axis=1).view(np.uint64)
         # What a set's bitmap hides: shingles that fell on a bit already taken.
         hidden = sizes - np.bitwise_count(bits).sum(axis=1, dtype=np.int64)
         self.levels = [(bits, sizes, sizes, hidden)]
@@ -253,7 +256,7 @@ def join_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", le
     sets = add_columns(named.join(few(members.select("id")), "id", "left_semi"), "text", "shingles array<bigint>",
                        lambda batch: [pa.array([own.view(np.int64) for own in shingle_sets(batch["text"], length)],
                                                pa.list_(pa.int64()))]).where("size(shingles) > 0").drop("text")
-    sets = sets.join(members, "id").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")))
+    sets = sets.join(few(members), "id").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")))
     split = members.where("parts > 1").limit(1).count() > 0
     if split:
         sets = written(sets, "shingle-sets")
@@ -277,22 +280,25 @@ def _connect_parts(sets: DataFrame, links: DataFrame, similarity: float, task_sh
     """
     spark = sets.sparkSession
     found = smallest_reachable(links).select(F.col("node").alias("id"), "component")
-    known = sets.drop("part", "parts").join(found, "id", "left").withColumn("known", F.coalesce("component", "id")).drop("component")
-    sizes = known.groupBy("family", "known").agg(F.sum(F.size("shingles")).alias("size"))
+    # Only narrow rows are joined here; the sets themselves move once, to the tasks that walk them.
+    members = sets.select("family", "id", F.size("shingles").alias("size"))
+    known = members.join(found, "id", "left").withColumn("known", F.coalesce("component", "id")).drop("component")
+    sizes = known.groupBy("family", "known").agg(F.sum("size").alias("size"))
     mixed = F.lit(MIXED).cast("bigint")
     own = sizes.select("family", "known", F.when(F.col("size") > task_shingles, F.col("known")).otherwise(mixed).alias("alone"), "size")
     slots = own.groupBy("family", "alone").agg(F.ceil(F.sum("size") / task_shingles).alias("slots"))
     placed = own.drop("size").join(slots, ["family", "alone"])
     spread = F.when(F.col("alone") == mixed, F.xxhash64("known")).otherwise(F.xxhash64("id"))
     part = F.struct("alone", F.pmod(spread, F.col("slots")).alias("slot"))
-    known = materialize(known.join(placed, ["family", "known"]).select("family", "id", "known", "shingles", part.alias("part")),
+    known = materialize(known.join(placed, ["family", "known"]).select("family", "id", "known", part.alias("part")),
                         output_dir(spark, "known-sets"))
     parts = known.select("family", "part").distinct()
     pairs = parts.select("family", F.col("part").alias("x")).join(parts.select("family", F.col("part").alias("y")), "family").where(
         (F.col("x") <= F.col("y")) & ((F.col("x.alone") != F.col("y.alone")) | (F.col("x.alone") == mixed)))
     pairs = pairs.withColumn("pair", F.xxhash64("x", "y"))
     sides = pairs.select("family", "pair", F.explode(F.array_distinct(F.array("x", "y"))).alias("part"))
-    return _connect(known.join(sides, ["family", "part"]), ["family", "pair"], similarity)
+    walked = known.join(sides, ["family", "part"]).select("id", "family", "pair", "known")
+    return _connect(sets.select("id", "shingles").join(few(walked), "id"), ["family", "pair"], similarity)
 
 
 def keep_one_of_each(docs: DataFrame, length: int = 5, similarity: float = 0.8) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from conform.plans.output import materialize, output_dir
 
-# Keys are broadcast up to so many, 8 bytes each.
+# Keys are broadcast up to so many, with at most three more numbers each.
 BROADCAST_KEYS = 2_000_000
 
 # Rows with a whole text or a set of its shingles that Python gets at once. Spark's own default, for
