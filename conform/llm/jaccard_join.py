@@ -51,33 +51,49 @@ def shingle_sets(texts: pa.Array, length: int) -> list[np.ndarray]:
     return sets
 
 
-def region_keys(own: np.ndarray, similarity: float) -> np.ndarray:
-    """Keys of a set's regions; two different sets that reach ``similarity`` have one in common.
+def _regions(own: np.ndarray, similarity: float) -> Iterator[tuple[int, np.ndarray, np.ndarray, int]]:
+    """(size class, filled regions, where each starts, least number in common) for the two classes of a set's pairs.
 
     The number of regions follows from the size class of the larger set of a pair. A set can
-    be the larger one, or the smaller one of a pair whose larger set is a class above. Regions
-    without shingles say little, so they give no keys. Should a set have so many of them that a
-    partner might be equal in these only, its first shingles are keys too: of two linked
-    sets, the first 1 - t of each share a shingle.
+    be the larger one, or the smaller one of a pair whose larger set is a class above. Two sets that
+    reach ``similarity`` differ in so few shingles that at least as many filled regions as stated are the same.
     """
     ratio = (1 + 1e-9) / similarity
     share = (1 - similarity) / (1 + similarity)
     size_class = int(np.log(len(own)) / np.log(ratio) + 1e-9)
-    keys = []
     for larger in (size_class, size_class + 1):
         largest = ratio ** (larger + 1)
         most_different = int(2 * largest * share + 1e-6)
         regions = most_different + 2 + most_different // 16
         region = ((own >> np.uint64(32)) * np.uint64(regions)) >> np.uint64(32)
         starts = np.flatnonzero(np.concatenate([[True], region[1:] != region[:-1]]))
-        name = mix(region[starts] + np.uint64(larger << 40))
-        keys.append(mix(np.add.reduceat(mix(own), starts) ^ name))
         differing = int((len(own) + min(len(own) / similarity, largest)) * share + 1e-6)
-        if regions - len(starts) >= regions - differing:
-            keys.append(own[:len(own) - int(np.ceil(similarity * len(own) - 1e-6)) + 1])
+        yield larger, region[starts], starts, len(starts) - differing
+
+
+def region_keys(own: np.ndarray, similarity: float) -> np.ndarray:
+    """Keys of a set's regions; two different sets that reach ``similarity`` have some in common.
+
+    A key's last bit is that of its size class. Regions without shingles say little, so they give no keys. Should a
+    set have so many of them that a partner might be equal in these only, its first shingles are
+    keys too: of two linked sets, the first 1 - t of each share a shingle.
+    """
+    keys = []
+    for larger, filled, starts, least in _regions(own, similarity):
+        name = mix(filled + np.uint64(larger << 40))
+        found = [mix(np.add.reduceat(mix(own), starts) ^ name)]
+        if least < 1:
+            found.append(own[:len(own) - int(np.ceil(similarity * len(own) - 1e-6)) + 1])
+        keys.append(np.concatenate(found) & ~np.uint64(1) | np.uint64(larger & 1))
     return np.unique(np.concatenate(keys))
 
 
+def least_common(own: np.ndarray, similarity: float) -> list[int]:
+    """How many keys with last bit 0, and how many with 1, a set has in common with any set that it is linked to by these."""
+    least = {larger & 1: max(1, common) for larger, _, _, common in _regions(own, similarity)}
+    return [least[0], least[1]]
+
+
 class Connected:
     """Which of n things are connected so far."""
 
@@ -228,27 +244,37 @@ def join_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", le
 
     def sign(batch: pa.RecordBatch) -> list[pa.Array]:
         sets = shingle_sets(batch["text"], length)
-        keys = [region_keys(own, similarity) if len(own) else own for own in sets]
         digests = [[int(f(own).view(np.int64)) for own in sets] for f in (
             lambda own: np.add.reduce(own, dtype=np.uint64), lambda own: np.add.reduce(mix(own ^ np.uint64(1)), dtype=np.uint64))]
-        offsets = np.cumsum([0, *map(len, keys)])
-        flat = np.concatenate(keys).view(np.int64) if keys else np.empty(0, np.int64)
+        least = [least_common(own, similarity) if len(own) else [1, 1] for own in sets]
         return [pa.array([len(own) for own in sets], pa.int64()), *[pa.array(d, pa.int64()) for d in digests],
-                pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(flat))]
+                pa.array(least, pa.list_(pa.int32()))]
+
+    def locate(batch: pa.RecordBatch) -> list[pa.Array]:
+        keys = [region_keys(own, similarity) if len(own) else own for own in shingle_sets(batch["text"], length)]
+        flat = np.concatenate(keys).view(np.int64) if keys else np.empty(0, np.int64)
+        return [pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, keys)]), pa.int32()), pa.array(flat))]
 
-    signed = add_columns(named, "text", "n_shingles bigint, one bigint, two bigint, keys array<bigint>", sign).drop("text")
+    signed = add_columns(named, "text", "n_shingles bigint, one bigint, two bigint, least array<int>", sign).drop("text")
     signed = written(signed, "signatures")
     content = ["n_shingles", "one", "two"]
     equal = signed.where("n_shingles > 0 and id is not null").groupBy(*content).agg(F.min("id").alias("first"))
     equal = materialize(equal, output_dir(spark, "equal-sets"))
 
-    # One set of each content stands for all; those that share a region are tied to the smallest id among them.
-    keyed = signed.join(few(equal.select(F.col("first").alias("id"))), "id", "left_semi").select("id", F.explode("keys").alias("key"))
-    smallest = F.first("id").over(Window.partitionBy("key").orderBy("id"))
-    tied = keyed.select(F.col("id").alias("a"), smallest.alias("b")).where("a <> b").groupBy("a").agg(F.collect_set("b").alias("others"))
+    # One set of each content stands for all. Only those that share enough regions with others can have links;
+    # they are tied to the smallest id of each region.
+    single = named.join(few(equal.select(F.col("first").alias("id"))), "id", "left_semi")
+    keyed = add_columns(single, "text", "keys array<bigint>", locate).select("id", F.explode("keys").alias("key"))
+    same = Window.partitionBy("key").orderBy("id")
+    shared = keyed.select("id", F.col("key").bitwiseAND(F.lit(1)).cast("int").alias("bit"), F.first("id").over(same).alias("smallest"),
+                          F.lead("id").over(same).alias("next")).where("smallest <> id or next is not null")
+    ties = shared.groupBy("id", "bit").agg(F.count("*").alias("common"), F.collect_set("smallest").alias("others"))
+    least = signed.select("id", F.posexplode("least").alias("bit", "least")).groupBy("id", "bit").agg(F.min("least").alias("least"))
+    ties = written(ties.join(least, ["id", "bit"]).where("common >= least").select("id", "others"), "ties")
     # A set's ties all move to the smallest of them: the sets of a large family then share a few ties.
-    near = tied.select(F.explode(F.array_append("others", F.col("a"))).alias("a"), F.array_min("others").alias("b")).where("a <> b").distinct()
+    near = ties.select(F.explode(F.array_append("others", F.col("id"))).alias("a"), F.array_min("others").alias("b")).where("a <> b").distinct()
     families = smallest_reachable(near).select(F.col("node").alias("id"), F.col("component").alias("family"))
+    families = families.join(ties.select("id"), "id", "left_semi")
 
     sized = families.join(signed.select("id", "n_shingles"), "id")
     parts = sized.groupBy("family").agg(F.ceil(F.sum("n_shingles") / task_shingles).cast("int").alias("parts"))

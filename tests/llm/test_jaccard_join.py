@@ -2,10 +2,11 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from conform.llm.components import smallest_reachable
-from conform.llm.jaccard_join import document_classes, join_similar, keep_one_of_each
+from conform.llm.jaccard_join import document_classes, join_similar, keep_one_of_each, least_common, region_keys
 
 
 def brute_force(docs, length, similarity):
@@ -87,3 +88,18 @@ def test_one_row_of_each_class_stays(spark):
     assert sorted(r[2] for r in got if r[2] not in "ab") == ["c", "d", "e", "f", "f", "g"]
     assert set(got) <= set(rows)
     assert keep_one_of_each(docs.where("false")).collect() == []
+
+
+@pytest.mark.parametrize("similarity", [0.8, 0.9])
+def test_linked_sets_have_the_promised_number_of_keys_in_common(similarity):
+    rng = np.random.default_rng(5)
+    for _ in range(400):
+        size = int(rng.integers(1, 400))
+        shared = rng.integers(0, 2**64, size, np.uint64)
+        spare = int(size * (1 - similarity) / similarity + 1e-9)
+        left = int(rng.integers(0, spare + 1))
+        a, b = (np.unique(np.concatenate([shared, rng.integers(0, 2**64, n, np.uint64)])) for n in (left, spare - left))
+        common = np.intersect1d(region_keys(a, similarity), region_keys(b, similarity))
+        odd = int((common & np.uint64(1)).sum())
+        found = [len(common) - odd, odd]
+        assert any(found[bit] >= max(least_common(a, similarity)[bit], least_common(b, similarity)[bit]) for bit in (0, 1))
