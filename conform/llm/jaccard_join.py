@@ -3,8 +3,9 @@
 A document is the set of its distinct shingles. Two sets of Jaccard similarity t
 or more, of a and b shingles, differ in at most (a + b)(1 - t) / (1 + t) of them. So if the space of
 shingles is cut into more regions than that, both sets are the same in some region. The
-join's top level uses this: it only brings together sets that are equal in a region, and
-sets connected that way form a family.
+join's top level uses this: it leaves out sets that have fewer regions in common with
+others than any link needs. The rest are tied where they are equal in a region, and sets
+connected that way form a family.
 
 Below it, each family gets a signature tree. Its nodes hold the combined bitmap of
 their sets' shingles and the range of the sets' sizes. The tree is walked against itself: a
