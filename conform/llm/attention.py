@@ -1,8 +1,9 @@
 """A small causal self-attention model over subword ids, in NumPy.
 
-Ids are grouped in classes: frequent ids have one of their own, the rest share classes
-by frequency. Attention over the last ids predicts the next one's class; within a
-class, ids have the shares that they have in the whole corpus.
+Ids are put in classes: frequent ids have one of their own, the rest share classes
+by frequency. Classes form groups, and ids that begin a word never share a group with others.
+Attention over the last ids predicts the next one's group, and then its class in this group, which takes far fewer
+exponentials than choosing among all classes at once. Within a class, ids have the shares that they have in the whole corpus.
 
 Texts are laid out one behind another and cut into overlapping windows. Each window scores its
 second half, so every id is scored once and sees at least ``HALF`` ids before it.
@@ -14,7 +15,8 @@ from collections.abc import Iterable
 
 import numpy as np
 
-HALF, WIDTH, CLASSES = 16, 16, 192
+HALF, WIDTH, GROUPS, MEMBERS = 16, 16, 16, 12
+CLASSES = GROUPS * MEMBERS
 
 # Half windows that are scored at once; few enough for their scores to stay in the processor's cache.
 TOGETHER = 64
@@ -23,7 +25,10 @@ TOGETHER = 64
 BATCH = 48
 
 # Each query in the second half sees the ids up to its own place, across both halves.
-SEEN = np.arange(2 * HALF)[None] <= np.arange(HALF)[:, None] + HALF
+SEEN = (np.arange(2 * HALF)[None] <= np.arange(HALF)[:, None] + HALF).astype(np.float32)
+
+# Scores are kept within these bounds either way, so that their exponentials stay finite and above 0.
+STEEPEST = 60
 
 
 class AttentionModel:
@@ -31,40 +36,54 @@ class AttentionModel:
 
     def __init__(self, counts: np.ndarray, opens: np.ndarray, seed: int = 3) -> None:
         """``counts`` of every id in the corpus fix the classes and the shares within them; ``opens`` marks ids that begin a word."""
-        rng, n = np.random.default_rng(seed), len(counts)
-        order = np.argsort(-counts, kind="stable")
-        own = min(CLASSES * 3 // 4, n)
-        mass = np.cumsum(np.sqrt(counts[order[own:]] + 0.1))
-        rest = (mass / mass[-1] * (CLASSES - own) * (1 - 1e-9)).astype(np.int64) if len(mass) else np.zeros(0, np.int64)
-        self.class_of = np.empty(n, np.int64)
-        self.class_of[order] = np.concatenate([np.arange(own), own + rest])
-        smooth = counts + 0.1
+        rng, smooth = np.random.default_rng(seed), counts + 0.1
+        self.opening = min(max(round(GROUPS * float(smooth @ opens / smooth.sum())), 1), GROUPS - 1)
+        self.class_of = np.empty(len(counts), np.int64)
+        for chosen, first, groups in ((opens, 0, self.opening), (~opens, self.opening, GROUPS - self.opening)):
+            ids, room = np.flatnonzero(chosen), groups * MEMBERS
+            ids = ids[np.argsort(-counts[ids], kind="stable")]
+            own = min(room * 3 // 4, len(ids))
+            mass = np.cumsum(np.sqrt(smooth[ids[own:]]))
+            shared = (mass / mass[-1] * (room - own) * (1 - 1e-9)).astype(np.int64) if len(mass) else np.zeros(0, np.int64)
+            self.class_of[ids] = first * MEMBERS + np.concatenate([np.arange(own), own + shared])
         totals = np.bincount(self.class_of, smooth, CLASSES)
         self.share = np.log(smooth / totals[self.class_of])
-        self.opening = (np.bincount(self.class_of, smooth * opens, CLASSES) / np.maximum(totals, 1e-9)).astype(np.float32)
         scale = lambda *shape: (rng.normal(size=shape) / np.sqrt(shape[0])).astype(np.float32)
-        prior = np.log(np.maximum(totals, 0.1) / totals.sum())
-        self.weights = {"embed": scale(CLASSES + 1, WIDTH), "query": scale(WIDTH, WIDTH), "key": scale(WIDTH, WIDTH),
-                        "value": scale(WIDTH, WIDTH), "place": np.zeros((HALF, 2 * HALF), np.float32),
-                        "out": scale(WIDTH, CLASSES) * np.float32(0.1), "bias": prior.astype(np.float32)}
+        prior = lambda sizes: np.log(np.maximum(sizes / smooth.sum(), 1e-9)).astype(np.float32)
+        members = totals.reshape(GROUPS, MEMBERS)
+        # Queries and keys only ever meet in a product, so one matrix stands for both of their projections.
+        self.weights = {"embed": scale(CLASSES + 1, WIDTH), "match": scale(WIDTH, WIDTH), "value": scale(WIDTH, WIDTH), "place": np.zeros((HALF, 2 * HALF), np.float32),
+                        "group": scale(WIDTH, GROUPS) * np.float32(0.1), "group_bias": prior(members.sum(axis=1)),
+                        "gate": 1 + scale(GROUPS, WIDTH), "member": scale(WIDTH, MEMBERS) * np.float32(0.1), "member_bias": prior(members)}
 
     def _predict(self, before: np.ndarray) -> np.ndarray:
-        """Class scores after each place of the second halves; ``before`` has one row of half windows more than that."""
+        """What the model knows after each place of the second halves; ``before`` has one row of half windows more than that."""
+        x = self.weights["embed"].take(before, axis=0)
+        seen = np.concatenate([x[:-1], x[1:]], axis=1)
+        return self._attend(seen, np.ascontiguousarray(seen.transpose(0, 2, 1)))[0]
+
+    def _attend(self, seen: np.ndarray, across: np.ndarray) -> tuple[np.ndarray, ...]:
+        """States after the second halves' places, one a row; queries, attention, and what it gathered.
+
+        ``seen`` are embedded windows, and ``across`` are the same with their last two axes exchanged.
+        """
         w = self.weights
-        x = w["embed"][before]
-        # One product over all places is much faster than one for each half window.
-        through = lambda rows, name: (rows.reshape(-1, WIDTH) @ w[name]).reshape(*rows.shape[:2], -1)
-        windows = lambda rows: np.concatenate([rows[:-1], rows[1:]], axis=1)
-        query, key, value = through(x[1:], "query"), windows(through(x, "key")), windows(through(x, "value"))
-        heat = query @ np.ascontiguousarray(key.transpose(0, 2, 1))
-        heat *= np.float32(WIDTH**-0.5)
-        heat += np.where(SEEN, w["place"], np.float32(-1e9))
-        heat -= heat.max(axis=2, keepdims=True)
-        np.exp(heat, out=heat)
-        heat /= heat.sum(axis=2, keepdims=True)
-        scores = through(x[1:] + heat @ value, "out")
-        scores += w["bias"]
-        return scores
+        late = seen[:, HALF:].reshape(-1, WIDTH)
+        # One product over all places is much faster than one for each window.
+        query = (late @ (w["match"] * WIDTH**-0.5)).reshape(-1, HALF, WIDTH)
+        heat = query @ across
+        heat += w["place"]
+        _exp(heat)
+        heat *= SEEN
+        heat /= (heat.reshape(-1, 2 * HALF) @ np.ones(2 * HALF, heat.dtype)).reshape(-1, HALF, 1)
+        gathered = (heat @ seen).reshape(-1, WIDTH)
+        return late + gathered @ w["value"], query, heat, gathered
+
+    def _group_scores(self, state: np.ndarray) -> np.ndarray:
+        return self.weights["group"].T @ state.T + self.weights["group_bias"][:, None]
+
+    def _member_scores(self, gated: np.ndarray, group: np.ndarray) -> np.ndarray:
+        return self.weights["member"].T @ gated.T + self.weights["member_bias"].T.take(group, axis=1)
 
     def _lay_out(self, ids: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Classes in rows of half windows, an empty one before each text; those empty rows, each text's number of others, and each id's place."""
@@ -85,15 +104,14 @@ class AttentionModel:
         before[starts] = CLASSES
         before[(starts + 1)[halves > 0], 0] = CLASSES
         logs, begins = np.zeros((2, *classes.shape), np.float32)
-        sums = np.stack([np.ones(CLASSES, np.float32), self.opening], axis=1)
         for i in range(0, len(before) - 1, TOGETHER):
-            scores = self._predict(before[i:i + TOGETHER + 1])
-            own = np.minimum(classes[i + 1:i + TOGETHER + 1], CLASSES - 1)
-            chosen = np.take_along_axis(scores, own[:, :, None], 2)[:, :, 0]
-            np.exp(scores, out=scores)
-            total, opening = np.log(scores.reshape(-1, CLASSES) @ sums).T.reshape(2, *own.shape)
-            logs[i + 1:i + TOGETHER + 1] = chosen - total
-            begins[i + 1:i + TOGETHER + 1] = opening - total
+            state = self._predict(before[i:i + TOGETHER + 1])
+            rows = slice(i + 1, i + 1 + len(state) // HALF)
+            group, member = np.divmod(np.minimum(classes[rows].ravel(), CLASSES - 1), MEMBERS)
+            chosen, shares = _log_shares(self._group_scores(state), group)
+            within, _ = _log_shares(self._member_scores(state * self.weights["gate"].take(group, axis=0), group), member)
+            logs[rows] = (chosen + within).reshape(-1, HALF)
+            begins[rows] = np.log(shares[:self.opening].sum(axis=0)).reshape(-1, HALF)
         return logs.ravel()[at].astype(np.float64) + self.share[ids], begins.ravel()[at].astype(np.float64)
 
     def vector(self) -> np.ndarray:
@@ -139,41 +157,51 @@ class AttentionModel:
         """Mean loss over the windows' second halves, and its slope in every parameter."""
         w = self.weights
         before, target = classes[:, :-1], classes[:, HALF + 1:].ravel()
-        flat = lambda a: a.reshape(-1, a.shape[-1])
-        through = lambda rows, weight: (flat(rows) @ weight).reshape(*rows.shape[:2], -1)
-        x = w["embed"][before]
-        late = np.ascontiguousarray(x[:, HALF:])
-        scale = WIDTH**-0.5
-        query, key, value = through(late, w["query"] * scale), through(x, w["key"]), through(x, w["value"])
-        heat = query @ np.ascontiguousarray(key.transpose(0, 2, 1))
-        heat += np.where(SEEN, w["place"], np.float32(-1e9))
-        heat -= heat.max(axis=2, keepdims=True)
-        np.exp(heat, out=heat)
-        heat /= heat.sum(axis=2, keepdims=True)
-        state = flat(late + heat @ value)
-        error = state @ w["out"]
-        error += w["bias"]
-        error -= error.max(axis=1, keepdims=True)
-        np.exp(error, out=error)
-        total = error.sum(axis=1)
-        real = np.flatnonzero(target < CLASSES)
-        own = error[real, target[real]]
-        loss = -np.log(own / total[real] + 1e-30).mean() if len(real) else 0.0
-        # Shares less 1 for the right class, over the number of targets; 0 where there is none.
-        error[real, target[real]] -= total[real]
-        part = np.zeros_like(total)
-        part[real] = 1 / (total[real] * len(real))
-        error *= part[:, None]
-        d_state = (error @ w["out"].T).reshape(late.shape)
-        d_heat = d_state @ np.ascontiguousarray(value.transpose(0, 2, 1))
-        d_value = np.ascontiguousarray(heat.transpose(0, 2, 1)) @ d_state
-        d_heat -= (heat * d_heat).sum(axis=2, keepdims=True)
+        seen = w["embed"].take(before, axis=0)
+        across = np.ascontiguousarray(seen.transpose(0, 2, 1))
+        state, query, heat, gathered = self._attend(seen, across)
+        real = target < CLASSES
+        group, member = np.divmod(np.minimum(target, CLASSES - 1), MEMBERS)
+        gate = w["gate"].take(group, axis=0)
+        gated = state * gate
+        coarse, wrong_group = _loss(self._group_scores(state), group, real)
+        fine, wrong_member = _loss(self._member_scores(gated, group), member, real)
+        d_gated = wrong_member.T @ w["member"].T
+        in_group = (np.arange(GROUPS)[:, None] == group).astype(state.dtype)
+        d_state = wrong_group.T @ w["group"].T + d_gated * gate
+        d_gathered = d_state @ w["value"].T
+        d_heat = d_gathered.reshape(query.shape) @ across
+        # The mean slope over a place's attention is the slope along what it gathered.
+        d_heat -= ((gathered * d_gathered) @ np.ones((WIDTH, 1), state.dtype)).reshape(-1, HALF, 1)
         d_heat *= heat
-        d_query, d_key = d_heat @ key, np.ascontiguousarray(d_heat.transpose(0, 2, 1)) @ query
-        d_x = through(d_key, w["key"].T) + through(d_value, w["value"].T)
-        d_x[:, HALF:] += d_state + through(d_query, w["query"].T * scale)
+        d_query = (d_heat @ seen).reshape(-1, WIDTH)
+        both = np.concatenate([heat, d_heat], axis=1).transpose(0, 2, 1)
+        d_seen = np.ascontiguousarray(both) @ np.concatenate([d_gathered.reshape(query.shape), query], axis=1)
+        d_seen[:, HALF:] += (d_state + d_query @ (w["match"].T * WIDTH**-0.5)).reshape(query.shape)
         places = before.reshape(-1, 1) * WIDTH + np.arange(WIDTH)
-        embed = np.bincount(places.ravel(), d_x.ravel(), w["embed"].size).reshape(w["embed"].shape).astype(x.dtype)
-        return float(loss), {
-            "embed": embed, "query": flat(late).T @ flat(d_query) * scale, "key": flat(x).T @ flat(d_key),
-            "value": flat(x).T @ flat(d_value), "place": d_heat.sum(axis=0), "out": state.T @ error, "bias": error.sum(axis=0)}
+        embed = np.bincount(places.ravel(), d_seen.ravel(), w["embed"].size).reshape(w["embed"].shape).astype(seen.dtype)
+        return coarse + fine, {
+            "embed": embed, "match": seen[:, HALF:].reshape(-1, WIDTH).T @ d_query * WIDTH**-0.5, "value": gathered.T @ d_state,
+            "place": d_heat.sum(axis=0), "group": state.T @ wrong_group.T, "group_bias": wrong_group.sum(axis=1),
+            "gate": in_group @ (d_gated * state), "member": gated.T @ wrong_member.T, "member_bias": in_group @ wrong_member.T}
+
+
+def _exp(scores: np.ndarray) -> None:
+    np.clip(scores, -STEEPEST, STEEPEST, out=scores)
+    np.exp(scores, out=scores)
+
+
+def _log_shares(scores: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The logarithm of each column's share at ``own``, and all shares."""
+    _exp(scores)
+    scores /= scores.sum(axis=0)
+    return np.log(scores[own, np.arange(len(own))]), scores
+
+
+def _loss(scores: np.ndarray, own: np.ndarray, real: np.ndarray) -> tuple[float, np.ndarray]:
+    """Mean loss over the ``real`` columns, and its slope in every score: shares less 1 for the right one; 0 in other columns."""
+    logs, slopes = _log_shares(scores, own)
+    slopes[own, np.arange(len(own))] -= 1
+    part = real.astype(slopes.dtype) / max(np.count_nonzero(real), 1)
+    slopes *= part
+    return -float(logs @ part), slopes

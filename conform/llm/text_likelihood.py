@@ -32,6 +32,9 @@ ADDED = 0.1
 # A task counts so many words before it hands on their sums.
 COUNTED_TOGETHER = 2_000_000
 
+# A task remembers the ids of about so many words, which takes some 50 MB.
+KNOWN_WORDS = 300_000
+
 # Times that the tasks' parameters are averaged; ids that a task learns from in between, at least, so that it gets
 # somewhere; ids to learn from in all, for which the texts of a small corpus are repeated.
 ROUNDS, LEARNT_TOGETHER, LEARNT_IN_ALL = 4, 200_000, 1_200_000
@@ -41,22 +44,41 @@ BROADCAST_WORDS = 1_000_000
 
 
 class Subwords:
-    """Subword ids of words: each word is encoded with a space before it, so its first id shows where it begins."""
+    """Subword ids of words: each word is encoded alone, with a space before it, so its first id shows where it begins."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self.vocabulary = vocabulary
         begins = [token is not None and token[:1] == b" " for token in vocabulary.tokens().to_pylist()]
-        self.end = len(begins)
+        self.end = np.uint32(len(begins)).astype("<u4").tobytes()
         self.opens = np.array([*begins, True])
-
-    def encode(self, words: list[bytes]) -> np.ndarray:
-        whole = self._ids([b"".join(b" " + w for w in words)])
-        # A vocabulary may have tokens that reach from one word into the next.
-        return whole if self.opens[whole].sum() == len(words) + 1 else self._ids([b" " + w for w in words])
-
-    def _ids(self, pieces: list[bytes]) -> np.ndarray:
-        ids = self.vocabulary.encode(pa.array([p.decode() for p in pieces], pa.string()))
-        return np.append(ids.values.to_numpy().astype("<u4"), np.uint32(self.end))
+        self.known: dict[bytes, bytes] = {}
+
+    def encode(self, texts: list[list[bytes]]) -> list[bytes]:
+        """The packed ids of every text's words and an end. Words met before are looked up."""
+        if len(self.known) > KNOWN_WORDS:
+            self.known.clear()
+        flat = [word for words in texts for word in words]
+        packed = list(map(self.known.get, flat))
+        missing = [i for i, ids in enumerate(packed) if ids is None]
+        self._learn(list({flat[i] for i in missing}))
+        for i in missing:
+            packed[i] = self.known[flat[i]]
+        ends = np.cumsum([0, *map(len, texts)]).tolist()
+        return [b"".join(packed[a:b]) + self.end for a, b in zip(ends, ends[1:])]
+
+    def _learn(self, new: list[bytes]) -> None:
+        if not new:
+            return
+        ids = self._ids(b" " + b" ".join(new))
+        starts = np.flatnonzero(self.opens[ids])
+        if len(starts) != len(new):  # a vocabulary may have tokens that reach from one word into the next
+            alone = [self._ids(b" " + word) for word in new]
+            starts, ids = np.cumsum([0, *map(len, alone)])[:-1], np.concatenate(alone)
+        packed, ends = ids.tobytes(), [*(starts * 4).tolist(), len(ids) * 4]
+        self.known.update((word, packed[a:b]) for word, a, b in zip(new, ends, ends[1:]))
+
+    def _ids(self, text: bytes) -> np.ndarray:
+        return self.vocabulary.encode(pa.array([text.decode()], pa.string())).values.to_numpy().astype("<u4")
 
 
 class Block:
@@ -82,7 +104,7 @@ def _encode(docs: DataFrame, subwords: Subwords) -> DataFrame:
             words = [(text or "").encode().lower().split() for text in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], batch["held_out"], pa.array([len(w) + 1 for w in words], pa.int64()),
-                 pa.array([known.value.encode(w).tobytes() for w in words], pa.binary())], ["doc_id", "held_out", "n_tokens", "ids"])
+                 pa.array(known.value.encode(words), pa.binary())], ["doc_id", "held_out", "n_tokens", "ids"])
 
     return docs.mapInArrow(encode, "doc_id bigint, held_out boolean, n_tokens bigint, ids binary")
 

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from conform.llm.attention import CLASSES, HALF, AttentionModel
+from conform.llm.attention import CLASSES, HALF, MEMBERS, WIDTH, AttentionModel
 from conform.llm.byte_pairs import Vocabulary
 from conform.llm.text_likelihood import document_likelihood, score_texts
 
@@ -98,3 +98,25 @@ def test_stored_documents(spark, medium):
     assert set(texts) == {r.doc_id for r in got}
     assert all(r.base_score == pytest.approx(expected[r.doc_id][3]) for r in got)
     assert document_likelihood(spark, medium).where("false").collect() == []
+
+
+def test_scores_equal_those_of_one_id_at_a_time():
+    rng = np.random.default_rng(2)
+    model = AttentionModel(rng.integers(0, 50, 400).astype(float), np.arange(400) % 3 == 0)
+    model.weights = {k: rng.normal(size=v.shape) * 0.5 for k, v in model.weights.items()}
+    w, share = model.weights, lambda scores: np.exp(scores) / np.exp(scores).sum()
+
+    def plain(ids):
+        classes = model.class_of[ids]
+        for i, own in enumerate(classes):
+            first = i // HALF * HALF
+            seen = w["embed"][[classes[p - 1] if p > 0 else CLASSES for p in range(first - HALF, i + 1)]]
+            heat = seen @ (seen[-1] @ w["match"]) / WIDTH**0.5 + w["place"][i - first, :len(seen)]
+            state = seen[-1] + share(heat) @ seen @ w["value"]
+            groups, (group, member) = share(state @ w["group"] + w["group_bias"]), divmod(own, MEMBERS)
+            members = share((state * w["gate"][group]) @ w["member"] + w["member_bias"][group])
+            yield np.log(groups[group] * members[member]) + model.share[ids[i]], np.log(groups[:model.opening].sum())
+
+    texts = [rng.integers(0, 400, n) for n in (1, 0, HALF, 3 * HALF + 5, 2000)]
+    got = np.transpose(model.score(np.concatenate(texts), np.array([len(t) for t in texts])))
+    assert np.allclose(got, [pair for text in texts for pair in plain(text)], atol=1e-4)
