@@ -8,6 +8,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# Characters in a piece of a long text.
+PIECE = 4096
+
+
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` of a value that is computed once, however often ``body`` uses it.
 
@@ -36,3 +40,15 @@ def running_totals(numbers: Column) -> Column:
                                       + total(F.slice(v["values"], i - i % v["width"] + 1, i % v["width"])))))
 
     return bind(numbers, sums)
+
+
+def pieces(text: Column) -> Column:
+    """``text`` in pieces for ``cut``. Finding a place in a whole text means counting its characters from the start each time."""
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0))
+
+
+def cut(text_pieces: Column, start: Column, end: Column) -> Column:
+    """Characters ``start`` to ``end`` (from 0, exclusive) of a text given by its ``pieces``."""
+    first, last = (F.floor(place / PIECE).cast("int") for place in (start, end))
+    near = F.array_join(F.slice(text_pieces, first + 1, last - first + 1), "")
+    return F.substring(near, (start - first * PIECE + 1).cast("int"), (end - start).cast("int"))

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from conform.llm.arrays import bind, running_totals
+from conform.llm.arrays import bind, cut, pieces, running_totals
 
 START, TEXT, TURN, END = "<|start|>", "<|text|>", "<|turn|>", "<|end|>\n"
 
@@ -50,7 +50,7 @@ def format_conversations(turns: DataFrame, trained_role: str = "assistant") -> D
             F.element_at(all_turns, a)["role"].alias("role"),
             F.transform(F.slice(all_turns, a, b - a), lambda t: escape(t["text"])).alias("texts"))))
 
-    def pieces(message: Column) -> Column:
+    def parts_of(message: Column) -> Column:
         """The message's text in pieces; those under the loss are marked."""
         learnt = message["role"] == trained_role
         head = F.concat(F.lit(START), escape(message["role"]), F.lit(TEXT))
@@ -59,7 +59,7 @@ def format_conversations(turns: DataFrame, trained_role: str = "assistant") -> D
             piece(F.when(i == 0, head).otherwise(TURN), F.lit(False)), piece(t, learnt)))
         return F.concat(F.flatten(inner), F.array(piece(F.lit(END), F.lit(False))))
 
-    parts = talks.select("conv_id", F.flatten(F.transform(bind(F.col("turns"), messages), pieces)).alias("parts"))
+    parts = talks.select("conv_id", F.flatten(F.transform(bind(F.col("turns"), messages), parts_of)).alias("parts"))
     sizes = F.transform("parts", lambda p: F.length(p["text"]).cast("bigint"))
     spans = F.zip_with("parts", running_totals(sizes), lambda p, at: F.when(
         p["loss"], F.struct(at.alias("start"), (at + F.length(p["text"])).alias("end"))))
@@ -82,8 +82,7 @@ def read_turns(formatted: Column) -> Column:
 
 def read_learnt(formatted: Column, loss_spans: Column) -> Column:
     """The texts under the loss, one for each span, without escapes."""
-    return F.transform(loss_spans, lambda s: unescape(
-        F.substring(formatted, (s["start"] + 1).cast("int"), (s["end"] - s["start"]).cast("int"))))
+    return bind(pieces(formatted), lambda p: F.transform(loss_spans, lambda s: unescape(cut(p, s["start"], s["end"]))))
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:

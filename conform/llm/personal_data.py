@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from conform.llm.arrays import bind, running_totals
+from conform.llm.arrays import bind, cut, pieces, running_totals
 from conform.sources.tables import read_table
 
 LEAST_SCORE = 0.5
@@ -140,16 +140,28 @@ def mask_personal_data(found: DataFrame, text: str = "text") -> DataFrame:
     """
     in_order = F.array_sort(F.transform("spans", lambda s: F.struct(s["start"], s["end"], s["kind"])))
 
-    def cut(acc: Column, span: Column) -> Column:
-        kept = F.substring(text, acc["at"].cast("int") + 1, (span["start"] - acc["at"]).cast("int"))
-        label = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
-        parts = F.when(span["start"] >= acc["at"], F.concat(acc["parts"], F.array(kept, label))).otherwise(acc["parts"])
-        return F.struct(F.greatest(acc["at"], span["end"]).alias("at"), parts.alias("parts"))
+    none = F.array().cast("array<string>")
 
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast("array<string>").alias("parts"))
-    masked = F.aggregate(in_order, start, cut, lambda acc: F.concat(
-        F.array_join(acc["parts"], ""), F.substring(text, acc["at"].cast("int") + 1, F.length(text))))
-    return found.withColumn(text, F.when(F.size("spans") > 0, masked).otherwise(F.col(text)))
+    def masked(known: Column) -> Column:
+        def replace(acc: Column, span: Column) -> Column:
+            label = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
+            parts = F.concat(acc["parts"], F.array(cut(known["pieces"], acc["at"], span["start"]), label))
+            return F.struct(F.greatest(acc["at"], span["end"]).alias("at"),
+                            F.when(span["start"] >= acc["at"], parts).otherwise(acc["parts"]).alias("parts"))
+
+        def replace_all(acc: Column, group: Column) -> Column:
+            spans = F.slice(known["spans"], group * known["width"] + 1, known["width"])
+            return bind(F.aggregate(spans, F.struct(acc["at"].alias("at"), none.alias("parts")), replace), lambda new: F.struct(
+                new["at"].alias("at"), F.concat(acc["parts"], F.array(F.array_join(new["parts"], ""))).alias("parts")))
+
+        # Appending copies an array, so spans are taken in groups of about the square root of their number.
+        start = F.struct(F.lit(0).cast("bigint").alias("at"), none.alias("parts"))
+        return F.aggregate(F.sequence(F.lit(0), known["width"]), start, replace_all, lambda acc: F.concat(
+            F.array_join(acc["parts"], ""), cut(known["pieces"], acc["at"], known["length"])))
+
+    known = F.struct(pieces(F.col(text)).alias("pieces"), in_order.alias("spans"), F.length(text).cast("bigint").alias("length"),
+                     F.ceil(F.sqrt(F.size("spans"))).cast("int").alias("width"))
+    return found.withColumn(text, F.when(F.size("spans") > 0, bind(known, masked)).otherwise(F.col(text)))
 
 
 def _of_kinds(kinds: list[str]) -> Column:

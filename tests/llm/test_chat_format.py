@@ -54,3 +54,12 @@ def test_digests_of_stored_conversations(spark, small):
 
 def test_no_turns(spark):
     assert conversation_digests(spark.createDataFrame([], "conv_id int, turn int, role string, text string")).collect() == []
+
+
+def test_learnt_texts_of_a_long_conversation(spark):
+    """Turns made up for the test; some are longer than the pieces that texts are cut from."""
+    texts = ["é😀\\<|" * (i % 7) + "long " * (3000 * (i % 100 == 1)) + str(i) for i in range(600)]
+    turns = spark.createDataFrame([(1, i, ("user", "assistant")[i % 2], t) for i, t in enumerate(texts)],
+                                  "conv_id int, turn int, role string, text string")
+    learnt = format_conversations(turns).select(read_learnt(F.col("formatted"), F.col("loss_spans")).alias("texts")).first().texts
+    assert learnt == texts[1::2]

@@ -71,3 +71,11 @@ def test_stored_documents(spark, small):
         assert r.base_sha256 == hashlib.sha256(joined.encode()).hexdigest()
         assert [r.n_email, r.n_ip, r.n_card, r.n_phone] == [sum(s[0] == k for s in spans) for k in ("email", "ip", "card", "phone")]
         assert set(joined.split(",")) - {""} <= set(r.spans.split(","))
+
+
+def test_many_spans_are_masked(spark):
+    """Addresses made up for the test, in a text much longer than the pieces that it is cut from."""
+    gaps = ["é😀 " * (i % 40) + "or " for i in range(1500)]
+    text = "".join(f"{gap}w{i}@example.org " for i, gap in enumerate(gaps)) + "end" * 3000
+    docs = spark.createDataFrame([(1, text)], "doc_id int, text string")
+    assert mask_personal_data(find_personal_data(docs)).first().text == "".join(f"{gap}[EMAIL] " for gap in gaps) + "end" * 3000
