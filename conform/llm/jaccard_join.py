@@ -4,8 +4,8 @@ A document is the set of its distinct shingles. Two sets of Jaccard similarity t
 or more, of a and b shingles, differ in at most (a + b)(1 - t) / (1 + t) of them. So if the space of
 shingles is cut into more regions than that, both sets are the same in some region. The
 join's top level uses this: it leaves out sets that have fewer regions in common with
-others than any link needs. The rest are tied where they are equal in a region, and sets
-connected that way form a family.
+others than any link needs. The rest are tied where they are equal in a region, the most frequent
+regions apart that no link depends on, and sets connected that way form a family.
 
 Below it, each family gets a signature tree. Its nodes hold the combined bitmap of
 their sets' shingles and the range of the sets' sizes. The tree is walked against itself: a
@@ -230,6 +230,23 @@ def _connect(sets: DataFrame, keys: list[str], similarity: float) -> DataFrame:
     return together.select(*keys, "id", "known", "shingles").mapInArrow(walk, "a bigint, b bigint")
 
 
+def rarest_ties(keyed: DataFrame, least: DataFrame) -> DataFrame:
+    """(id, others): for sets that share enough keys with others, the smallest id of each key that can tie them.
+
+    ``keyed`` has a row (id, key) for each key of a set, and ``least`` (id, bit, least) how many keys with that last bit it has
+    in common with any set that it is linked to. Of the keys that two linked sets share, the one with the
+    fewest holders is thus never among the ``least`` - 1 most frequent shared keys of either. These are left out, so
+    a passage that many texts hold seldom ties them.
+    """
+    same = Window.partitionBy("key")
+    key = F.struct(F.count("*").over(same).alias("holders"), "key", F.min("id").over(same).alias("smallest"))
+    shared = keyed.select("id", F.col("key").bitwiseAND(F.lit(1)).cast("int").alias("bit"), key.alias("key")).where("key.holders > 1")
+    keys = shared.groupBy("id", "bit").agg(F.sort_array(F.collect_list("key")).alias("keys")).join(least, ["id", "bit"])
+    rarest = F.slice("keys", F.lit(1), F.size("keys") - F.col("least") + 1)
+    return keys.where(F.size("keys") >= F.col("least")).select(
+        "id", F.array_distinct(F.transform(rarest, lambda k: k["smallest"])).alias("others"))
+
+
 def join_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = 5, similarity: float = 0.8,
                  task_shingles: int = TASK_SHINGLES) -> DataFrame:
     """(doc_id, n_shingles, component_id): each document's class of near duplicates.
@@ -266,12 +283,8 @@ def join_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", le
     # they are tied to the smallest id of each region.
     single = named.join(few(equal.select(F.col("first").alias("id"))), "id", "left_semi")
     keyed = add_columns(single, "text", "keys array<bigint>", locate).select("id", F.explode("keys").alias("key"))
-    same = Window.partitionBy("key").orderBy("id")
-    shared = keyed.select("id", F.col("key").bitwiseAND(F.lit(1)).cast("int").alias("bit"), F.first("id").over(same).alias("smallest"),
-                          F.lead("id").over(same).alias("next")).where("smallest <> id or next is not null")
-    ties = shared.groupBy("id", "bit").agg(F.count("*").alias("common"), F.collect_set("smallest").alias("others"))
     least = signed.select("id", F.posexplode("least").alias("bit", "least")).groupBy("id", "bit").agg(F.min("least").alias("least"))
-    ties = written(ties.join(least, ["id", "bit"]).where("common >= least").select("id", "others"), "ties")
+    ties = written(rarest_ties(keyed, least), "ties")
     # A set's ties all move to the smallest of them: the sets of a large family then share a few ties.
     near = ties.select(F.explode(F.array_append("others", F.col("id"))).alias("a"), F.array_min("others").alias("b")).where("a <> b").distinct()
     families = smallest_reachable(near).select(F.col("node").alias("id"), F.col("component").alias("family"))

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from conform.llm.components import smallest_reachable
-from conform.llm.jaccard_join import document_classes, join_similar, keep_one_of_each, least_common, region_keys
+from conform.llm.jaccard_join import document_classes, join_similar, keep_one_of_each, least_common, rarest_ties, region_keys
 
 
 def brute_force(docs, length, similarity):
@@ -103,3 +103,12 @@ def test_linked_sets_have_the_promised_number_of_keys_in_common(similarity):
         odd = int((common & np.uint64(1)).sum())
         found = [len(common) - odd, odd]
         assert any(found[bit] >= max(least_common(a, similarity)[bit], least_common(b, similarity)[bit]) for bit in (0, 1))
+
+
+def test_frequent_keys_do_not_tie_sets_that_share_rarer_ones(spark):
+    """Three pairs of sets share two keys each, and all six one more; links need two keys in common."""
+    keys = [(i, key) for i in range(6) for key in (1000 + 4 * (i // 2), 1002 + 4 * (i // 2), 2000)]
+    keyed = spark.createDataFrame(keys + [(6, 2000), (6, 3000)], "id bigint, key bigint")
+    least = spark.createDataFrame([(i, 0, 2) for i in range(7)], "id bigint, bit int, least int")
+    ties = {r.id: r.others for r in rarest_ties(keyed, least).collect()}
+    assert ties == {i: [i - i % 2] for i in range(6)}
