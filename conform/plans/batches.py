@@ -22,6 +22,9 @@ from conform.plans.pipeline import conform_rows
 from conform.plans.spec import Rule, check_spec
 from conform.sources.tables import LAYOUT_COLUMNS, load_spec, read_table, spec_texts
 
+# Every batch scans the layout tables once, so a run over all landed files takes at most so many, unless a size is given.
+MOST_BATCHES = 8
+
 
 def spec_checks(spark: SparkSession, tables_dir: str) -> dict[int, tuple[str, list[Rule] | None, str | None]]:
     """{spec_id: (layout, rules or None, error)} for every spec."""
@@ -81,11 +84,11 @@ def conform_files(spark: SparkSession, tables_dir: str, files: DataFrame, out_ba
     for layout, columns in LAYOUT_COLUMNS.items():
         table = read_table(spark, tables_dir, layout)
         wanted = planned.where(F.col("layout") == layout).select(
-            F.col("file_name").alias("source_file"), F.col("status").alias("_status"),
-            F.when(F.col("status") == "ok", F.col("spec_id")).alias("_spec"))
+            F.col("file_name").alias("source_file"), F.when(F.col("status") == "ok", F.col("spec_id")).alias("_spec"))
         needed = sorted({r.source for sid, lay in pairs if lay == layout for r in checks[sid][1]})
-        narrow = table.select("source_file", keep_predicate(table, columns).alias("_kept"), *[col(c) for c in needed])
-        staged = narrow.join(wanted, "source_file").select("source_file", "_kept", *[col(c) for c in needed], "_spec")
+        # Only rows of the given files get the blank test.
+        staged = table.join(wanted, "source_file").select(
+            "source_file", keep_predicate(table, columns).alias("_kept"), *[col(c) for c in needed], "_spec")
         staged.write.partitionBy("_spec").parquet(f"{out_base}/staged/layout={layout}")
         back = spark.read.schema(staged.schema).parquet(f"{out_base}/staged/layout={layout}")
         counts.append(back.groupBy(F.col("source_file").alias("file_name")).agg(
@@ -121,10 +124,12 @@ def committed_files(spark: SparkSession, base: str) -> DataFrame | None:
     return None if record is None else record.drop("attempt")
 
 
-def conform_incrementally(spark: SparkSession, tables_dir: str, out_dir: str, batch_files: int = 16,
+def conform_incrementally(spark: SparkSession, tables_dir: str, out_dir: str, batch_files: int | None = None,
                           max_batches: int | None = None) -> DataFrame | None:
     """Conform pending rows-files in arrival order, ``batch_files`` per batch.
 
+    By default a batch takes 16 files, or an eighth of all landed ones if these are more.
+
     Each batch attempt writes its mapped rows into a fresh attempt folder,
     then appends its files, with that folder, to the commit record. Only
     folders named by the record are ever read, so an attempt stopped half
@@ -136,6 +141,7 @@ def conform_incrementally(spark: SparkSession, tables_dir: str, out_dir: str, ba
     import uuid
 
     checkpoint_root(spark)
+    size = batch_files or max(16, -(-rows_files(spark, tables_dir).count() // MOST_BATCHES))
     done = 0
     while max_batches is None or done < max_batches:
         committed = committed_files(spark, out_dir)
@@ -144,10 +150,9 @@ def conform_incrementally(spark: SparkSession, tables_dir: str, out_dir: str, ba
         if committed is not None:
             pending = pending.join(committed.select("file_name"), "file_name", "left_anti")
             batch_id = committed.agg(F.max("batch_id")).first()[0] + 1
-        names = [r.file_name for r in pending.orderBy("arrived_at", "file_name").limit(batch_files).collect()]
-        if not names:
+        if pending.isEmpty():
             break
-        files = rows_files(spark, tables_dir).where(F.col("file_name").isin(names))
+        files = pending.orderBy("arrived_at", "file_name").limit(size)
         attempt = f"{out_dir}/batches/batch={batch_id:06d}/attempt={uuid.uuid4().hex[:12]}"
         result = conform_files(spark, tables_dir, files, attempt)
         # One file in a folder of its own: a stop leaves either the whole record or nothing that is read.
@@ -174,7 +179,7 @@ def committed_mapped(spark: SparkSession, out_dir: str, spec_id: int) -> DataFra
 
 
 def conform_restart_resume(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                           batch_files: int = 16) -> DataFrame:
+                           batch_files: int | None = None) -> DataFrame:
     """Run the incremental conform job to the end; return the final commit record."""
     base = output_dir(spark, "conform_restart_resume", out_dir)
     record = conform_incrementally(spark, tables_dir, base, batch_files)

@@ -117,3 +117,14 @@ def test_files_without_a_usable_spec_are_rejected(spark, small):
     planned, _ = file_plan(spark, small, spark.createDataFrame(rows, "file_name string, layout string, spec_id bigint"))
     got = {r.file_name: (r.status, r.reason is None) for r in planned.collect()}
     assert got == {"a": ("ok", True), **dict.fromkeys("bcde", ("rejected", False))}
+
+
+def test_batches_grow_with_the_number_of_files(spark, small, scratch):
+    """A made-up manifest of 400 files, none of which has rows: the first of at most eight batches takes 50."""
+    for name in ("people", "catalogue", "mapping_specs"):
+        spark.read.parquet(f"{small}/{name}.parquet").write.parquet(f"{scratch}/{name}.parquet")
+    one = spark.read.parquet(f"{small}/file_manifest.parquet").where("stored_as = 'rows'").limit(1)
+    files = one.drop("file_name").crossJoin(spark.range(400).select(F.format_string("made-up-%03d", "id").alias("file_name")))
+    files.write.parquet(f"{scratch}/file_manifest.parquet")
+    record = conform_incrementally(spark, scratch, f"{scratch}/inc", max_batches=1)
+    assert sorted(r.file_name for r in record.collect()) == [f"made-up-{i:03d}" for i in range(50)]
