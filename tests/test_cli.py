@@ -63,6 +63,6 @@ def test_many_files_get_the_reports_of_single_runs_in_as_few_jobs_as_one(spark,
     for name in ("1", "2", "3"):
         single = run_pipeline(spark, f"{scratch}/many/csv/key={name}", texts[name][1], f"{scratch}/single/{name}")
         assert [got[name]] == [tuple(r) for r in single.collect()]
-        written = [spark.read.text(p).first().value for p in (f"{scratch}/single/{name}", f"{scratch}/many/out/report/key={name}")]
+        written = [json.loads(spark.read.text(p, wholetext=True).first().value) for p in (f"{scratch}/single/{name}", f"{scratch}/many/out/report/key={name}")]
         assert written[0] == written[1]
     assert jobs["many"] <= jobs["one"] + 3
