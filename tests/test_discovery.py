@@ -4,6 +4,7 @@ import random
 from collections import Counter, defaultdict
 
 import duckdb
+import numpy as np
 import pytest
 
 from conform.operators import dependencies
@@ -23,10 +24,12 @@ def fewest_violations(rows, i, j):
     return sum(sizes), sum(sizes) - sum(max(g.values()) for g in groups.values())
 
 
+@pytest.mark.parametrize("frequent", [0.001, 0.02, 0.1, 1.0])
 @pytest.mark.parametrize("block_rows", [50, 32_768])
-def test_dependencies_of_made_up_rows(spark, monkeypatch, block_rows):
+def test_dependencies_of_made_up_rows(spark, monkeypatch, block_rows, frequent):
     """Made-up columns: a key, one that repeats, a derived, a nearly derived, a constant, a random and an empty one."""
     monkeypatch.setattr(dependencies, "BLOCK_ROWS", block_rows)
+    monkeypatch.setattr(dependencies, "FREQUENT", frequent)
     rng, rows = random.Random(6), []
     for n in range(400):
         group = rng.choice([None, *range(30)] + [7] * 15)
@@ -45,6 +48,17 @@ def test_dependencies_of_made_up_rows(spark, monkeypatch, block_rows):
                 assert got[a, b] == (n, violations, 1 - violations / n if n else None), (a, b)
 
 
+def test_tasks_hand_on_little_more_than_the_rows():
+    """Made-up rows of 200 products, each in 50 exports, with 20 columns that follow from the product."""
+    product = np.random.default_rng(4).integers(-(2**62), 2**62, (20, 200))
+    block = np.repeat(product, 50, axis=1)
+    frequent = [np.array([dependencies.NULL])] * 20
+    sent = [*dependencies._deal(block, frequent, dict.fromkeys(range(20), 4)),
+            *dependencies._frequent_pairs(block, frequent, [(i, j) for i in range(20) for j in range(i)])]
+    # One row for each pair of values and of columns would be 20 * 19 * 200 * 28 bytes.
+    assert sum(b.nbytes for b in sent) < block.nbytes
+
+
 def test_dependencies_without_rows(spark):
     got = column_dependencies(spark.createDataFrame([], "a int, b string")).collect()
     assert sorted(tuple(r) for r in got) == [("a", "b", 0, 0, None), ("b", "a", 0, 0, None)]
