@@ -6,18 +6,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def word_shingles(text: Column, size: int = 3) -> Column:
-    """Distinct runs of ``size`` consecutive words (letters or digits), lower-cased.
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)
 
-    Built from ``size`` shifted slices of the word array zipped together, so
-    each text is tokenised a fixed number of times (a lambda that indexed
-    into the tokenised text would tokenise it again for every position).
+
+def word_shingles(words: Column, size: int = 3) -> Column:
+    """Distinct runs of ``size`` consecutive ``words``, of which there must be as many.
+
+    ``words`` should be a column, not an expression: it is read several times, and each
+    time would split the text again. The runs come from ``size`` shifted slices zipped together.
     """
-    words = F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)
     count = F.size(words) - (size - 1)
-    shifted = [F.slice(words, k + 1, F.greatest(count, F.lit(1))) for k in range(size)]
-    grams = F.transform(F.arrays_zip(*shifted), lambda z: F.concat_ws(" ", *[z[str(k)] for k in range(size)]))
-    return F.when(count >= 1, F.array_distinct(grams)).otherwise(F.array().cast("array<string>"))
+    shifted = [F.slice(words, k + 1, count) for k in range(size)]
+    return F.array_distinct(F.transform(F.arrays_zip(*shifted), lambda z: F.concat_ws(" ", *[z[str(k)] for k in range(size)])))
+
+
+def shingle_sets(docs: DataFrame) -> DataFrame:
+    """``(doc_id, shingles)`` of the documents ``(doc_id, text)`` with three words or more."""
+    # These are found without splitting texts, so that each is split only once.
+    long_enough = F.lower("text").rlike(r"[\p{L}\p{N}][^\p{L}\p{N}]+[\p{L}\p{N}]+[^\p{L}\p{N}]+[\p{L}\p{N}]")
+    words = docs.where(long_enough).select("doc_id", _words(F.col("text")).alias("words"))
+    return words.select("doc_id", word_shingles(F.col("words")).alias("shingles"))
 
 
 def near_duplicate_pairs(docs: DataFrame, min_similarity: float = 0.7, bands: int = 8,
@@ -37,8 +46,7 @@ def near_duplicate_pairs(docs: DataFrame, min_similarity: float = 0.7, bands: in
     from pyspark.ml.feature import HashingTF, MinHashLSH
     from pyspark.ml.functions import vector_to_array
 
-    sets = (docs.select(F.col("doc_id"), word_shingles(F.col("text")).alias("shingles"))
-            .where(F.size("shingles") > 0))
+    sets = shingle_sets(docs)
     featurized = HashingTF(inputCol="shingles", outputCol="features", numFeatures=1 << 22, binary=True).transform(sets)
     model = MinHashLSH(inputCol="features", outputCol="hashes", numHashTables=bands * rows_per_band, seed=7)
     hashed = model.fit(featurized).transform(featurized)

@@ -5,7 +5,7 @@ import json
 import random
 import re
 
-from conform.operators.similarity import near_duplicate_pairs
+from conform.operators.similarity import near_duplicate_pairs, shingle_sets
 
 
 def shingles(text):
@@ -13,6 +13,13 @@ def shingles(text):
     return {" ".join(words[i:i + 3]) for i in range(len(words) - 2)}
 
 
+def test_shingles_of_short_and_odd_texts(spark):
+    texts = ["", None, "one two", "  One, two; THREE ", "a b c d a b c", "x-1 é", "İ a"]
+    sets = shingle_sets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id: set(r.shingles) for r in sets.collect()} == {
+        3: {"one two three"}, 4: {"a b c", "b c d", "c d a", "d a b"}, 5: {"x 1 é"}}
+
+
 def test_near_duplicates_recall_and_precision(spark):
     rng = random.Random(11)
     vocab = [f"w{i}" for i in range(300)]

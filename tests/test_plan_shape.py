@@ -5,6 +5,7 @@ import io
 
 from conform.operators.clean import drop_blank_rows
 from conform.operators.profile import profile_columns
+from conform.operators.similarity import shingle_sets
 from conform.sources.tables import CATALOGUE_COLUMNS
 
 
@@ -30,3 +31,8 @@ def test_mapping_prunes_columns_and_pushes_filters(spark, medium):
     plan = plan_of(people.where(people.source_file.isNotNull()).select("name"))
     assert "ReadSchema: struct<name:string,source_file:string>" in plan
     assert "PushedFilters: [IsNotNull(source_file)]" in plan
+
+
+def test_texts_are_split_once_for_shingles(spark):
+    plan = plan_of(shingle_sets(spark.createDataFrame([(1, "one two three")], "doc_id long, text string")))
+    assert plan.count("regexp_extract_all(") == 1
