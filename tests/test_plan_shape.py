@@ -5,6 +5,7 @@ import io
 
 from conform.operators.clean import drop_blank_rows
 from conform.operators.profile import profile_columns
+from conform.operators.report import profile_report
 from conform.operators.similarity import shingle_sets
 from conform.sources.tables import CATALOGUE_COLUMNS
 
@@ -36,3 +37,8 @@ def test_mapping_prunes_columns_and_pushes_filters(spark, medium):
 def test_texts_are_split_once_for_shingles(spark):
     plan = plan_of(shingle_sets(spark.createDataFrame([(1, "one two three")], "doc_id long, text string")))
     assert plan.count("regexp_extract_all(") == 1
+
+
+def test_reports_of_groups_broadcast_nothing(spark):
+    freq = spark.createDataFrame([("f", "c", "x", 2)], "file string, column_name string, value string, value_count long")
+    assert "Broadcast" not in plan_of(profile_report(freq, ["b", "c"], by=["file"]))
