@@ -27,6 +27,12 @@ BATCH = 48
 # Each query in the second half sees the ids up to its own place, across both halves.
 SEEN = (np.arange(2 * HALF)[None] <= np.arange(HALF)[:, None] + HALF).astype(np.float32)
 
+# Where the numbers of each class's embedding lie in the table of them all.
+PLACES = np.arange((CLASSES + 1) * WIDTH).reshape(-1, WIDTH)
+
+# A row for each group, with a 1 in its own column.
+ONE_GROUP = np.eye(GROUPS, dtype=np.float32)
+
 # Scores are kept within these bounds either way, so that their exponentials stay finite and above 0.
 STEEPEST = 60
 
@@ -107,7 +113,7 @@ class AttentionModel:
         for i in range(0, len(before) - 1, TOGETHER):
             state = self._predict(before[i:i + TOGETHER + 1])
             rows = slice(i + 1, i + 1 + len(state) // HALF)
-            group, member = np.divmod(np.minimum(classes[rows].ravel(), CLASSES - 1), MEMBERS)
+            group, member = _group_and_member(classes[rows].ravel())
             chosen, shares = _log_shares(self._group_scores(state), group)
             within, _ = _log_shares(self._member_scores(state * self.weights["gate"].take(group, axis=0), group), member)
             logs[rows] = (chosen + within).reshape(-1, HALF)
@@ -160,14 +166,15 @@ class AttentionModel:
         seen = w["embed"].take(before, axis=0)
         across = np.ascontiguousarray(seen.transpose(0, 2, 1))
         state, query, heat, gathered = self._attend(seen, across)
-        real = target < CLASSES
-        group, member = np.divmod(np.minimum(target, CLASSES - 1), MEMBERS)
-        gate = w["gate"].take(group, axis=0)
+        real = (target < CLASSES).astype(state.dtype)
+        # A NumPy integer as the divisor would make this double precision, and everything after it slower.
+        part = real / max(int(np.count_nonzero(real)), 1)
+        group, member = _group_and_member(target)
+        in_group, gate = ONE_GROUP.take(group, axis=0), w["gate"].take(group, axis=0)
         gated = state * gate
-        coarse, wrong_group = _loss(self._group_scores(state), group, real)
-        fine, wrong_member = _loss(self._member_scores(gated, group), member, real)
+        coarse, wrong_group = _loss(self._group_scores(state), group, part)
+        fine, wrong_member = _loss(self._member_scores(gated, group), member, part)
         d_gated = wrong_member.T @ w["member"].T
-        in_group = (np.arange(GROUPS)[:, None] == group).astype(state.dtype)
         d_state = wrong_group.T @ w["group"].T + d_gated * gate
         d_gathered = d_state @ w["value"].T
         d_heat = d_gathered.reshape(query.shape) @ across
@@ -175,15 +182,21 @@ class AttentionModel:
         d_heat -= ((gathered * d_gathered) @ np.ones((WIDTH, 1), state.dtype)).reshape(-1, HALF, 1)
         d_heat *= heat
         d_query = (d_heat @ seen).reshape(-1, WIDTH)
-        both = np.concatenate([heat, d_heat], axis=1).transpose(0, 2, 1)
-        d_seen = np.ascontiguousarray(both) @ np.concatenate([d_gathered.reshape(query.shape), query], axis=1)
+        d_seen = heat.transpose(0, 2, 1) @ d_gathered.reshape(query.shape)
+        d_seen += d_heat.transpose(0, 2, 1) @ query
         d_seen[:, HALF:] += (d_state + d_query @ (w["match"].T * WIDTH**-0.5)).reshape(query.shape)
-        places = before.reshape(-1, 1) * WIDTH + np.arange(WIDTH)
-        embed = np.bincount(places.ravel(), d_seen.ravel(), w["embed"].size).reshape(w["embed"].shape).astype(seen.dtype)
+        embed = np.bincount(PLACES.take(before, axis=0).ravel(), d_seen.ravel(), w["embed"].size).reshape(w["embed"].shape).astype(seen.dtype)
         return coarse + fine, {
             "embed": embed, "match": seen[:, HALF:].reshape(-1, WIDTH).T @ d_query * WIDTH**-0.5, "value": gathered.T @ d_state,
-            "place": d_heat.sum(axis=0), "group": state.T @ wrong_group.T, "group_bias": wrong_group.sum(axis=1),
-            "gate": in_group @ (d_gated * state), "member": gated.T @ wrong_member.T, "member_bias": in_group @ wrong_member.T}
+            "place": d_heat.sum(axis=0), "group": (wrong_group @ state).T, "group_bias": wrong_group.sum(axis=1),
+            "gate": in_group.T @ (d_gated * state), "member": (wrong_member @ gated).T, "member_bias": (wrong_member @ in_group).T}
+
+
+def _group_and_member(classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each class's group, and its number in this group; places without a class count as the last one."""
+    known = np.minimum(classes, CLASSES - 1)
+    group = known // MEMBERS
+    return group, known - group * MEMBERS
 
 
 def _exp(scores: np.ndarray) -> None:
@@ -195,13 +208,17 @@ def _log_shares(scores: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, np.nda
     """The logarithm of each column's share at ``own``, and all shares."""
     _exp(scores)
     scores /= scores.sum(axis=0)
-    return np.log(scores[own, np.arange(len(own))]), scores
+    return np.log(scores.take(_flat(own))), scores
+
+
+def _flat(own: np.ndarray) -> np.ndarray:
+    """Where row ``own`` of each column lies in a table that is read row by row."""
+    return own * len(own) + np.arange(len(own))
 
 
-def _loss(scores: np.ndarray, own: np.ndarray, real: np.ndarray) -> tuple[float, np.ndarray]:
-    """Mean loss over the ``real`` columns, and its slope in every score: shares less 1 for the right one; 0 in other columns."""
+def _loss(scores: np.ndarray, own: np.ndarray, part: np.ndarray) -> tuple[float, np.ndarray]:
+    """Loss over all columns, each weighted by its ``part``, and its slope in every score: shares less 1 for the right one."""
     logs, slopes = _log_shares(scores, own)
-    slopes[own, np.arange(len(own))] -= 1
-    part = real.astype(slopes.dtype) / max(np.count_nonzero(real), 1)
+    slopes.reshape(-1)[_flat(own)] -= 1
     slopes *= part
     return -float(logs @ part), slopes

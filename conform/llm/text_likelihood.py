@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from conform.llm.attention import AttentionModel
 from conform.llm.byte_pairs import Vocabulary
-from conform.llm.words import blocks, mix
+from conform.llm.words import NOT_SPACE, blocks, distinct, mix, split_words
 from conform.plans.output import materialize, output_dir
 from conform.sources.tables import read_table
 
@@ -32,8 +32,8 @@ ADDED = 0.1
 # A task counts so many words before it hands on their sums.
 COUNTED_TOGETHER = 2_000_000
 
-# A task remembers the ids of about so many words, which takes some 50 MB.
-KNOWN_WORDS = 300_000
+# A task remembers the ids of words in so many slots, and starts anew after so many ids; both take some 40 MB.
+SLOTS, KNOWN_IDS = 1 << 20, 4_000_000
 
 # Times that the tasks' parameters are averaged; ids that a task learns from in between, at least, so that it gets
 # somewhere; ids to learn from in all, for which the texts of a small corpus are repeated.
@@ -49,33 +49,56 @@ class Subwords:
     def __init__(self, vocabulary: Vocabulary) -> None:
         self.vocabulary = vocabulary
         begins = [token is not None and token[:1] == b" " for token in vocabulary.tokens().to_pylist()]
-        self.end = np.uint32(len(begins)).astype("<u4").tobytes()
         self.opens = np.array([*begins, True])
-        self.known: dict[bytes, bytes] = {}
-
-    def encode(self, texts: list[list[bytes]]) -> list[bytes]:
-        """The packed ids of every text's words and an end. Words met before are looked up."""
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        flat = [word for words in texts for word in words]
-        packed = list(map(self.known.get, flat))
-        missing = [i for i, ids in enumerate(packed) if ids is None]
-        self._learn(list({flat[i] for i in missing}))
-        for i in missing:
-            packed[i] = self.known[flat[i]]
-        ends = np.cumsum([0, *map(len, texts)]).tolist()
-        return [b"".join(packed[a:b]) + self.end for a, b in zip(ends, ends[1:])]
-
-    def _learn(self, new: list[bytes]) -> None:
-        if not new:
-            return
+        self.used = 0
+
+    def _forget(self) -> None:
+        """Start with no known words. ``ids`` holds those of all known words, behind the end's own one; a word's slot says where."""
+        self.ids, self.used = np.array([len(self.opens) - 1], "<u4"), 1
+        self.hashes, self.places, self.sizes = np.zeros(SLOTS, np.uint64), np.zeros(SLOTS, np.int32), np.zeros(SLOTS, np.int32)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
+        """Every text's number of words, and the packed ids of these words and an end.
+
+        Each distinct word is looked up once by its hash, and encoded if its slot holds another one.
+        """
+        if not 0 < self.used <= KNOWN_IDS:
+            self._forget()
+        words = split_words(texts, NOT_SPACE)
+        order, begins = distinct(words.hashes)
+        examples = order[begins]
+        hashes = words.hashes[examples]
+        slots = (hashes % SLOTS).astype(np.int64)
+        places, sizes = self.places[slots], self.sizes[slots]
+        new = np.flatnonzero((self.hashes[slots] != hashes) | (sizes == 0))
+        if len(new):
+            data, at = words.data.tobytes(), examples[new]
+            places[new], sizes[new] = self._learn([data[a:b] for a, b in zip(words.starts[at].tolist(), words.ends[at].tolist())])
+            # Of new words that share a slot, each of these assignments keeps the last.
+            self.hashes[slots[new]], self.places[slots[new]], self.sizes[slots[new]] = hashes[new], places[new], sizes[new]
+
+        # The end is one more word after each text's own ones.
+        which = np.full(len(order) + len(texts), len(begins))
+        which[order + words.owners()[order]] = np.repeat(np.arange(len(begins)), np.diff(begins, append=len(order)))
+        lengths = np.append(sizes, 1)[which]
+        until = np.cumsum(lengths, dtype=np.int64)
+        ids = self.ids[np.repeat(np.append(places, 0)[which] - until + lengths, lengths) + np.arange(until[-1])]
+        offsets = np.append(0, until[words.first[1:] + np.arange(len(texts))] * 4).astype(np.int32)
+        return words.counts, pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
+
+    def _learn(self, new: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Add the words' ids; where each word's begin, and how many they are."""
         ids = self._ids(b" " + b" ".join(new))
         starts = np.flatnonzero(self.opens[ids])
         if len(starts) != len(new):  # a vocabulary may have tokens that reach from one word into the next
             alone = [self._ids(b" " + word) for word in new]
             starts, ids = np.cumsum([0, *map(len, alone)])[:-1], np.concatenate(alone)
-        packed, ends = ids.tobytes(), [*(starts * 4).tolist(), len(ids) * 4]
-        self.known.update((word, packed[a:b]) for word, a, b in zip(new, ends, ends[1:]))
+        if self.used + len(ids) > len(self.ids):
+            self.ids = np.append(self.ids[:self.used], np.empty(self.used + 2 * len(ids), "<u4"))
+        places = self.used + starts
+        self.ids[self.used:self.used + len(ids)] = ids
+        self.used += len(ids)
+        return places, np.diff(starts, append=len(ids))
 
     def _ids(self, text: bytes) -> np.ndarray:
         return self.vocabulary.encode(pa.array([text.decode()], pa.string())).values.to_numpy().astype("<u4")
@@ -89,7 +112,7 @@ class Block:
         self.ids = np.frombuffer(b"".join(texts), "<u4").astype(np.int64)
         self.sizes = np.array([len(t) // 4 for t in texts])
         self.starts = np.flatnonzero(opens[self.ids])
-        place = np.arange(len(self.ids)) - np.repeat(self.starts, np.diff([*self.starts, len(self.ids)]))
+        place = np.arange(len(self.ids)) - np.repeat(self.starts, np.diff(self.starts, append=len(self.ids)))
         self.keys = np.add.reduceat(mix(self.ids + (place << 32) + 1), self.starts).view(np.int64)
         self.firsts = self.ids[self.starts]
         self.texts = np.searchsorted(np.cumsum(self.sizes), self.starts, side="right")
@@ -101,10 +124,9 @@ def _encode(docs: DataFrame, subwords: Subwords) -> DataFrame:
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, "text"):
-            words = [(text or "").encode().lower().split() for text in batch["text"].to_pylist()]
+            n_words, ids = known.value.encode(batch["text"])
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["held_out"], pa.array([len(w) + 1 for w in words], pa.int64()),
-                 pa.array(known.value.encode(words), pa.binary())], ["doc_id", "held_out", "n_tokens", "ids"])
+                [batch["doc_id"], batch["held_out"], pa.array(n_words + 1, pa.int64()), ids], ["doc_id", "held_out", "n_tokens", "ids"])
 
     return docs.mapInArrow(encode, "doc_id bigint, held_out boolean, n_tokens bigint, ids binary")
 
@@ -117,8 +139,9 @@ def _count(encoded: DataFrame, opens: np.ndarray) -> DataFrame:
 
         def words() -> pa.RecordBatch:
             keys, firsts = (np.concatenate([w[i] for w in waiting]) if waiting else np.zeros(0, np.int64) for i in (0, 1))
-            keys, at, n = np.unique(keys, return_index=True, return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(np.ones(len(keys), bool)), pa.array(keys), pa.array(firsts[at]), pa.array(n)], names)
+            order, begins = distinct(keys)
+            at, n = order[begins], np.diff(begins, append=len(keys))
+            return pa.RecordBatch.from_arrays([pa.array(np.ones(len(at), bool)), pa.array(keys[at]), pa.array(firsts[at]), pa.array(n)], names)
 
         for batch in blocks(batches, "ids"):
             block = Block(batch["ids"], opens)
@@ -190,7 +213,7 @@ def score_texts(docs: DataFrame, held_out: Column, vocabulary: Vocabulary, doc_i
     rare = len(fits) < len(sizes)
     common = words.where(F.floor(F.log2("n")) >= (fits[-1]["power"] if fits else 64)).select("key", "n").toArrow()
     order = np.argsort(common["key"].to_numpy())
-    total, distinct = int(begun.sum()), sum(r["count"] for r in sizes)
+    total, n_distinct = int(begun.sum()), sum(r["count"] for r in sizes)
 
     model = AttentionModel(ids, opens)
     _train(model, learnt, int(ids.sum()))
@@ -206,7 +229,11 @@ def score_texts(docs: DataFrame, held_out: Column, vocabulary: Vocabulary, doc_i
             after = np.append(begins[block.starts[1:]], 0.0)
             spelt = (np.add.reduceat(logs, block.starts) - begins[block.starts] + np.where(ends, 0.0, after)) / np.log(10)
             share = COUNTED * np.exp(first) / np.maximum(begun[block.firsts], 1)
-            at = np.minimum(np.searchsorted(keys, block.keys), max(len(keys) - 1, 0))
+            # Distinct words in order are found much faster than all words as they come.
+            order, each = distinct(block.keys)
+            at = np.empty(len(order), np.int64)
+            at[order] = np.repeat(np.searchsorted(keys, block.keys[order[each]]), np.diff(each, append=len(order)))
+            at = np.minimum(at, max(len(keys) - 1, 0))
             found = keys[at] == block.keys if len(keys) else np.zeros(len(at), bool)
             n = np.where(found, numbers[at], 0) if len(keys) else np.zeros(len(at))
             done = found | (not rare)
@@ -225,7 +252,7 @@ def score_texts(docs: DataFrame, held_out: Column, vocabulary: Vocabulary, doc_i
                "rest array<struct<key: bigint, share: double, spelt: double>>")
     if rare:
         scored = _with_rare_words(materialize(scored, output_dir(spark, "common-words")), words.select("key", "n"))
-    unit = float(np.log10(total + ADDED * (distinct + 1)))
+    unit = float(np.log10(total + ADDED * (n_distinct + 1)))
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(total).cast("bigint").alias("train_tokens"),
                          (F.col("counted") - F.col("n_tokens") * unit).alias("base_score"), "score")
 

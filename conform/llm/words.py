@@ -61,6 +61,13 @@ def _power_table(base: int, n: int) -> np.ndarray:
     return table[:n]
 
 
+def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order that brings equal keys together, and where each distinct key begins in it."""
+    order = np.argsort(keys)
+    in_order = keys[order]
+    return order, np.flatnonzero(np.append(True, in_order[1:] != in_order[:-1])[:len(keys)])
+
+
 @dataclass
 class Words:
     """Words of a block of texts, in order.

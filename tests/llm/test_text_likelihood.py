@@ -6,9 +6,11 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from conform.llm import text_likelihood
 from conform.llm.attention import CLASSES, HALF, MEMBERS, WIDTH, AttentionModel
 from conform.llm.byte_pairs import Vocabulary
 from conform.llm.text_likelihood import document_likelihood, score_texts
@@ -46,6 +48,22 @@ def test_plain_scores_and_better_ones(spark, broadcast_words):
     assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
 
 
+@pytest.mark.parametrize("slots, ids", [(4, 4_000_000), (1 << 20, 50)])
+def test_words_are_encoded_each_alone(monkeypatch, slots, ids):
+    """Also when many words share a slot, and when the known ones are forgotten between blocks."""
+    monkeypatch.setattr(text_likelihood, "SLOTS", slots)
+    monkeypatch.setattr(text_likelihood, "KNOWN_IDS", ids)
+    subwords, rng = text_likelihood.Subwords(VOCABULARY), random.Random(4)
+    names = ["House,", "ÄRGER", "a\x85b", "it's", "zu\u00a0viel", "1234567", *(f"word{i}" for i in range(40))]
+    for _ in range(5):
+        texts = [None, "", " \n", *(rng.choice(" \t\n").join(rng.choices(names, k=rng.randint(1, 30))) for _ in range(20))]
+        n_words, packed = subwords.encode(pa.array(texts))
+        words = [(text or "").encode().lower().split() for text in texts]
+        alone = [[i for w in ws for i in VOCABULARY.encode(pa.array([" " + w.decode()]))[0].as_py()] for ws in words]
+        assert n_words.tolist() == [len(ws) for ws in words]
+        assert [np.frombuffer(x, "<u4").tolist() for x in packed.to_pylist()] == [[*x, len(subwords.opens) - 1] for x in alone]
+
+
 def test_all_of_a_long_text_is_learnt(spark):
     """Made-up words, each with one of two others after it: what follows which takes many examples to learn."""
     rng = random.Random(8)
