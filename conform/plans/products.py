dangling_parent_refs: clean the catalogue once instead of four times

Symptom: Looking up parent references read the whole catalogue and ran the blank test over its 51 columns four times.
Evidence: Over 0.10 GB, four stages each read all 400,000 rows: 1,600,000 rows read, 348 task seconds and 260 JVM CPU seconds a GB.
Fix: One scan counts each combination of product id, SKU and parent and writes it; ids, SKUs and references are looked up from there, and two anti joins in a row replace a union of two.
Effect: at 1 GB of input CPU 760 -> 308 s, shuffle 0.06 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 3.81 -> 0.98 GB, longest task 26 -> 20 s, peak JVM execution memory of a task 120 -> 297 MB; at 6 GB of input CPU 2056 -> 771 s, shuffle 0.37 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 22.71 -> 5.84 GB, longest task 20 -> 23 s, peak JVM execution memory of a task 285 -> 176 MB; with hot keys, at 1 GB of input CPU 628 -> 552 s, shuffle 0.06 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 3.80 -> 0.98 GB, longest task 19 -> 32 s, peak JVM execution memory of a task 122 -> 295 MB.

@@ -20,7 +20,7 @@ from conform.functions.convert import decimal_rule, integer_rule
 from conform.operators.clean import drop_blank_rows
 from conform.operators.ordered import lag_in_order, latest_per_key, running_count_in_order
 from conform.plans.audits import utc_day
-from conform.plans.output import checkpoint_root, output_dir
+from conform.plans.output import checkpoint_root, materialize, output_dir
 from conform.plans.pipeline import conform_rows
 from conform.sources.tables import CATALOGUE_COLUMNS, load_spec, read_table
 
@@ -193,17 +193,22 @@ def parent_target(parent: Column) -> tuple[Column, Column]:
 
 
 def dangling_parent_refs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Parent references that name no product, by id or by SKU."""
-    products = clean_products(spark, tables_dir)
+    """Parent references that name no product, by id or by SKU.
+
+    The blank rule reads every catalogue column, so it runs once: what the exports say of ids, SKUs and
+    parents, without its repeats, is written and looked up from there.
+    """
+    products = clean_products(spark, tables_dir).groupBy("product_id", sku_key(F.col("sku")).alias("ref_sku"), "parent")
+    products = materialize(products.agg(F.count(F.lit(1)).alias("rows")), output_dir(spark, "dangling_parent_refs"))
     ids = products.where(F.col("product_id").isNotNull()).select(F.col("product_id").alias("ref_id")).distinct()
-    skus = products.where(F.col("sku").isNotNull()).select(sku_key(F.col("sku")).alias("ref_sku")).distinct()
+    skus = products.where(F.col("ref_sku").isNotNull()).select("ref_sku").distinct()
     refs = (products.where(F.col("parent").isNotNull() & F.col("product_id").isNotNull())
-            .groupBy("product_id", F.col("parent").alias("parent_ref")).agg(F.count(F.lit(1)).alias("rows")))
+            .groupBy("product_id", F.col("parent").alias("parent_ref")).agg(F.sum("rows").alias("rows")))
     by_id, by_sku = parent_target(F.col("parent_ref"))
     refs = refs.withColumn("ref_id", by_id).withColumn("ref_sku", by_sku)
-    id_refs = refs.where(F.col("ref_id").isNotNull() | F.col("parent_ref").rlike(PARENT_ID)).join(ids, "ref_id", "left_anti")
-    sku_refs = refs.where(F.col("ref_sku").isNotNull()).join(skus, "ref_sku", "left_anti")
-    return id_refs.unionByName(sku_refs).select("product_id", "parent_ref", "rows")
+    # A reference has one of the two keys at most, and a NULL key matches nothing.
+    dangling = refs.join(ids, "ref_id", "left_anti").join(skus, "ref_sku", "left_anti")
+    return dangling.select("product_id", "parent_ref", "rows")
 
 
 def latest_products(spark: SparkSession, tables_dir: str, payload: list[str]) -> DataFrame:

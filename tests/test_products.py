@@ -5,8 +5,10 @@ import datetime as dt
 from conform.plans.products import (
     catalogue_as_of_snapshot,
     catalogue_latest_upsert,
+    dangling_parent_refs,
     price_change_events,
 )
+from conform.sources.tables import CATALOGUE_COLUMNS
 
 
 def rows_of(df):
@@ -52,3 +54,16 @@ def test_extending_history_equals_full_build(spark, small, scratch):
     stored.write.parquet(f"{scratch}/stored")
     extended = extend_history(spark.read.parquet(f"{scratch}/stored"), rows, later)
     assert rows_of(extended) == rows_of(change_history(rows, HISTORY_TRACKED))
+
+
+def test_parent_references_are_looked_up_without_reading_the_catalogue_again(spark, scratch):
+    """Products made up for the test: repeated rows, NULLs, a blank cell, and numbers beyond any product id."""
+    rows = [("1", " Mug ", "id:2"), ("1", "mug", "id:2"), ("1", "MUG", "id:3"), (" 2", None, "mUg "), ("2.0", "cup", "pot"),
+            ("2", "cup", "pot"), ("x", "jug", "id:9"), (None, "lid", None), ("4", "", "id:1"), ("5", "pan", "id:4"),
+            ("5", "pan", "LID"), ("5", "pan", "jug"), ("6", None, "id:99999999999999999999"), ("6", None, None)]
+    made_up = spark.createDataFrame(rows, "id string, sku string, parent string")
+    made_up.selectExpr(*[c if c in made_up.columns else f"cast(null as string) as {c}" for c in CATALOGUE_COLUMNS]) \
+        .write.parquet(f"{scratch}/catalogue.parquet")
+    dangling = dangling_parent_refs(spark, scratch)
+    assert not [f for f in dangling.inputFiles() if "catalogue.parquet" in f]
+    assert rows_of(dangling) == [(1, "id:3", 1), (2, "pot", 2), (5, "id:4", 1), (6, "id:99999999999999999999", 1)]
