conform_restart_resume: scan people and catalogue once a run, not once a batch

Symptom: Every batch of an incremental run scanned both layout tables in full to find the rows of its own files.
Evidence: Spark's event log over 744 landed files (8 batches, 400,000 catalogue rows): 8,193,240 rows read, 283 stages, 60.6 s of JVM CPU. the profiler did not finish this query within the 5 minutes left to it, so there are no figures of it.
Fix: The files of all batches are listed first and their rows staged by one scan of each table, partitioned by batch and spec; each batch maps and commits its own partition as before, and a restart stages what isn't committed yet.
Effect: at 1 GB of input CPU 1326 -> 661 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 8.34 -> 1.22 GB, longest task 10 -> 17 s, peak JVM execution memory of a task 109 -> 176 MB; at 6 GB of input CPU 3467 -> 1734 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 49.58 -> 7.12 GB, longest task 18 -> 22 s, peak JVM execution memory of a task 143 -> 370 MB; with hot keys, at 1 GB of input CPU 1416 -> 785 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 8.32 -> 1.21 GB, longest task 9 -> 15 s, peak JVM execution memory of a task 109 -> 176 MB.

@@ -22,7 +22,7 @@ from conform.plans.pipeline import conform_rows
 from conform.plans.spec import Rule, check_spec
 from conform.sources.tables import LAYOUT_COLUMNS, load_spec, read_table, spec_texts
 
-# Every batch scans the layout tables once, so a run over all landed files takes at most so many, unless a size is given.
+# Every batch takes some jobs of its own, so a run over all landed files takes at most so many, unless a size is given.
 MOST_BATCHES = 8
 
 
@@ -62,46 +62,44 @@ def rows_files(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("file_name", "layout", "spec_id", "arrived_at"))
 
 
-def conform_files(spark: SparkSession, tables_dir: str, files: DataFrame, out_base: str) -> DataFrame:
-    """Conform the given manifest rows-files; write mapped rows per spec under ``out_base``.
+def usable_specs(planned: DataFrame, *by: str) -> list[tuple]:
+    """The different ``(*by, spec_id, layout)`` of conformable files."""
+    pairs = planned.where(F.col("status") == "ok").select(*by, "spec_id", "layout").distinct()
+    return sorted(tuple(r) for r in pairs.collect())
 
-    Returns ``(file_name, spec_id, arrived_at, status, rows_in, rows_kept)``.
-    Rejected files are written with their reason to ``out_base/rejected``.
 
-    Each layout table is scanned once: the rows of the given files are
-    written to ``out_base/staged`` with their spec, their blank verdict and
-    only the columns the specs read, partitioned by spec; every spec's
-    mapping then reads only its own partition. Row counts per file come
-    from the staged rows.
+def stage_rows(spark: SparkSession, tables_dir: str, planned: DataFrame, checks: dict, pairs: list[tuple[int, str]],
+               path: str, *by: str) -> dict[str, DataFrame]:
+    """{layout: rows of the planned files}, written to ``path`` with one scan of each layout table.
+
+    Rows have their spec, their blank verdict and only the columns that the specs of ``pairs`` read. They are
+    partitioned by the plan's columns ``by`` and by spec.
     """
-    checkpoint_root(spark)
-    planned, checks = file_plan(spark, tables_dir, files)
-    # Written rather than checkpointed, so that Spark knows how small the file list is.
-    planned = materialize(planned, f"{out_base}/plan")
-    pairs = sorted((r.spec_id, r.layout) for r in
-                   planned.where(F.col("status") == "ok").select("spec_id", "layout").distinct().collect())
-    counts = []
+    staged = {}
     for layout, columns in LAYOUT_COLUMNS.items():
         table = read_table(spark, tables_dir, layout)
         wanted = planned.where(F.col("layout") == layout).select(
-            F.col("file_name").alias("source_file"), F.when(F.col("status") == "ok", F.col("spec_id")).alias("_spec"))
+            F.col("file_name").alias("source_file"), *by, F.when(F.col("status") == "ok", F.col("spec_id")).alias("_spec"))
         needed = sorted({r.source for sid, lay in pairs if lay == layout for r in checks[sid][1]})
         # Only rows of the given files get the blank test.
-        staged = table.join(wanted, "source_file").select(
-            "source_file", keep_predicate(table, columns).alias("_kept"), *[col(c) for c in needed], "_spec")
-        staged.write.partitionBy("_spec").parquet(f"{out_base}/staged/layout={layout}")
-        back = spark.read.schema(staged.schema).parquet(f"{out_base}/staged/layout={layout}")
-        counts.append(back.groupBy(F.col("source_file").alias("file_name")).agg(
-            F.count(F.lit(1)).alias("rows_in"), F.count_if("_kept").alias("rows_kept")))
-        for spec_id, file_layout in pairs:
-            if file_layout != layout:
-                continue
-            rows = back.where((F.col("_spec") == spec_id) & F.col("_kept"))
-            mapped = conform_rows(rows, checks[spec_id][1], [], keep=["source_file"]).withColumnRenamed(
-                "source_file", "file_name")
-            mapped.write.parquet(f"{out_base}/spec_{spec_id}/layout={layout}")
+        rows = table.join(wanted, "source_file").select(
+            "source_file", keep_predicate(table, columns).alias("_kept"), *[col(c) for c in needed], *by, "_spec")
+        rows.write.partitionBy(*by, "_spec").parquet(f"{path}/layout={layout}")
+        staged[layout] = spark.read.schema(rows.schema).parquet(f"{path}/layout={layout}")
+    return staged
+
+
+def map_staged(planned: DataFrame, checks: dict, pairs: list[tuple[int, str]], staged: dict[str, DataFrame],
+               out_base: str) -> DataFrame:
+    """Write mapped rows per spec, and rejected files, under ``out_base``; return what ``conform_files`` does."""
+    for spec_id, layout in pairs:
+        rows = staged[layout].where((F.col("_spec") == spec_id) & F.col("_kept"))
+        mapped = conform_rows(rows, checks[spec_id][1], [], keep=["source_file"]).withColumnRenamed("source_file", "file_name")
+        mapped.write.parquet(f"{out_base}/spec_{spec_id}/layout={layout}")
     planned.where(F.col("status") == "rejected").select("file_name", "spec_id", "reason") \
         .write.parquet(f"{out_base}/rejected")
+    counts = [rows.groupBy(F.col("source_file").alias("file_name")).agg(
+        F.count(F.lit(1)).alias("rows_in"), F.count_if("_kept").alias("rows_kept")) for rows in staged.values()]
     joined = planned.join(counts[0].unionByName(counts[1]), "file_name", "left")
     return joined.select(
         "file_name", "spec_id", "arrived_at", "status",
@@ -110,6 +108,25 @@ def conform_files(spark: SparkSession, tables_dir: str, files: DataFrame, out_ba
     )
 
 
+def conform_files(spark: SparkSession, tables_dir: str, files: DataFrame, out_base: str) -> DataFrame:
+    """Conform the given manifest rows-files; write mapped rows per spec under ``out_base``.
+
+    Returns ``(file_name, spec_id, arrived_at, status, rows_in, rows_kept)``.
+    Rejected files are written with their reason to ``out_base/rejected``.
+
+    Each layout table is scanned once, to write the files' rows to
+    ``out_base/staged``; every spec's mapping then reads only its own
+    partition. Row counts per file come from the staged rows.
+    """
+    checkpoint_root(spark)
+    planned, checks = file_plan(spark, tables_dir, files)
+    # Written rather than checkpointed, so that Spark knows how small the file list is.
+    planned = materialize(planned, f"{out_base}/plan")
+    pairs = usable_specs(planned)
+    staged = stage_rows(spark, tables_dir, planned, checks, pairs, f"{out_base}/staged")
+    return map_staged(planned, checks, pairs, staged, out_base)
+
+
 def landed_batch_conform(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Conform every landed rows-file with its manifest spec; one outcome row per file."""
     base = output_dir(spark, "landed_batch_conform", out_dir)
@@ -124,12 +141,31 @@ def committed_files(spark: SparkSession, base: str) -> DataFrame | None:
     return None if record is None else record.drop("attempt")
 
 
+def split_batches(pending: DataFrame, size: int, most: int | None, path: str) -> DataFrame:
+    """``pending`` files in arrival order with ``_batch``, from 0, for up to ``most`` batches of ``size``.
+
+    A name that an earlier batch has isn't taken again.
+    """
+    spark, number = pending.sparkSession, 0
+    while most is None or number < most:
+        rest = pending
+        if number:
+            rest = pending.join(spark.read.parquet(path).select("file_name"), "file_name", "left_anti")
+        files = materialize(rest.orderBy("arrived_at", "file_name").limit(size), f"{path}/_batch={number}")
+        number += 1
+        if files.count() < size:
+            break
+    return spark.read.parquet(path)
+
+
 def conform_incrementally(spark: SparkSession, tables_dir: str, out_dir: str, batch_files: int | None = None,
                           max_batches: int | None = None) -> DataFrame | None:
     """Conform pending rows-files in arrival order, ``batch_files`` per batch.
 
     By default a batch takes 16 files, or an eighth of all landed ones if these are more.
 
+    The rows of all these files are staged first, by batch, so that the
+    layout tables are scanned once for a run and not for every batch.
     Each batch attempt writes its mapped rows into a fresh attempt folder,
     then appends its files, with that folder, to the commit record. Only
     folders named by the record are ever read, so an attempt stopped half
@@ -152,13 +188,23 @@ def conform_incrementally(spark: SparkSession, tables_dir: str, out_dir: str, ba
             batch_id = committed.agg(F.max("batch_id")).first()[0] + 1
         if pending.isEmpty():
             break
-        files = pending.orderBy("arrived_at", "file_name").limit(size)
-        attempt = f"{out_dir}/batches/batch={batch_id:06d}/attempt={uuid.uuid4().hex[:12]}"
-        result = conform_files(spark, tables_dir, files, attempt)
-        # One file in a folder of its own: a stop leaves either the whole record or nothing that is read.
-        (result.withColumn("batch_id", F.lit(batch_id)).withColumn("data_path", F.lit(attempt))
-         .coalesce(1).write.parquet(f"{out_dir}/commits/batch={batch_id:06d}/{attempt_name()}"))
-        done += 1
+        run = f"{out_dir}/runs/{attempt_name()}"
+        files = split_batches(pending, size, None if max_batches is None else max_batches - done, f"{run}/files")
+        planned, checks = file_plan(spark, tables_dir, files)
+        planned.write.partitionBy("_batch").parquet(f"{run}/plan")
+        planned = spark.read.parquet(f"{run}/plan")
+        found = usable_specs(planned, "_batch")
+        staged = stage_rows(spark, tables_dir, planned, checks, [pair for _, *pair in found], f"{run}/staged", "_batch")
+        for number in sorted(r[0] for r in planned.select("_batch").distinct().collect()):
+            own = F.col("_batch") == number
+            attempt = f"{out_dir}/batches/batch={batch_id:06d}/attempt={uuid.uuid4().hex[:12]}"
+            result = map_staged(planned.where(own), checks, [tuple(pair) for n, *pair in found if n == number],
+                                {layout: rows.where(own) for layout, rows in staged.items()}, attempt)
+            # One file in a folder of its own: a stop leaves either the whole record or nothing that is read.
+            (result.withColumn("batch_id", F.lit(batch_id)).withColumn("data_path", F.lit(attempt))
+             .coalesce(1).write.parquet(f"{out_dir}/commits/batch={batch_id:06d}/{attempt_name()}"))
+            batch_id += 1
+            done += 1
     return committed_files(spark, out_dir)
 
 

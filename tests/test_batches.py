@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from conform.plans import batches
 from conform.plans.batches import (
     add_files_to_profile,
     committed_files,
@@ -13,6 +14,7 @@ from conform.plans.batches import (
     people_spec1_by_file,
 )
 from conform.operators.profile import profile_columns
+from conform.sources.tables import read_table
 
 
 def mapped(spark, df):
@@ -128,3 +130,23 @@ def test_batches_grow_with_the_number_of_files(spark, small, scratch):
     files.write.parquet(f"{scratch}/file_manifest.parquet")
     record = conform_incrementally(spark, scratch, f"{scratch}/inc", max_batches=1)
     assert sorted(r.file_name for r in record.collect()) == [f"made-up-{i:03d}" for i in range(50)]
+
+
+def test_a_run_of_many_batches_scans_each_layout_once(spark, small, scratch, monkeypatch):
+    read = []
+    monkeypatch.setattr(batches, "read_table", lambda *args: read.append(args[2]) or read_table(*args))
+    record = conform_incrementally(spark, small, scratch, batch_files=1)
+    assert record.select("batch_id").distinct().count() == record.count() > 1
+    assert (read.count("people"), read.count("catalogue")) == (1, 1)
+
+
+def test_names_listed_twice(spark, small, scratch):
+    """Made-up manifest rows: copies in one batch are all recorded, one that a later batch would get isn't."""
+    for name in ("people", "catalogue", "mapping_specs"):
+        spark.read.parquet(f"{small}/{name}.parquet").write.parquet(f"{scratch}/{name}.parquet")
+    one = spark.read.parquet(f"{small}/file_manifest.parquet").where("stored_as = 'rows'").limit(1).drop("file_name", "arrived_at")
+    names = spark.createDataFrame(list(enumerate("aabbcdc")), "day int, file_name string")
+    arrived = F.timestamp_seconds(F.col("day") * 86400).alias("arrived_at")
+    one.crossJoin(names.select("file_name", arrived)).write.parquet(f"{scratch}/file_manifest.parquet")
+    record = conform_incrementally(spark, scratch, f"{scratch}/inc", batch_files=3)
+    assert sorted((r.batch_id, r.file_name) for r in record.collect()) == [(1, "a"), (1, "a"), (1, "b"), (2, "c"), (2, "c"), (2, "d")]
